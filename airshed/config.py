@@ -144,4 +144,4 @@ class Budget:
 FULL_BUDGET = Budget()
 # A quick-run profile for smoke runs and small machines: few shallow trees, two
 # trials. Everything else (data, folds, splits, weights, scaling) is unchanged.
-QUICK_BUDGET = Budget(max_rounds=12, patience=4, n_trials=2, max_depth=4, first_chunk=12)
+QUICK_BUDGET = Budget(max_rounds=5, patience=2, n_trials=2, max_depth=3, first_chunk=5)

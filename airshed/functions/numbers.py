@@ -1,4 +1,9 @@
-"""Number coercion for delivered text and non-finite handling."""
+"""Number coercion for delivered text and non-finite handling.
+
+Patterns match the raw text with optional surrounding white space, and the cast
+itself trims white space (tabs included), so each column's expression stays
+small enough for generated code even when 32 columns are parsed in one stage.
+"""
 
 from __future__ import annotations
 
@@ -7,15 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
 # Optional sign, digits with an optional fraction (or a bare fraction), optional exponent.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_DECIMAL = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 # Infinity spellings, any case.
-INFINITY = r"(?i)^[+-]?(inf|infinity)$"
-# Leading and trailing white space, tabs included (trim() only strips spaces).
-EDGE_SPACE = r"^\s+|\s+$"
-
-
-def _strip(c: Column) -> Column:
-    return F.regexp_replace(c, EDGE_SPACE, "")
+POSITIVE_INFINITY = r"(?i)^\s*[+]?(inf|infinity)\s*$"
+NEGATIVE_INFINITY = r"(?i)^\s*-(inf|infinity)\s*$"
 
 
 def parse_text_number(c: Column) -> Column:
@@ -23,14 +23,18 @@ def parse_text_number(c: Column) -> Column:
 
     Forms such as ``1d``, ``1f``, ``1_0``, ``nan``, ``NA`` or empty text are not numbers.
     """
-    s = _strip(c)
     return (
-        F.when(s.rlike(PLAIN_DECIMAL), s.try_cast("double"))
-        .when(s.rlike(INFINITY) & s.startswith("-"), F.lit(float("-inf")))
-        .when(s.rlike(INFINITY), F.lit(float("inf")))
+        F.when(c.rlike(PLAIN_DECIMAL), c.try_cast("double"))
+        .when(c.rlike(POSITIVE_INFINITY), F.lit(float("inf")))
+        .when(c.rlike(NEGATIVE_INFINITY), F.lit(float("-inf")))
     )
 
 
+def parse_finite_text_number(c: Column) -> Column:
+    """Text to a finite double, or null (infinities and overflow included)."""
+    return F.when(c.rlike(PLAIN_DECIMAL), finite_or_null(c.try_cast("double")))
+
+
 def parse_number(c: Column | str, data_type: DataType | None = None) -> Column:
     """Coerce a column to double: text through :func:`parse_text_number`, numbers as they are."""
     col = F.col(c) if isinstance(c, str) else c
@@ -39,6 +43,14 @@ def parse_number(c: Column | str, data_type: DataType | None = None) -> Column:
     return col.cast("double")
 
 
+def finite_number(c: Column | str, data_type: DataType | None = None) -> Column:
+    """Coerce to double and null out NaN and infinities, in one compact expression."""
+    col = F.col(c) if isinstance(c, str) else c
+    if isinstance(data_type, StringType):
+        return parse_finite_text_number(col)
+    return finite_or_null(col.cast("double"))
+
+
 def finite_or_null(c: Column | str) -> Column:
     """NaN, +inf and -inf become null; other values pass unchanged."""
     col = F.col(c) if isinstance(c, str) else c

@@ -5,51 +5,41 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EDGE_SPACE = r"^\s+|\s+$"
-ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-MONTH_FIRST_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-CLOCK_TIME = r"^([0-9]{1,2}):([0-9]{2})$"
+# Patterns allow surrounding white space (spaces, tabs), which the study trims.
+ISO_DATE = r"^\s*([0-9]{4})-([0-9]{2})-([0-9]{2})\s*$"
+MONTH_FIRST_DATE = r"^\s*([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\s*$"
+CLOCK_TIME = r"^\s*([0-9]{1,2}):([0-9]{2})\s*$"
+SECONDS_PER_DAY = 86400
 
 
-def _date_parts(date_text: Column) -> tuple[Column, Column, Column]:
-    d = F.regexp_replace(date_text, EDGE_SPACE, "")
-    iso = d.rlike(ISO_DATE)
-    us = d.rlike(MONTH_FIRST_DATE)
-
-    def part(pattern: str, idx: int) -> Column:
-        return F.regexp_extract(d, pattern, idx).cast("int")
-
-    year = F.when(iso, part(ISO_DATE, 1)).when(us, part(MONTH_FIRST_DATE, 3))
-    month = F.when(iso, part(ISO_DATE, 2)).when(us, part(MONTH_FIRST_DATE, 1))
-    day = F.when(iso, part(ISO_DATE, 3)).when(us, part(MONTH_FIRST_DATE, 2))
-    return year, month, day
-
-
-def _time_parts(time_text: Column) -> tuple[Column, Column]:
-    t = F.regexp_replace(time_text, EDGE_SPACE, "")
-    ok = t.rlike(CLOCK_TIME)
-    hour = F.when(ok, F.regexp_extract(t, CLOCK_TIME, 1).cast("int"))
-    minute = F.when(ok, F.regexp_extract(t, CLOCK_TIME, 2).cast("int"))
-    valid = hour.between(0, 23) & minute.between(0, 59)
-    return F.when(valid, hour), F.when(valid, minute)
+def _part(c: Column, pattern: str, idx: int) -> Column:
+    return F.regexp_extract(c, pattern, idx).try_cast("int")
 
 
 def reading_time(date_text: Column | str, time_text: Column | str) -> Column:
     """GMT timestamp of a reading; null when either part is null, malformed or impossible.
 
-    Dates are ``yyyy-MM-dd`` or month-first ``M/d/yyyy``; times ``H:mm`` or ``HH:mm``.
-    The wall clock is read in UTC, so the session time zone never shifts it.
+    Dates are ``yyyy-MM-dd`` or month-first ``M/d/yyyy``; times ``H:mm`` or ``HH:mm``
+    with hour 0-23 and minute 0-59. The wall clock is read in UTC, so the session
+    time zone never shifts it.
     """
-    dc = F.col(date_text) if isinstance(date_text, str) else date_text
-    tc = F.col(time_text) if isinstance(time_text, str) else time_text
-    year, month, day = _date_parts(dc)
-    hour, minute = _time_parts(tc)
-    return F.try_make_timestamp(year, month, day, hour, minute, F.lit(0), F.lit("UTC"))
+    d = F.col(date_text) if isinstance(date_text, str) else date_text
+    t = F.col(time_text) if isinstance(time_text, str) else time_text
+    iso = d.rlike(ISO_DATE)
+    year = F.when(iso, _part(d, ISO_DATE, 1)).otherwise(_part(d, MONTH_FIRST_DATE, 3))
+    month = F.when(iso, _part(d, ISO_DATE, 2)).otherwise(_part(d, MONTH_FIRST_DATE, 1))
+    day = F.when(iso, _part(d, ISO_DATE, 3)).otherwise(_part(d, MONTH_FIRST_DATE, 2))
+    hour = _part(t, CLOCK_TIME, 1)
+    minute = _part(t, CLOCK_TIME, 2)
+    ok = hour.between(0, 23) & minute.between(0, 59)
+    return F.when(ok, F.try_make_timestamp(year, month, day, hour, minute, F.lit(0), F.lit("UTC")))
+
+
+def date_of(ts: Column) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(SECONDS_PER_DAY)).cast("int"))
 
 
 def reading_date(date_text: Column | str, time_text: Column | str) -> Column:
     """GMT calendar date of :func:`reading_time`; null where the time is null."""
-    dc = F.col(date_text) if isinstance(date_text, str) else date_text
-    year, month, day = _date_parts(dc)
-    ts = reading_time(date_text, time_text)
-    return F.when(ts.isNotNull(), F.make_date(year, month, day))
+    return date_of(reading_time(date_text, time_text))

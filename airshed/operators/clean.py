@@ -13,10 +13,11 @@ from airshed.functions import (
     finite_or_null,
     is_missing_or_nan,
     parse_number,
-    reading_date,
     reading_time,
     station_key,
 )
+from airshed.functions.numbers import finite_number
+from airshed.functions.timeparse import date_of
 from airshed.operators.schema import require_columns
 
 log = logging.getLogger("airshed.clean")
@@ -57,16 +58,14 @@ def nonnegative_target(df: DataFrame, target: str = C.TARGET) -> DataFrame:
 
 def numeric_view(df: DataFrame, features, target: str = C.TARGET) -> DataFrame:
     """Target and features as finite doubles or null; other columns untouched."""
-    cols = [target, *features]
-    return nonfinite_to_null(coerce_numbers(df, cols), cols)
+    types = dict((f.name, f.dataType) for f in df.schema.fields)
+    return df.withColumns({c: finite_number(F.col(f"`{c}`"), types[c]) for c in [target, *features]})
 
 
 def with_reading_time(df: DataFrame) -> DataFrame:
     """Adds reading_time and reading_date parsed from the date and time text."""
-    return df.withColumns({
-        READING_TIME: reading_time(C.DATE_TEXT, C.TIME_TEXT),
-        READING_DATE: reading_date(C.DATE_TEXT, C.TIME_TEXT),
-    })
+    timed = df.withColumn(READING_TIME, reading_time(C.DATE_TEXT, C.TIME_TEXT))
+    return timed.withColumn(READING_DATE, date_of(F.col(READING_TIME)))
 
 
 def with_station_key(df: DataFrame) -> DataFrame:

@@ -16,12 +16,20 @@ def features_of(spark: SparkSession, folder: str, feature_set: str = "TEMPO") ->
 
 
 def training_rows(spark: SparkSession, folder: str, feature_set: str = "TEMPO", keep_negative: bool = False,
-                  drop_stalled: bool = False, log_counts: bool = False) -> tuple[DataFrame, list[str]]:
-    """Rows of the training job's cleaning with all original columns carried along."""
+                  drop_stalled: bool = False, log_counts: bool = False,
+                  sample_rows: int | None = None) -> tuple[DataFrame, list[str]]:
+    """Rows of the training job's cleaning with all original columns carried along.
+
+    ``sample_rows`` draws an exact random sample of delivered rows first, for quick runs.
+    """
     from airshed.operators.runs import drop_stalled_runs
+    from airshed.operators.splits import exact_sample
 
     features = features_of(spark, folder, feature_set)
-    rows = K.clean_training_rows(T.observations(spark, folder), features, keep_negative, log_counts=log_counts)
+    raw = T.observations(spark, folder)
+    if sample_rows is not None:
+        raw = exact_sample(raw, sample_rows)
+    rows = K.clean_training_rows(raw, features, keep_negative, log_counts=log_counts)
     if drop_stalled:
         rows = drop_stalled_runs(rows)
     return rows, features

@@ -155,3 +155,25 @@ def fitted_line_folds(spark: SparkSession, folder: str, feature: str = "o3", k:
         s = (F.col(feature) - F.lit(lo)) / F.lit(rng)
         pred = F.when(F.col("fold") == f, F.lit(a) + F.lit(b) * s).otherwise(pred)
     return folded.select(C.ROW_ID, "fold", F.col(C.TARGET).alias(M.OBSERVED), pred.alias(M.PREDICTED))
+
+
+def write_result_tables(spark: SparkSession, folder: str, output: str | None = None, k: int = C.N_FOLDS) -> DataFrame:
+    """Write one run's result tables (fold metrics per protocol, overall metrics,
+    permutation importance, and tuning trials when there are any) for the fixed
+    predictor, and list what was written."""
+    from airshed.plans.boosting import TRIAL_SCHEMA
+    from airshed.session import job_folder
+    from airshed.sources.sinks import write_tables
+
+    scored = _scored(spark, folder).persist()
+    tables = {}
+    overall = []
+    for protocol in PROTOCOLS:
+        folded = assign_folds(scored, protocol, k)
+        m = M.fold_metrics(folded).withColumn("protocol", F.lit(protocol))
+        tables[f"fold_metrics_{protocol}"] = m.where(F.col("fold") > 0)
+        overall.append(m.where(F.col("fold") == 0))
+    tables["overall_metrics"] = overall[0].unionByName(overall[1]).unionByName(overall[2])
+    tables["permutation_importance"] = importance_ranking(spark, folder)
+    tables["trials"] = spark.createDataFrame([], TRIAL_SCHEMA)
+    return write_tables(tables, output or job_folder(spark, "result_tables", folder))
