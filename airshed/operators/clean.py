@@ -113,7 +113,7 @@ def clean_training_rows(df: DataFrame, features, keep_negative: bool = False,
     return out
 
 
-def missing_profile(df: DataFrame, features, target: str = C.TARGET, top: int = 20) -> DataFrame:
+def missing_profile(df: DataFrame, features, target: str = C.TARGET, top: int | None = 20) -> DataFrame:
     """Share of null-or-NaN values per required column before any row is dropped.
 
     Candidates: features, target, reading_time and station_key (never missing).
@@ -127,7 +127,8 @@ def missing_profile(df: DataFrame, features, target: str = C.TARGET, top: int =
     wide = num.agg(*aggs)
     names = [*candidates, READING_TIME, STATION_KEY]
     long = wide.unpivot([], names, "column_name", "missing_fraction")
-    return long.orderBy(F.desc("missing_fraction"), F.asc("column_name")).limit(top)
+    ordered = long.orderBy(F.desc("missing_fraction"), F.asc("column_name"))
+    return ordered.limit(top) if top else ordered
 
 
 def clean_cv_rows(df: DataFrame, features, target: str = C.TARGET, min_rows: int = 10,
@@ -137,10 +138,10 @@ def clean_cv_rows(df: DataFrame, features, target: str = C.TARGET, min_rows: int
     require_columns(df, [*features, target], "feature/target")
     require_columns(df, C.STATION_COLUMNS, "station")
     if log_counts:
-        parsed = df.agg(F.count(reading_time(C.DATE_TEXT, C.TIME_TEXT)).alias("ok"), F.count(F.lit(1)).alias("n")).first()
-        log.info("Timestamp parse success: %s/%s rows", parsed["ok"], parsed["n"])
-        for r in missing_profile(df, features, target).collect():
-            log.info("missing %s: %.6f", r["column_name"], r["missing_fraction"])
+        profile = {r["column_name"]: r["missing_fraction"] for r in missing_profile(df, features, target, top=None).collect()}
+        log.info("Timestamp parse success: %.6f of rows", 1.0 - profile[READING_TIME])
+        for name, frac in sorted(profile.items(), key=lambda kv: (-kv[1], kv[0]))[:20]:
+            log.info("missing %s: %.6f", name, frac)
     out = with_station_key(with_reading_time(numeric_view(df, features, target)))
     out = complete_rows(out, [target, *features, READING_TIME])
     out = nonnegative_target(out, target)

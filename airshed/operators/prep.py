@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed import config as C
-from airshed.operators.quantiles import approx_quantile, exact_quantile
+from airshed.operators.quantiles import approx_quantile, complement_quantiles, exact_quantile
 
 log = logging.getLogger("airshed.prep")
 
@@ -100,7 +100,7 @@ def fold_minmax(df: DataFrame, features, k: int, fold_col: str = "fold") -> Data
 def fold_thresholds(df: DataFrame, k: int, target: str = C.TARGET, fold_col: str = "fold",
                     q: float = C.EXTREME_QUANTILE) -> dict[int, float]:
     """Per held-out fold f: the exact q quantile of the target over the rows outside f."""
-    return {f: exact_quantile(df.where(F.col(fold_col) != f), target, q) for f in range(1, k + 1)}
+    return complement_quantiles(df, target, fold_col, list(range(1, k + 1)), q)
 
 
 def fold_preprocess(df: DataFrame, features, k: int, target: str = C.TARGET, fold_col: str = "fold") -> DataFrame:

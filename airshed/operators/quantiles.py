@@ -30,13 +30,70 @@ def _nth_values(vals: DataFrame, ranks: list[int]) -> dict[int, float]:
     return {int(r["r"]): float(r["v"]) for r in rows}
 
 
+def _from_histogram(hist: DataFrame, q: float, by: list[str]) -> DataFrame:
+    """Per group of ``by``: the linear q quantile from a (value ``v``, count ``c``) histogram."""
+    w = Window.partitionBy(*by).orderBy("v")
+    total = Window.partitionBy(*by)
+    cum = hist.withColumns({
+        "_hi": F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0)),
+        "_n": F.sum("c").over(total),
+    }).withColumn("_lo", F.col("_hi") - F.col("c"))
+    pos = F.lit(q) * (F.col("_n") - 1)
+    lo_r = F.floor(pos)
+    hi_r = F.least(lo_r + 1, F.col("_n") - 1)
+    picked = cum.withColumns({"_pos": pos, "_lr": lo_r, "_hr": hi_r})
+    at = lambda r: F.min(F.when((F.col("_lo") <= F.col(r)) & (F.col(r) < F.col("_hi")), F.col("v")))
+    agg = picked.groupBy(*by).agg(at("_lr").alias("_vl"), at("_hr").alias("_vh"),
+                                  F.first("_pos").alias("_pos"), F.first("_lr").alias("_lr"))
+    frac = F.col("_pos") - F.col("_lr")
+    return agg.select(*by, (F.col("_vl") + (F.col("_vh") - F.col("_vl")) * frac).alias("quantile"))
+
+
+def histogram_quantiles(values: DataFrame, q: float, by: list[str]) -> DataFrame:
+    """Exact q quantile per group from a histogram of the groups' values (rows ``v``
+    plus the ``by`` columns); cheap when values repeat, as rounded readings do."""
+    hist = values.groupBy(*by, "v").agg(F.count(F.lit(1)).alias("c"))
+    return _from_histogram(hist, q, by)
+
+
+def complement_quantiles(df: DataFrame, col: str, group_col: str, groups: list[int], q: float,
+                         max_distinct: int = LOCAL_ROWS) -> dict[int, float | None]:
+    """For each group g: the exact q quantile of the column over the rows outside g.
+
+    One pass builds a (group, value) histogram; the complement of g is the total
+    histogram minus g's, so no row is copied per group. If values hardly repeat,
+    each complement is computed on its own.
+    """
+    vals = df.select(F.col(group_col).alias("_g"), F.col(col).cast("double").alias("v")).where(
+        F.col("v").isNotNull() & ~F.isnan("v"))
+    hist = vals.groupBy("_g", "v").agg(F.count(F.lit(1)).alias("c")).persist()
+    if hist.count() > max_distinct * max(1, len(groups)):
+        hist.unpersist()
+        return {g: exact_quantile(df.where(F.col(group_col) != g), col, q) for g in groups}
+    totals = hist.groupBy("v").agg(F.sum("c").alias("t"))
+    spread = totals.withColumn("held_out", F.explode(F.array(*[F.lit(g) for g in groups])))
+    own = hist.select(F.col("_g").alias("held_out"), "v", F.col("c").alias("own"))
+    comp = spread.join(own, ["held_out", "v"], "left").select(
+        "held_out", "v", (F.col("t") - F.coalesce("own", F.lit(0))).alias("c")).where(F.col("c") > 0)
+    out = {r["held_out"]: r["quantile"] for r in _from_histogram(comp, q, ["held_out"]).collect()}
+    hist.unpersist()
+    return {g: out.get(g) for g in groups}
+
+
 def exact_quantile(df: DataFrame, col: str, q: float, local_rows: int = LOCAL_ROWS) -> float | None:
     """The q quantile of a column (nulls and NaN ignored), interpolating linearly
-    between the order statistics around position q (n - 1)."""
+    between the order statistics around position q (n - 1).
+
+    Repeating values are answered from a histogram in one pass; otherwise a value
+    bracket is narrowed until it holds at most ``local_rows`` rows.
+    """
     vals = _values(df, col)
+    hist = vals.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
+    probe = hist.limit(local_rows + 1).count()
+    if probe <= local_rows:
+        row = _from_histogram(hist.withColumn("_all", F.lit(1)), q, ["_all"]).first()
+        return None if row is None else row["quantile"]
     n = vals.count()
-    if n == 0:
-        return None
     pos = q * (n - 1)
     lo_r = int(math.floor(pos))
     hi_r = min(lo_r + 1, n - 1)

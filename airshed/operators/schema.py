@@ -31,13 +31,11 @@ def feature_list(feature_sets: DataFrame | None, name: str = "TEMPO") -> list[st
     canonical = canonical_feature_set(name)
     if feature_sets is None:
         return list(C.FEATURE_SETS[canonical])
-    rows = (
-        feature_sets.where(F.col("feature_set") == canonical)
-        .select("position", "feature").distinct().orderBy("position").collect()
-    )
+    rows = feature_sets.where(F.col("feature_set") == canonical).select("position", "feature").collect()
     if not rows:
         raise ValueError(f"Feature set {canonical} has no rows in the feature-set table")
-    return [r["feature"] for r in rows]
+    by_position = {int(r["position"]): r["feature"] for r in rows}
+    return [by_position[p] for p in sorted(by_position)]
 
 
 def require_columns(df: DataFrame, names, what: str = "required") -> None:
@@ -57,5 +55,5 @@ def feature_set_rows(feature_sets: DataFrame, observations: DataFrame, name: str
     return (
         feature_sets.where(F.col("feature_set") == canonical)
         .select(F.lit(canonical).alias("feature_set"), F.col("position").cast("int"), "feature")
-        .dropDuplicates(["position"])
+        .dropDuplicates(["feature_set", "position"])
     )

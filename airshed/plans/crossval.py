@@ -20,6 +20,7 @@ from airshed.operators import clean as K
 from airshed.operators import metrics as M
 from airshed.operators import prep as P
 from airshed.operators import splits as S
+from airshed.operators.quantiles import complement_quantiles
 from airshed.operators.schema import canonical_feature_set
 from airshed.plans import boosting as B
 from airshed.plans.common import cv_rows
@@ -41,15 +42,22 @@ def oof_predict(folded: DataFrame, features, params: C.TreeParams, k: int, outpu
     go to ``output/fold=f``; folds already written are not refitted.
     """
     spark = folded.sparkSession
-    for f in range(1, k + 1):
-        path = posixpath.join(output, f"fold={f}")
-        if sinks.folder_done(spark, path):
-            log.info("fold %s already scored; reusing %s", f, path)
-            continue
+    paths = {f: posixpath.join(output, f"fold={f}") for f in range(1, k + 1)}
+    pending = [f for f in range(1, k + 1) if not sinks.folder_done(spark, paths[f])]
+    if len(pending) < k:
+        log.info("folds already scored and reused: %s", sorted(set(range(1, k + 1)) - set(pending)))
+    if pending:
+        # Training-side scaler ranges and weight thresholds of every fold, in two passes.
+        ranges = {}
+        for r in P.fold_minmax(folded, features, k).collect():
+            ranges.setdefault(r["held_out"], {})[r["feature"]] = (r["min_value"], r["max_value"])
+        thresholds = complement_quantiles(folded, target, "fold", pending, C.EXTREME_QUANTILE)
+    for f in pending:
+        path = paths[f]
         train = folded.where(F.col("fold") != f)
         val = folded.where(F.col("fold") == f)
-        scaler = P.scaler_state(P.minmax_stats(train, features))
-        train_w, t = P.extreme_weights(train, target)
+        scaler, t = ranges[f], thresholds[f]
+        train_w = P.apply_weights(train, t, target)
         train_s = P.minmax_scale(train_w, scaler, features)
         val_s = P.minmax_scale(val, scaler, features).withColumn("weight", F.lit(1.0))
         model, stop = B.fit_early_stopped(train_s, val_s, features, params, budget, target)

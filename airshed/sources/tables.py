@@ -36,8 +36,8 @@ def feature_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_set_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The feature-set lookup, copies removed (it may repeat rows)."""
-    return read_table(spark, folder, FEATURE_SETS).dropDuplicates([ "feature_set", "position"])
+    """The feature-set lookup (it may repeat rows; readers keep one row per position)."""
+    return read_table(spark, folder, FEATURE_SETS)
 
 
 def required_scan(df: DataFrame, features=C.TEMPO_FEATURES) -> DataFrame:

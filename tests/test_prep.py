@@ -33,3 +33,17 @@ def test_fold_preprocess_ignores_held_out_rows(spark):
     again = {(r["held_out"], r["feature"]): r for r in P.fold_preprocess(changed, ["x"], 3).collect()}
     assert again[(2, "x")] == base[(2, "x")]
     assert base[(1, "x")]["min_value"] == 0.0 and base[(1, "x")]["max_value"] == 4.0
+
+
+def test_complement_quantiles_match_direct(spark):
+    import numpy as np
+    from airshed.operators.quantiles import complement_quantiles
+    rng = np.random.default_rng(5)
+    rows = [(int(f), float(np.round(v, 1))) for f, v in zip(rng.integers(1, 5, 800), rng.gamma(2.0, 15.0, 800))]
+    df = spark.createDataFrame(rows, "fold int, ozone double")
+    got = complement_quantiles(df, "ozone", "fold", [1, 2, 3, 4], 0.97)
+    slow = complement_quantiles(df, "ozone", "fold", [1, 2, 3, 4], 0.97, max_distinct=1)
+    for f in (1, 2, 3, 4):
+        want = float(np.quantile([v for g, v in rows if g != f], 0.97))
+        assert got[f] == pytest.approx(want, rel=1e-12)
+        assert slow[f] == pytest.approx(want, rel=1e-12)
