@@ -2,8 +2,13 @@
 stalled-sensor filter.
 
 A station here is one exact (latitude, longitude) pair; the site number plays no
-part. Rows are ordered by reading time, then row id. All three windows share one
-exchange on the station, so the table is shuffled once.
+part. Rows are ordered by reading time, then row id.
+
+No window is partitioned by station alone, so a station with a huge share of the
+rows never lands in one task: windows run per (station, UTC day), and the links
+across days (the previous reading of a day's first row, run-number offsets) come
+from a per-station-day summary, which has one row per station and day whatever
+the data volume.
 """
 
 from __future__ import annotations
@@ -19,11 +24,17 @@ from airshed.operators.clean import READING_TIME, with_reading_time
 log = logging.getLogger("airshed.runs")
 
 STATION = (C.LATITUDE, C.LONGITUDE)
+DAY = "_day"
 ONE_HOUR_SECONDS = 3600
+SECONDS_PER_DAY = 86400
+
+
+def _in_day():
+    return Window.partitionBy(*STATION, DAY).orderBy(READING_TIME, C.ROW_ID)
 
 
-def _station_order():
-    return Window.partitionBy(*STATION).orderBy(READING_TIME, C.ROW_ID)
+def _by_day():
+    return Window.partitionBy(*STATION).orderBy(DAY)
 
 
 def located_rows(df: DataFrame) -> DataFrame:
@@ -35,14 +46,28 @@ def located_rows(df: DataFrame) -> DataFrame:
     )
 
 
+def _with_day(df: DataFrame) -> DataFrame:
+    return df.withColumn(DAY, F.floor(F.unix_seconds(F.col(READING_TIME)) / F.lit(SECONDS_PER_DAY)))
+
+
 def previous_reading(df: DataFrame, target: str = C.TARGET) -> DataFrame:
     """Adds prev_row_index, prev_ozone and prev_time: the row just before in station order."""
-    w = _station_order()
-    return located_rows(df).withColumns({
-        "prev_row_index": F.lag(C.ROW_ID).over(w),
-        "prev_ozone": F.lag(target).over(w),
-        "prev_time": F.lag(READING_TIME).over(w),
+    rows = _with_day(located_rows(df))
+    w = _in_day()
+    rows = rows.withColumns({
+        "_first": F.row_number().over(w) == 1,
+        "_lag": F.lag(F.struct(F.col(READING_TIME).alias("t"), F.col(C.ROW_ID).alias("i"), F.col(target).alias("v"))).over(w),
     })
+    last = F.max(F.struct(F.col(READING_TIME).alias("t"), F.col(C.ROW_ID).alias("i"), F.col(target).alias("v")))
+    days = rows.groupBy(*STATION, DAY).agg(last.alias("_last"))
+    days = days.select(*STATION, DAY, F.lag("_last").over(_by_day()).alias("_prev_day"))
+    joined = rows.join(days, [*STATION, DAY])
+    prev = F.when(F.col("_first"), F.col("_prev_day")).otherwise(F.col("_lag"))
+    return joined.withColumns({
+        "prev_row_index": prev.getField("i"),
+        "prev_ozone": prev.getField("v"),
+        "prev_time": prev.getField("t"),
+    }).drop("_first", "_lag", "_prev_day")
 
 
 def constant_runs(df: DataFrame, target: str = C.TARGET) -> DataFrame:
@@ -51,21 +76,24 @@ def constant_runs(df: DataFrame, target: str = C.TARGET) -> DataFrame:
     A run starts at a station's first row, where the value changes, or where the
     step from the previous row is not exactly one hour (a repeated hour included).
     """
-    w = _station_order()
     prev = previous_reading(df, target)
-    step = F.unix_timestamp(F.col(READING_TIME)) - F.unix_timestamp(F.col("prev_time"))
+    step = F.unix_seconds(F.col(READING_TIME)) - F.unix_seconds(F.col("prev_time"))
     continues = (
         F.col("prev_time").isNotNull()
         & (F.col(target) == F.col("prev_ozone"))
         & (step == F.lit(ONE_HOUR_SECONDS))
     )
-    runs = prev.withColumn(
-        "run_id",
-        F.sum(F.when(continues, 0).otherwise(1)).over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"),
+    starts = prev.withColumn("_new", F.when(continues, 0).otherwise(1))
+    starts = starts.withColumn("_in", F.sum("_new").over(_in_day().rowsBetween(Window.unboundedPreceding, 0)))
+    per_day = starts.groupBy(*STATION, DAY).agg(F.sum("_new").alias("_n"))
+    offsets = per_day.select(
+        *STATION, DAY,
+        F.coalesce(F.sum("_n").over(_by_day().rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
     )
-    return runs.withColumn(
-        "run_length", F.count(F.lit(1)).over(Window.partitionBy(*STATION, "run_id"))
-    ).drop("prev_row_index", "prev_ozone", "prev_time")
+    runs = starts.join(offsets, [*STATION, DAY]).withColumn("run_id", (F.col("_off") + F.col("_in")).cast("int"))
+    lengths = runs.groupBy(*STATION, "run_id").agg(F.count(F.lit(1)).alias("run_length"))
+    return runs.join(lengths, [*STATION, "run_id"]).drop(
+        "_new", "_in", "_off", DAY, "prev_row_index", "prev_ozone", "prev_time")
 
 
 def drop_stalled_runs(df: DataFrame, target: str = C.TARGET, min_length: int = C.STALLED_RUN_LENGTH) -> DataFrame:

@@ -57,3 +57,15 @@ def test_stalled_report(spark):
 def test_missing_columns_return_input(spark):
     df = spark.createDataFrame([(1, 2.0)], "row_index long, ozone double")
     assert R.drop_stalled_runs(df).count() == 1
+
+
+def test_runs_cross_midnight_and_empty_days(spark):
+    start = dt.datetime(2024, 1, 1, 20, 0)
+    rows = [(i, 30.0, -90.0, start + dt.timedelta(hours=i), 4.0) for i in range(8)]
+    rows += [(100, 30.0, -90.0, start + dt.timedelta(days=3), 4.0)]
+    df = spark.createDataFrame(rows, "row_index long, latitude double, longitude double, reading_time timestamp, ozone double")
+    runs = {r["row_index"]: (r["run_id"], r["run_length"]) for r in R.constant_runs(df).collect()}
+    assert all(runs[i] == (1, 8) for i in range(8)) and runs[100] == (2, 1)
+    assert kept(df) == [100]
+    prev = {r["row_index"]: r["prev_row_index"] for r in R.previous_reading(df).collect()}
+    assert prev[4] == 3 and prev[100] == 7 and prev[0] is None
