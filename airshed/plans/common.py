@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airshed import config as C
 from airshed.operators import clean as K
 from airshed.operators.schema import canonical_feature_set, feature_list
+from airshed.session import cut_lineage
 from airshed.sources import tables as T
 
 
@@ -17,10 +18,11 @@ def features_of(spark: SparkSession, folder: str, feature_set: str = "TEMPO") ->
 
 def training_rows(spark: SparkSession, folder: str, feature_set: str = "TEMPO", keep_negative: bool = False,
                   drop_stalled: bool = False, log_counts: bool = False,
-                  sample_rows: int | None = None) -> tuple[DataFrame, list[str]]:
+                  sample_rows: int | None = None, materialise: bool = False) -> tuple[DataFrame, list[str]]:
     """Rows of the training job's cleaning with all original columns carried along.
 
-    ``sample_rows`` draws an exact random sample of delivered rows first, for quick runs.
+    ``sample_rows`` draws an exact random sample of delivered rows first, for quick
+    runs; ``materialise`` writes the rows once for jobs that pass over them repeatedly.
     """
     from airshed.operators.runs import drop_stalled_runs
     from airshed.operators.splits import exact_sample
@@ -32,13 +34,24 @@ def training_rows(spark: SparkSession, folder: str, feature_set: str = "TEMPO",
     rows = K.clean_training_rows(raw, features, keep_negative, log_counts=log_counts)
     if drop_stalled:
         rows = drop_stalled_runs(rows)
-    return rows, features
+    return (stage(rows) if materialise else rows), features
 
 
-def cv_rows(spark: SparkSession, folder: str, feature_set: str = "TEMPO", log_counts: bool = False) -> tuple[DataFrame, list[str]]:
+def cv_rows(spark: SparkSession, folder: str, feature_set: str = "TEMPO", log_counts: bool = False,
+            materialise: bool = False) -> tuple[DataFrame, list[str]]:
     """Rows of the cross-validation job's cleaning (with reading time, date and station key)."""
     features = features_of(spark, folder, feature_set)
-    return K.clean_cv_rows(T.observations(spark, folder), features, log_counts=log_counts), features
+    rows = K.clean_cv_rows(T.observations(spark, folder), features, log_counts=log_counts)
+    return (stage(rows) if materialise else rows), features
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Write rows once to the shared checkpoint folder, spread over the session's
+    parallelism when the source arrived in fewer partitions, and continue from there."""
+    want = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < want:
+        rows = rows.repartition(want)
+    return cut_lineage(rows)
 
 
 TRAINING_COLUMNS = (C.LATITUDE, C.LONGITUDE, C.SITE)

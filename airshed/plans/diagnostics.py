@@ -29,8 +29,8 @@ def with_reference_prediction(df: DataFrame) -> DataFrame:
     return df.withColumns({M.OBSERVED: F.col(C.TARGET), M.PREDICTED: reference_prediction()})
 
 
-def _scored(spark: SparkSession, folder: str) -> DataFrame:
-    rows, _ = cv_rows(spark, folder, "TEMPO")
+def _scored(spark: SparkSession, folder: str, materialise: bool = True) -> DataFrame:
+    rows, _ = cv_rows(spark, folder, "TEMPO", materialise=materialise)
     return with_reference_prediction(rows)
 
 
@@ -47,7 +47,7 @@ def assign_folds(df: DataFrame, protocol: str, k: int = C.N_FOLDS) -> DataFrame:
 
 def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """n, r2, rmse, mae and rse of the fixed predictor over all clean readings."""
-    return M.regression_metrics(_scored(spark, folder))
+    return M.regression_metrics(_scored(spark, folder, materialise=False))
 
 
 def fold_metrics_temporal(spark: SparkSession, folder: str, k: int = C.N_FOLDS) -> DataFrame:
@@ -62,7 +62,7 @@ def fold_metrics_temporal(spark: SparkSession, folder: str, k: int = C.N_FOLDS)
 
 def pooled_metrics_by_protocol(spark: SparkSession, folder: str, k: int = C.N_FOLDS) -> DataFrame:
     """One pooled out-of-fold row per protocol for the fixed predictor."""
-    scored = _scored(spark, folder).persist()
+    scored = _scored(spark, folder)
     parts = []
     for protocol in PROTOCOLS:
         folded = assign_folds(scored, protocol, k).where(F.col(M.PREDICTED).isNotNull())
@@ -76,23 +76,23 @@ def pooled_metrics_by_protocol(spark: SparkSession, folder: str, k: int = C.N_FO
 
 def calibration_line(spark: SparkSession, folder: str) -> DataFrame:
     """Least-squares line of predicted on observed."""
-    return M.calibration_line(_scored(spark, folder))
+    return M.calibration_line(_scored(spark, folder, materialise=False))
 
 
 def scatter_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Axis limit, fitted line ends and headline metrics of the observed-versus-predicted plot."""
-    return M.scatter_summary(_scored(spark, folder).persist())
+    return M.scatter_summary(_scored(spark, folder))
 
 
 def approx_scatter_range(spark: SparkSession, folder: str) -> DataFrame:
     """As scatter_summary's range and line ends, from a one-pass approximate quantile."""
-    return M.scatter_summary(_scored(spark, folder).persist(), approximate=True, with_metrics=False)
+    return M.scatter_summary(_scored(spark, folder), approximate=True, with_metrics=False)
 
 
 def scatter_density(spark: SparkSession, folder: str, max_points: int = C.MAX_PLOT_POINTS) -> DataFrame:
     """Kernel density of each plotted pair, on an exact random sample of at most max_points."""
     scored = _scored(spark, folder).select(C.ROW_ID, M.OBSERVED, M.PREDICTED)
-    sample = S.exact_sample(scored, max_points).persist()
+    sample = S.exact_sample(scored, max_points)
     return kernel_density(sample).select(C.ROW_ID, M.OBSERVED, M.PREDICTED, "density")
 
 
@@ -102,8 +102,8 @@ def reference_scorer(df: DataFrame) -> DataFrame:
 
 def permutation_importance_fixed(spark: SparkSession, folder: str) -> DataFrame:
     """Rise in squared error when each feature is shuffled, for the fixed predictor."""
-    rows, features = cv_rows(spark, folder, "TEMPO")
-    rows = rows.select(C.ROW_ID, C.TARGET, *features).persist()
+    rows, features = cv_rows(spark, folder, "TEMPO", materialise=True)
+    rows = rows.select(C.ROW_ID, C.TARGET, *features)
     return permutation_importance(rows, features, reference_scorer)
 
 
@@ -128,8 +128,8 @@ def fitted_line_folds(spark: SparkSession, folder: str, feature: str = "o3", k:
     """
     from airshed.operators.prep import fold_minmax, fold_thresholds
 
-    rows, _ = cv_rows(spark, folder, "TEMPO")
-    folded = S.temporal_folds(rows, k).select(C.ROW_ID, "fold", C.TARGET, feature).persist()
+    rows, _ = cv_rows(spark, folder, "TEMPO", materialise=True)
+    folded = S.temporal_folds(rows, k).select(C.ROW_ID, "fold", C.TARGET, feature)
     mm = {r["held_out"]: (r["min_value"], r["max_value"]) for r in fold_minmax(folded, [feature], k).collect()}
     thresholds = fold_thresholds(folded, k)
     y = F.col(C.TARGET)
@@ -165,7 +165,7 @@ def write_result_tables(spark: SparkSession, folder: str, output: str | None = N
     from airshed.session import job_folder
     from airshed.sources.sinks import write_tables
 
-    scored = _scored(spark, folder).persist()
+    scored = _scored(spark, folder)
     tables = {}
     overall = []
     for protocol in PROTOCOLS:

@@ -36,7 +36,8 @@ def prepare(spark: SparkSession, folder: str, feature_set: str = "TEMPO", keep_n
             sample_rows: int | None = None, log_counts: bool = False) -> Holdout:
     """Clean rows split into exact-size train, validation and test sets, with weights
     and scaler fitted on the train split only."""
-    rows, features = training_rows(spark, folder, feature_set, keep_negative, drop_stalled, log_counts, sample_rows)
+    rows, features = training_rows(spark, folder, feature_set, keep_negative, drop_stalled, log_counts, sample_rows,
+                                   materialise=True)
     keep = [C.ROW_ID, C.TARGET, *features]
     split = cut_lineage(S.holdout_split(rows.select(*keep), test, validation))
     counts = {r["split"]: r["n"] for r in split.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
