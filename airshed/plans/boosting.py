@@ -18,6 +18,7 @@ from __future__ import annotations
 import logging
 import math
 import random
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -126,6 +127,16 @@ def fit_early_stopped(train: DataFrame, val: DataFrame, features, params: C.Tree
     return model, EarlyStop(best, curve[best - 1], grown, curve)
 
 
+def run_concurrently(fn, items, parallelism: int) -> list:
+    """Apply ``fn`` to every item with up to ``parallelism`` driver threads submitting
+    Spark jobs at once; results keep the items' order, the first error is raised."""
+    items = list(items)
+    if parallelism <= 1 or len(items) <= 1:
+        return [fn(i) for i in items]
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(items))) as pool:
+        return list(pool.map(fn, items))
+
+
 def draw_params(rng: random.Random, base: C.TreeParams = C.DEFAULT_TREE_PARAMS) -> C.TreeParams:
     """One random setting of the seven tuned parameters from the search space."""
     values = {}
@@ -147,22 +158,29 @@ TRIAL_SCHEMA = (
 
 
 def tune(train: DataFrame, val: DataFrame, features, n_trials: int, budget: C.Budget = C.FULL_BUDGET,
-         seed: int = C.SEED, target: str = C.TARGET) -> list[dict]:
-    """Seeded random search: each trial is early-stopped and scored by validation R2."""
+         seed: int = C.SEED, target: str = C.TARGET, parallelism: int = 4) -> list[dict]:
+    """Seeded random search: each trial is early-stopped and scored by validation R2.
+
+    Settings are drawn in trial order before any fit, so running trials
+    concurrently does not change them.
+    """
     rng = random.Random(seed)
-    trials = []
-    for number in range(max(0, n_trials)):
-        p = draw_params(rng)
+    drawn = [draw_params(rng) for _ in range(max(0, n_trials))]
+
+    def trial(number: int) -> dict:
+        p = drawn[number]
         model, stop = fit_early_stopped(train, val, features, p, budget, target)
         scored = predict(model, val).withColumn(M.OBSERVED, F.col(target))
         r2 = M.regression_metrics(scored).first()["r2"]
-        trials.append({
+        log.info("trial %s r2=%.5f best_round=%s", number, r2, stop.best_round)
+        return {
             "number": number, "value": r2, "learning_rate": p.learning_rate, "max_depth": int(p.max_depth),
             "min_child_weight": float(p.min_child_weight), "subsample": p.subsample,
             "colsample_bytree": p.colsample_bytree, "reg_alpha": p.reg_alpha, "reg_lambda": p.reg_lambda,
             "best_iteration": stop.best_round - 1, "state": "COMPLETE",
-        })
-        log.info("trial %s r2=%.5f best_round=%s", number, r2, stop.best_round)
+        }
+
+    trials = run_concurrently(trial, range(len(drawn)), parallelism)
     if trials:
         report_unsupported(C.DEFAULT_TREE_PARAMS)
     return trials

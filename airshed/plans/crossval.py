@@ -23,6 +23,7 @@ from airshed.operators import splits as S
 from airshed.operators.quantiles import complement_quantiles
 from airshed.operators.schema import canonical_feature_set
 from airshed.plans import boosting as B
+from airshed.plans.boosting import run_concurrently
 from airshed.plans.common import cv_rows
 from airshed.plans.diagnostics import PROTOCOLS, assign_folds
 from airshed.session import cut_lineage, job_folder
@@ -31,15 +32,19 @@ from airshed.sources import sinks
 log = logging.getLogger("airshed.crossval")
 
 DEFAULT_BUDGET = C.QUICK_BUDGET
+FOLD_PARALLELISM = 4
 OOF_SCHEMA = "row_index bigint, fold int, observed_ozone_ppb double, predicted_ozone_ppb double"
 
 
 def oof_predict(folded: DataFrame, features, params: C.TreeParams, k: int, output: str,
-                budget: C.Budget = DEFAULT_BUDGET, target: str = C.TARGET) -> DataFrame:
+                budget: C.Budget = DEFAULT_BUDGET, target: str = C.TARGET,
+                parallelism: int = FOLD_PARALLELISM) -> DataFrame:
     """Score every row once with a model fitted on the other folds.
 
     ``folded`` holds clean rows with a ``fold`` column 1..k. Fold f's predictions
-    go to ``output/fold=f``; folds already written are not refitted.
+    go to ``output/fold=f``; folds already written are not refitted. Up to
+    ``parallelism`` folds are fitted at once: each fit is a chain of small
+    level-wise jobs, so concurrent fits keep the cluster busy.
     """
     spark = folded.sparkSession
     paths = {f: posixpath.join(output, f"fold={f}") for f in range(1, k + 1)}
@@ -52,7 +57,7 @@ def oof_predict(folded: DataFrame, features, params: C.TreeParams, k: int, outpu
         for r in P.fold_minmax(folded, features, k).collect():
             ranges.setdefault(r["held_out"], {})[r["feature"]] = (r["min_value"], r["max_value"])
         thresholds = complement_quantiles(folded, target, "fold", pending, C.EXTREME_QUANTILE)
-    for f in pending:
+    def score_fold(f: int) -> None:
         path = paths[f]
         train = folded.where(F.col("fold") != f)
         val = folded.where(F.col("fold") == f)
@@ -66,6 +71,8 @@ def oof_predict(folded: DataFrame, features, params: C.TreeParams, k: int, outpu
             C.ROW_ID, F.lit(f).alias("fold"), F.col(target).alias("observed_ozone_ppb"),
             F.col(M.PREDICTED).alias("predicted_ozone_ppb"))
         scored.write.mode("overwrite").parquet(path)
+
+    run_concurrently(score_fold, pending, parallelism)
     return spark.read.schema(OOF_SCHEMA).parquet(*[posixpath.join(output, f"fold={f}") for f in range(1, k + 1)])
 
 
