@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from airshed import config as C
 from airshed.operators.clean import READING_TIME, with_reading_time
+from airshed.session import cut_lineage, join_small
 
 log = logging.getLogger("airshed.runs")
 
@@ -50,18 +51,28 @@ def _with_day(df: DataFrame) -> DataFrame:
     return df.withColumn(DAY, F.floor(F.unix_seconds(F.col(READING_TIME)) / F.lit(SECONDS_PER_DAY)))
 
 
-def previous_reading(df: DataFrame, target: str = C.TARGET) -> DataFrame:
-    """Adds prev_row_index, prev_ozone and prev_time: the row just before in station order."""
+def _reading(target: str):
+    return F.struct(F.col(READING_TIME).alias("t"), F.col(C.ROW_ID).alias("i"), F.col(target).alias("v"))
+
+
+def _day_windows(df: DataFrame, target: str) -> DataFrame:
+    """Located rows with their day, in-day predecessor and first-of-day flag,
+    written once so that later passes never re-read or re-parse the source."""
     rows = _with_day(located_rows(df))
     w = _in_day()
-    rows = rows.withColumns({
-        "_first": F.row_number().over(w) == 1,
-        "_lag": F.lag(F.struct(F.col(READING_TIME).alias("t"), F.col(C.ROW_ID).alias("i"), F.col(target).alias("v"))).over(w),
-    })
-    last = F.max(F.struct(F.col(READING_TIME).alias("t"), F.col(C.ROW_ID).alias("i"), F.col(target).alias("v")))
-    days = rows.groupBy(*STATION, DAY).agg(last.alias("_last"))
+    rows = rows.withColumns({"_first": F.row_number().over(w) == 1, "_lag": F.lag(_reading(target)).over(w)})
+    return cut_lineage(rows)
+
+
+def _with_previous(rows: DataFrame, target: str) -> DataFrame:
+    """Adds prev_row_index, prev_ozone, prev_time to the output of _day_windows.
+
+    A day's first row takes the last reading of the station's previous non-empty
+    day, found on a summary with one row per station and day.
+    """
+    days = rows.groupBy(*STATION, DAY).agg(F.max(_reading(target)).alias("_last"))
     days = days.select(*STATION, DAY, F.lag("_last").over(_by_day()).alias("_prev_day"))
-    joined = rows.join(days, [*STATION, DAY])
+    joined = join_small(rows, days, [*STATION, DAY])
     prev = F.when(F.col("_first"), F.col("_prev_day")).otherwise(F.col("_lag"))
     return joined.withColumns({
         "prev_row_index": prev.getField("i"),
@@ -70,13 +81,20 @@ def previous_reading(df: DataFrame, target: str = C.TARGET) -> DataFrame:
     }).drop("_first", "_lag", "_prev_day")
 
 
+def previous_reading(df: DataFrame, target: str = C.TARGET) -> DataFrame:
+    """Adds prev_row_index, prev_ozone and prev_time: the row just before in station order."""
+    return _with_previous(_day_windows(df, target), target).drop(DAY)
+
+
 def constant_runs(df: DataFrame, target: str = C.TARGET) -> DataFrame:
     """Adds run_id (from 1 per station) and run_length.
 
     A run starts at a station's first row, where the value changes, or where the
     step from the previous row is not exactly one hour (a repeated hour included).
+    Run numbers are an in-day running count of starts plus the starts of the
+    station's earlier days (from the per-station-day summary).
     """
-    prev = previous_reading(df, target)
+    prev = _with_previous(_day_windows(df, target), target)
     step = F.unix_seconds(F.col(READING_TIME)) - F.unix_seconds(F.col("prev_time"))
     continues = (
         F.col("prev_time").isNotNull()
@@ -90,7 +108,8 @@ def constant_runs(df: DataFrame, target: str = C.TARGET) -> DataFrame:
         *STATION, DAY,
         F.coalesce(F.sum("_n").over(_by_day().rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
     )
-    runs = starts.join(offsets, [*STATION, DAY]).withColumn("run_id", (F.col("_off") + F.col("_in")).cast("int"))
+    runs = join_small(starts, offsets, [*STATION, DAY]).withColumn("run_id", (F.col("_off") + F.col("_in")).cast("int"))
+    # A run has at most one row per hour, so no run key can grow beyond the hours in the data.
     lengths = runs.groupBy(*STATION, "run_id").agg(F.count(F.lit(1)).alias("run_length"))
     return runs.join(lengths, [*STATION, "run_id"]).drop(
         "_new", "_in", "_off", DAY, "prev_row_index", "prev_ozone", "prev_time")
