@@ -102,7 +102,8 @@ def constant_runs(df: DataFrame, target: str = C.TARGET) -> DataFrame:
         & (step == F.lit(ONE_HOUR_SECONDS))
     )
     starts = prev.withColumn("_new", F.when(continues, 0).otherwise(1))
-    starts = starts.withColumn("_in", F.sum("_new").over(_in_day().rowsBetween(Window.unboundedPreceding, 0)))
+    starts = cut_lineage(
+        starts.withColumn("_in", F.sum("_new").over(_in_day().rowsBetween(Window.unboundedPreceding, 0))))
     per_day = starts.groupBy(*STATION, DAY).agg(F.sum("_new").alias("_n"))
     offsets = per_day.select(
         *STATION, DAY,

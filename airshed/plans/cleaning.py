@@ -15,7 +15,7 @@ from airshed.operators import clean as K
 from airshed.operators import runs as R
 from airshed.operators.schema import feature_set_rows
 from airshed.plans.common import TRAINING_COLUMNS, cv_rows, features_of, training_rows
-from airshed.session import job_folder
+from airshed.session import cut_lineage, job_folder
 from airshed.sources import tables as T
 
 
@@ -97,7 +97,7 @@ def funnel_stages(df: DataFrame, features) -> DataFrame:
     for c in [C.TARGET, *features]:
         complete = complete & F.col(f"`{c}`").isNotNull()
     stage = F.when(~complete, "incomplete").when(F.col(C.TARGET) < 0, "negative")
-    staged = num.withColumn("_stage", stage)
+    staged = cut_lineage(num.withColumn("_stage", stage))
     survivors = staged.where(F.col("_stage").isNull())
     kept_ids = R.drop_stalled_runs(survivors).select(C.ROW_ID).withColumn("_kept", F.lit(True))
     marked = staged.join(kept_ids, C.ROW_ID, "left").withColumn(
