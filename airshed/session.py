@@ -36,8 +36,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def job_folder(spark: SparkSession, job: str, *parts: object) -> str:
-    """A folder for one job's outputs, named by the job and a fingerprint of its inputs."""
-    digest = hashlib.sha1("|".join(str(p) for p in parts).encode()).hexdigest()[:16]
+    """A folder for one job's outputs, named by the job and a fingerprint of its
+    inputs, settings and the library version (so reused outputs match the code)."""
+    from airshed import __version__
+
+    digest = hashlib.sha1("|".join(str(p) for p in (__version__, *parts)).encode()).hexdigest()[:16]
     return posixpath.join(durable_root(spark), "airshed", job, digest)
 
 
