@@ -137,6 +137,21 @@ def run_concurrently(fn, items, parallelism: int) -> list:
         return list(pool.map(fn, items))
 
 
+def fit_native_early_stop(train: DataFrame, val: DataFrame, features, params: C.TreeParams,
+                          budget: C.Budget = C.FULL_BUDGET, tolerance: float = 0.01,
+                          target: str = C.TARGET) -> PipelineModel:
+    """The cheap mode: MLlib's own validation stopping, which ends at the first round
+    that improves validation error by less than ``tolerance`` (no patience) and keeps
+    the trees up to the best round."""
+    cap = max(1, min(int(params.n_estimators), int(budget.max_rounds)))
+    marked = train.withColumn("_is_val", F.lit(False)).unionByName(
+        val.withColumn("_is_val", F.lit(True)), allowMissingColumns=True)
+    total = train.agg(F.sum("weight")).first()[0]
+    pipe = estimator(features, params, cap, total, budget, target)
+    pipe.getStages()[-1].setParams(validationIndicatorCol="_is_val", validationTol=tolerance)
+    return pipe.fit(marked)
+
+
 def draw_params(rng: random.Random, base: C.TreeParams = C.DEFAULT_TREE_PARAMS) -> C.TreeParams:
     """One random setting of the seven tuned parameters from the search space."""
     values = {}

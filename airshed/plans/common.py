@@ -38,10 +38,18 @@ def training_rows(spark: SparkSession, folder: str, feature_set: str = "TEMPO",
 
 
 def cv_rows(spark: SparkSession, folder: str, feature_set: str = "TEMPO", log_counts: bool = False,
-            materialise: bool = False) -> tuple[DataFrame, list[str]]:
-    """Rows of the cross-validation job's cleaning (with reading time, date and station key)."""
+            materialise: bool = False, sample_rows: int | None = None) -> tuple[DataFrame, list[str]]:
+    """Rows of the cross-validation job's cleaning (with reading time, date and station key).
+
+    ``sample_rows`` draws an exact random sample of delivered rows first, for quick runs.
+    """
+    from airshed.operators.splits import exact_sample
+
     features = features_of(spark, folder, feature_set)
-    rows = K.clean_cv_rows(T.observations(spark, folder), features, log_counts=log_counts)
+    raw = T.observations(spark, folder)
+    if sample_rows is not None:
+        raw = exact_sample(raw, sample_rows)
+    rows = K.clean_cv_rows(raw, features, log_counts=log_counts)
     return (stage(rows) if materialise else rows), features
 
 

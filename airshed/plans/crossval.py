@@ -97,19 +97,27 @@ def run_protocol(rows: DataFrame, features, protocol: str, params: C.TreeParams,
         {"observed_ozone_ppb": M.OBSERVED, "predicted_ozone_ppb": M.PREDICTED})
     metrics = M.fold_metrics(scored, extra=extra).withColumn("protocol", F.lit(protocol))
     sinks.write_result_table(metrics.where(F.col("fold") > 0), posixpath.join(output, protocol, "fold_metrics"))
+    sinks.write_result_table(plot_numbers(scored), posixpath.join(output, protocol, "scatter_summary"))
     return oof.select(F.lit(protocol).alias("protocol"), "fold", C.ROW_ID, "observed_ozone_ppb", "predicted_ozone_ppb"), metrics
 
 
+def plot_numbers(scored: DataFrame, max_points: int = C.MAX_PLOT_POINTS) -> DataFrame:
+    """Numbers behind an observed-versus-predicted plot, on an exact sample of at most
+    ``max_points`` rows: axis limit, fit-line ends and the sample's metrics."""
+    sample = S.exact_sample(scored.select(C.ROW_ID, M.OBSERVED, M.PREDICTED), max_points)
+    return M.scatter_summary(sample)
+
+
 def cross_validate(spark: SparkSession, folder: str, output: str, feature_set: str = "TEMPO",
                    protocols=PROTOCOLS, k: int = C.N_FOLDS, budget: C.Budget = DEFAULT_BUDGET,
-                   params: C.TreeParams | None = None) -> tuple[DataFrame, DataFrame]:
+                   params: C.TreeParams | None = None, sample_rows: int | None = None) -> tuple[DataFrame, DataFrame]:
     """The whole cross-validation job: (out-of-fold predictions, metrics) for each
     chosen protocol on one clean table. Unknown protocols fail before any fit."""
     unknown = [p for p in protocols if p not in PROTOCOLS]
     if unknown:
         raise ValueError(f"Unknown protocols {unknown}; use {list(PROTOCOLS)}")
     name = canonical_feature_set(feature_set)
-    rows, features = cv_rows(spark, folder, name, log_counts=True)
+    rows, features = cv_rows(spark, folder, name, log_counts=True, sample_rows=sample_rows)
     rows = cut_lineage(rows.select(C.ROW_ID, K.READING_DATE, K.STATION_KEY, C.TARGET, *features))
     p = params or C.PRESET_TREE_PARAMS[name]
     B.report_unsupported(p)

@@ -76,3 +76,11 @@ def test_oof_scores_each_row_once(spark, rows, tmp_path):
     assert all(folds[r["row_index"]] == r["fold"] for r in got)
     again = oof_predict(folded, FEATURES, C.DEFAULT_TREE_PARAMS.replace(n_estimators=3), 3, str(tmp_path / "oof"), TINY, "ozone")
     assert sorted(again.collect()) == sorted(got)
+
+
+def test_native_early_stop(spark, rows):
+    train = rows.where(F.col("row_index") % 5 != 0)
+    val = rows.where(F.col("row_index") % 5 == 0)
+    model = B.fit_native_early_stop(train, val, FEATURES, C.DEFAULT_TREE_PARAMS.replace(learning_rate=0.3), TINY)
+    assert 1 <= model.stages[-1].getNumTrees <= 6
+    assert B.predict(model, val).where(F.col(M.PREDICTED).isNull()).count() == 0
