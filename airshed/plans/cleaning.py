@@ -15,7 +15,7 @@ from airshed.operators import clean as K
 from airshed.operators import runs as R
 from airshed.operators.schema import feature_set_rows
 from airshed.plans.common import TRAINING_COLUMNS, cv_rows, features_of, training_rows
-from airshed.session import cut_lineage, job_folder
+from airshed.session import cut_lineage, job_folder, spread_if_narrow
 from airshed.sources import tables as T
 
 
@@ -125,7 +125,7 @@ def cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_typed_observations(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every delivered row written once as a typed Parquet table; returns the written table."""
-    typed = K.typed_observations(T.observations(spark, folder), features_of(spark, folder, "TEMPO"))
+    typed = K.typed_observations(spread_if_narrow(T.observations(spark, folder)), features_of(spark, folder, "TEMPO"))
     path = output or posixpath.join(job_folder(spark, "typed_observations", folder), "table")
     typed.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

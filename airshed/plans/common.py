@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airshed import config as C
 from airshed.operators import clean as K
 from airshed.operators.schema import canonical_feature_set, feature_list
-from airshed.session import cut_lineage
+from airshed.session import cut_lineage, spread_if_narrow
 from airshed.sources import tables as T
 
 
@@ -56,10 +56,7 @@ def cv_rows(spark: SparkSession, folder: str, feature_set: str = "TEMPO", log_co
 def stage(rows: DataFrame) -> DataFrame:
     """Write rows once to the shared checkpoint folder, spread over the session's
     parallelism when the source arrived in fewer partitions, and continue from there."""
-    want = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < want:
-        rows = rows.repartition(want)
-    return cut_lineage(rows)
+    return cut_lineage(spread_if_narrow(rows))
 
 
 TRAINING_COLUMNS = (C.LATITUDE, C.LONGITUDE, C.SITE)

@@ -59,3 +59,10 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
         return big.join(F.broadcast(small), on, how)
     log.info("join side has %s rows; using a shuffle join", n)
     return big.join(small, on, how)
+
+
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Round-robin a DataFrame over the session's parallelism when its source came in
+    fewer partitions (one large file or row group); otherwise leave it as it is."""
+    want = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
