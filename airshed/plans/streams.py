@@ -37,7 +37,7 @@ def _stalled(spark: SparkSession, folder: str) -> dict:
 def stream_stalled_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Readings kept after stalled-run removal over the delivery stream."""
     paths = _stalled(spark, folder)
-    return spark.read.parquet(paths["kept"]).select(C.ROW_ID, C.TARGET)
+    return J.kept_rows(spark, paths)
 
 
 def stream_cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,14 +7,19 @@ rows. ``run_*`` functions start a job, let it consume everything available,
 and return the job's result table.
 
 Stalled-sensor runs can be split or joined by late readings, so that job keeps
-every surviving reading in a durable table and, after each batch, recomputes the
-kept rows of the station buckets the batch touched, overwriting only those
-bucket partitions (an upsert by partition).
+every located surviving reading in a decision table partitioned by (UTC day,
+station bucket), each row flagged kept or not. A run of ``n`` readings spans
+``n - 1`` hours, so a new reading can only change decisions within that many
+hours of itself. After each batch the job recomputes runs over the new rows'
+station-days widened by two such margins, re-decides the rows within one
+margin, and overwrites only the partitions holding those rows (an upsert by
+partition). Work per batch follows the batch's days, not the station history.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +27,11 @@ from pyspark.sql import functions as F
 
 from airshed import config as C
 from airshed.operators import clean as K
-from airshed.operators.runs import drop_stalled_runs
+from airshed.operators.clean import READING_TIME
+from airshed.operators.runs import ONE_HOUR_SECONDS, SECONDS_PER_DAY, STATION, constant_runs, located_rows
 from airshed.operators.schema import require_columns
 from airshed.plans.cleaning import stage_table
+from airshed.session import cut_lineage, join_small
 from airshed.sources import tables as T
 
 log = logging.getLogger("airshed.streaming")
@@ -96,32 +103,101 @@ def clean_stream(spark: SparkSession, source: str, output: str, features=C.TEMPO
     return spark.read.parquet(clean_root).select(*keep)
 
 
+UTC_DAY = "utc_day"
+BUCKET = "bucket"
+DECISION_COLUMNS = [C.ROW_ID, C.TARGET, C.LATITUDE, C.LONGITUDE, READING_TIME, "kept", UTC_DAY, BUCKET]
+# Beyond this many distinct days in one batch the partition filter is left to the join alone.
+DAY_FILTER_LIMIT = 10_000
+
+
+def margin_days(min_length: int = C.STALLED_RUN_LENGTH) -> int:
+    """Whole days covering the ``min_length - 1`` hours a run of ``min_length`` spans."""
+    return max(1, math.ceil((min_length - 1) * ONE_HOUR_SECONDS / SECONDS_PER_DAY))
+
+
+def placed_readings(rows: DataFrame, buckets: int = STATION_BUCKETS) -> DataFrame:
+    """Clean rows with a reading time and coordinates, with their UTC day and station bucket."""
+    located = located_rows(rows)
+    return located.select(C.ROW_ID, C.TARGET, C.LATITUDE, C.LONGITUDE, READING_TIME).withColumns({
+        UTC_DAY: F.floor(F.unix_seconds(F.col(READING_TIME)) / F.lit(SECONDS_PER_DAY)).cast("int"),
+        BUCKET: F.pmod(F.xxhash64(F.col(C.LATITUDE), F.col(C.LONGITUDE)), F.lit(buckets)).cast("int"),
+    })
+
+
+def _around(station_days: DataFrame, margin: int) -> DataFrame:
+    """The station-days within ``margin`` days of the given ones."""
+    shifted = F.explode(F.sequence(F.col(UTC_DAY) - F.lit(margin), F.col(UTC_DAY) + F.lit(margin)))
+    return station_days.select(*STATION, BUCKET, shifted.alias(UTC_DAY)).distinct()
+
+
+def _decision_schema(new: DataFrame):
+    return new.withColumn("kept", F.lit(None).cast("boolean")).select(*DECISION_COLUMNS).schema
+
+
+def read_decisions(spark: SparkSession, table: str, schema) -> DataFrame | None:
+    """The decision table, or None before its first batch."""
+    try:
+        return spark.read.schema(schema).parquet(table)
+    except Exception:
+        return None
+
+
+def revise_decisions(spark: SparkSession, new: DataFrame, table: str, staging: str,
+                     min_length: int = C.STALLED_RUN_LENGTH) -> None:
+    """Add ``new`` (the output of placed_readings) to the decision table and revise
+    every decision the new rows can change.
+
+    Rows already in the table are not added twice, so a batch that is run again
+    after a stop gives the same table.
+    """
+    margin = margin_days(min_length)
+    keys = [*STATION, BUCKET, UTC_DAY]
+    new = new.withColumn("kept", F.lit(None).cast("boolean")).select(*DECISION_COLUMNS)
+    station_days = new.select(*STATION, BUCKET, UTC_DAY).distinct()
+    update = cut_lineage(_around(station_days, margin))
+    context = cut_lineage(_around(station_days, 2 * margin))
+    context_parts = context.select(UTC_DAY, BUCKET).distinct()
+    update_parts = update.select(UTC_DAY, BUCKET).distinct()
+
+    existing = read_decisions(spark, table, new.schema)
+    if existing is None:
+        rows = new
+    else:
+        days = [r[0] for r in context_parts.select(UTC_DAY).distinct().limit(DAY_FILTER_LIMIT + 1).collect()]
+        if len(days) <= DAY_FILTER_LIMIT:
+            existing = existing.where(F.col(UTC_DAY).isin(days))
+        old = join_small(existing, context_parts, [UTC_DAY, BUCKET], "left_semi")
+        rows = old.unionByName(new)
+    rows = cut_lineage(rows.dropDuplicates([C.ROW_ID]))
+
+    reach = join_small(rows, context, keys, "left_semi").drop("kept")
+    runs = constant_runs(reach).withColumn("kept", F.col("run_length") < F.lit(min_length))
+    decided = join_small(runs, update, keys, "left_semi").select(*DECISION_COLUMNS)
+    untouched = join_small(join_small(rows, update_parts, [UTC_DAY, BUCKET], "left_semi"), update, keys, "left_anti")
+    decided.unionByName(untouched.select(*DECISION_COLUMNS)).write.mode("overwrite").parquet(staging)
+    (spark.read.parquet(staging).select(*DECISION_COLUMNS).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(UTC_DAY, BUCKET).parquet(table))
+
+
 def stalled_stream(spark: SparkSession, source: str, output: str, features=C.TEMPO_FEATURES,
-                   files_per_batch: int | None = None, buckets: int = STATION_BUCKETS) -> dict[str, str]:
+                   files_per_batch: int | None = None, buckets: int = STATION_BUCKETS,
+                   min_length: int = C.STALLED_RUN_LENGTH) -> dict[str, str]:
     """Remove stalled-sensor runs from the delivery stream, revising stations as late
-    readings arrive. Writes survivors of the other rules, per-batch counts, the kept
-    rows (partitioned by station bucket) and the running funnel."""
+    readings arrive. Writes per-batch rule counts, the decision table (every placed
+    survivor of the other rules, flagged kept or not) and the running funnel."""
     stream = delivery_stream(spark, source, files_per_batch)
     require_columns(stream, [*features, C.TARGET, C.LATITUDE, C.LONGITUDE, C.DATE_TEXT, C.TIME_TEXT], "required")
-    paths = {name: posixpath.join(output, name) for name in ("survivors", "counts", "kept", "funnel")}
-    bucket = F.pmod(F.xxhash64(F.col(C.LATITUDE), F.col(C.LONGITUDE)), F.lit(buckets))
+    paths = {name: posixpath.join(output, name) for name in ("counts", "decisions", "staging", "funnel")}
 
     def batch(df: DataFrame, batch_id: int) -> None:
         s = df.sparkSession
         df = df.persist()
-        survivors = K.clean_training_rows(df, features).select(
-            C.ROW_ID, C.TARGET, C.LATITUDE, C.LONGITUDE, C.DATE_TEXT, C.TIME_TEXT).withColumn("bucket", bucket)
-        survivors.write.mode("overwrite").parquet(_batch_path(paths["survivors"], batch_id))
+        survivors = K.clean_training_rows(df, features)
         counts = K.rule_counts(df, features)
-        s.createDataFrame([(batch_id, counts["loaded"], counts["incomplete"], counts["negative"])],
-                          "batch long, loaded long, incomplete long, negative long") \
+        s.createDataFrame([(batch_id, counts["loaded"], counts["incomplete"], counts["negative"], survivors.count())],
+                          "batch long, loaded long, incomplete long, negative long, survivors long") \
             .write.mode("overwrite").parquet(_batch_path(paths["counts"], batch_id))
-        touched = [r[0] for r in survivors.select("bucket").distinct().collect()]
-        if touched:
-            every = s.read.parquet(paths["survivors"]).where(F.col("bucket").isin(touched)).drop("batch")
-            kept = drop_stalled_runs(every).select(C.ROW_ID, C.TARGET, "bucket")
-            (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("bucket").parquet(paths["kept"]))
+        revise_decisions(s, placed_readings(survivors, buckets), paths["decisions"], paths["staging"], min_length)
         publish_funnel(s, paths)
         df.unpersist()
 
@@ -129,17 +205,23 @@ def stalled_stream(spark: SparkSession, source: str, output: str, features=C.TEM
     return paths
 
 
+def kept_rows(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Rows the stalled-run stream keeps: row id and target."""
+    try:
+        decisions = spark.read.parquet(paths["decisions"])
+    except Exception:
+        return spark.createDataFrame([], f"{C.ROW_ID} long, {C.TARGET} double")
+    return decisions.where(F.col("kept")).select(C.ROW_ID, C.TARGET)
+
+
 def funnel_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """The five funnel counts from the stream's durable tables."""
     c = spark.read.parquet(paths["counts"]).agg(
-        F.sum("loaded").alias("loaded"), F.sum("incomplete").alias("incomplete"), F.sum("negative").alias("negative")).first()
-    survivors = spark.read.parquet(paths["survivors"]).count()
-    try:
-        kept = spark.read.parquet(paths["kept"]).count()
-    except Exception:
-        kept = 0
+        F.sum("loaded").alias("loaded"), F.sum("incomplete").alias("incomplete"),
+        F.sum("negative").alias("negative"), F.sum("survivors").alias("survivors")).first()
+    kept = kept_rows(spark, paths).count()
     rows = [("incomplete", c["incomplete"] or 0), ("negative", c["negative"] or 0),
-            ("stalled", survivors - kept), ("kept", kept)]
+            ("stalled", (c["survivors"] or 0) - kept), ("kept", kept)]
     return stage_table(spark.createDataFrame(rows, "_stage string, rows long"))
 
 

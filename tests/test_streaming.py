@@ -48,7 +48,7 @@ def test_typed_stream_equals_batch(spark, deliveries, tmp_path):
 def test_stalled_stream_equals_batch(spark, deliveries, tmp_path):
     src, flat = deliveries
     paths = J.stalled_stream(spark, flat, str(tmp_path / "stalled"), FEATURES, files_per_batch=1, buckets=8)
-    kept = spark.read.parquet(paths["kept"]).select("row_index", "ozone")
+    kept = J.kept_rows(spark, paths)
     want = drop_stalled_runs(K.clean_training_rows(src, FEATURES)).select("row_index", "ozone")
     assert kept.exceptAll(want).count() == 0 and want.exceptAll(kept).count() == 0
     funnel = {r["stage"]: r["rows"] for r in spark.read.parquet(paths["funnel"]).collect()}
@@ -65,3 +65,43 @@ def test_clean_and_missing_streams(spark, deliveries, tmp_path):
     want = {r[0]: r[1] for r in K.missing_profile(src, FEATURES).collect()}
     assert prof.keys() == want.keys()
     assert all(abs(prof[k] - want[k]) < 1e-12 for k in want)
+
+
+def _hours(station, first_id, start, values):
+    """Rows of one station: consecutive hours from ``start`` (hours since the epoch)."""
+    lat, lon = station
+    return [(first_id + i, float(v), lat, lon, (start + i) * 3600) for i, v in enumerate(values) if v is not None]
+
+
+def test_late_readings_revise_decisions(spark, tmp_path):
+    a, b = (1.0, 2.0), (3.5, -4.25)
+    day = 24 * 100
+    deliveries = [
+        # a: two short runs of 5 with hour 5 missing, and a 12-hour run across midnight;
+        # b: a 31-hour run over two midnights between changing values.
+        _hours(a, 0, day, [5] * 5 + [None] + [5] * 4)
+        + _hours(a, 100, day + 20, [7] * 12)
+        + _hours(b, 1000, day, [1, 2, 1, 2, 1, 2, 1, 2, 1, 2] + [3] * 31 + [4, 5, 4, 5, 4, 5, 4, 5, 4]),
+        # the missing hour arrives late and joins a's two short runs into one of ten
+        _hours(a, 5000, day + 5, [5]),
+        # a repeated hour in the middle of a's long run splits it into 7 and 6
+        _hours(a, 6000, day + 26, [7]),
+        # a far-away late reading for b and a new reading for a long after the rest
+        _hours(b, 7000, day - 40, [9]) + _hours(a, 8000, day + 24 * 30, [9]),
+    ]
+    table, staging = str(tmp_path / "decisions"), str(tmp_path / "staging")
+    schema = "row_index long, ozone double, latitude double, longitude double, t long"
+    delivered = []
+    for i, rows in enumerate(deliveries):
+        delivered += rows
+        new = spark.createDataFrame(rows, schema).withColumn("reading_time", F.timestamp_seconds("t")).drop("t")
+        placed = J.placed_readings(new, buckets=4)
+        for _ in range(2 if i == len(deliveries) - 1 else 1):  # the last batch is replayed once
+            J.revise_decisions(spark, placed, table, staging)
+        every = spark.createDataFrame(delivered, schema).withColumn("reading_time", F.timestamp_seconds("t")).drop("t")
+        want = sorted(r[0] for r in drop_stalled_runs(every).select("row_index").collect())
+        decisions = spark.read.parquet(table)
+        got = sorted(r[0] for r in decisions.where("kept").select("row_index").collect())
+        assert got == want, f"after delivery {i}"
+        assert decisions.count() == len(delivered)
+    assert 0 not in got and 5000 not in got and 100 in got and 6000 in got
