@@ -31,12 +31,14 @@ from airshed.operators.clean import READING_TIME
 from airshed.operators.runs import ONE_HOUR_SECONDS, SECONDS_PER_DAY, STATION, constant_runs, located_rows
 from airshed.operators.schema import require_columns
 from airshed.plans.cleaning import stage_table
-from airshed.session import cut_lineage, join_small
+from airshed.session import BROADCAST_ROW_LIMIT, cut_lineage
 from airshed.sources import tables as T
 
 log = logging.getLogger("airshed.streaming")
 
-STATION_BUCKETS = 64
+# Station buckets per day partition of the decision table; more buckets make a late
+# reading rewrite fewer stations' rows, at the cost of more, smaller files.
+STATION_BUCKETS = 16
 
 
 def delivery_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -159,6 +161,13 @@ def revise_decisions(spark: SparkSession, new: DataFrame, table: str, staging: s
     context_parts = context.select(UTC_DAY, BUCKET).distinct()
     update_parts = update.select(UTC_DAY, BUCKET).distinct()
 
+    # The station-day tables grow with the batch, not the history; they are counted
+    # once (update is a subset of context) and broadcast only under the row limit.
+    small = context.count() <= BROADCAST_ROW_LIMIT
+
+    def by_keys(big: DataFrame, side: DataFrame, on, how: str) -> DataFrame:
+        return big.join(F.broadcast(side) if small else side, on, how)
+
     existing = read_decisions(spark, table, new.schema)
     if existing is None:
         rows = new
@@ -166,16 +175,17 @@ def revise_decisions(spark: SparkSession, new: DataFrame, table: str, staging: s
         days = [r[0] for r in context_parts.select(UTC_DAY).distinct().limit(DAY_FILTER_LIMIT + 1).collect()]
         if len(days) <= DAY_FILTER_LIMIT:
             existing = existing.where(F.col(UTC_DAY).isin(days))
-        old = join_small(existing, context_parts, [UTC_DAY, BUCKET], "left_semi")
-        rows = old.unionByName(new)
+        rows = by_keys(existing, context_parts, [UTC_DAY, BUCKET], "left_semi").unionByName(new)
     rows = cut_lineage(rows.dropDuplicates([C.ROW_ID]))
 
-    reach = join_small(rows, context, keys, "left_semi").drop("kept")
+    reach = by_keys(rows, context, keys, "left_semi").drop("kept")
     runs = constant_runs(reach).withColumn("kept", F.col("run_length") < F.lit(min_length))
-    decided = join_small(runs, update, keys, "left_semi").select(*DECISION_COLUMNS)
-    untouched = join_small(join_small(rows, update_parts, [UTC_DAY, BUCKET], "left_semi"), update, keys, "left_anti")
+    decided = by_keys(runs, update, keys, "left_semi").select(*DECISION_COLUMNS)
+    untouched = by_keys(by_keys(rows, update_parts, [UTC_DAY, BUCKET], "left_semi"), update, keys, "left_anti")
     decided.unionByName(untouched.select(*DECISION_COLUMNS)).write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).select(*DECISION_COLUMNS).write.mode("overwrite")
+    # One writer per partition: the rows of a (day, bucket) are bounded by its
+    # stations' hours, and each partition is then one file.
+    (spark.read.parquet(staging).select(*DECISION_COLUMNS).repartition(UTC_DAY, BUCKET).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(UTC_DAY, BUCKET).parquet(table))
 
 
