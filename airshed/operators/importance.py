@@ -41,23 +41,32 @@ def _rank_per_feature(long: DataFrame, seed: int, row_id: str, n: int) -> DataFr
 
 
 def permutation_importance(df: DataFrame, features, scorer: Scorer, target: str = C.TARGET,
-                           seed: int = C.SEED, row_id: str = C.ROW_ID) -> DataFrame:
+                           seed: int = C.SEED, row_id: str = C.ROW_ID, ignored=()) -> DataFrame:
     """One row per feature: inc_mse = permuted MSE - baseline MSE (may be negative).
 
     ``scorer`` adds a ``predicted`` column to a DataFrame of feature columns. The
     difference is taken per row before averaging, so a feature the model ignores
-    gives exactly 0.
+    gives exactly 0. Features listed in ``ignored``, which the scorer never reads,
+    get that 0 directly, so only the features it reads are permuted and rescored;
+    each feature's permutation is seeded by its name, so this changes no result.
     """
+    skipped = [f for f in features if f in set(ignored)]
+    permuted = [f for f in features if f not in set(ignored)]
+    spark = df.sparkSession
+    zeros = spark.createDataFrame([(f, 0.0) for f in skipped], "feature string, inc_mse double")
+    if not permuted:
+        return zeros
     base = scorer(df).select(row_id, target, *[f"`{f}`" for f in features], F.col("predicted").alias("_p0"))
-    perm = permuted_values(df, features, seed, row_id)
+    perm = permuted_values(df, permuted, seed, row_id)
     variants = base.join(perm, row_id)
     swapped = variants.withColumns({
-        f: F.when(F.col("feature") == F.lit(f), F.col("value")).otherwise(F.col(f"`{f}`")) for f in features
+        f: F.when(F.col("feature") == F.lit(f), F.col("value")).otherwise(F.col(f"`{f}`")) for f in permuted
     })
     scored = scorer(swapped)
     e0 = F.col(target) - F.col("_p0")
     e1 = F.col(target) - F.col("predicted")
-    return scored.groupBy("feature").agg(F.avg(e1 * e1 - e0 * e0).alias("inc_mse"))
+    rises = scored.groupBy("feature").agg(F.avg(e1 * e1 - e0 * e0).alias("inc_mse"))
+    return rises.unionByName(zeros) if skipped else rises
 
 
 def importance_ranking(importance: DataFrame, labels: DataFrame | None = None, top: int | None = None) -> DataFrame:

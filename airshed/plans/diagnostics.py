@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from airshed import config as C
 from airshed.functions import reference_prediction
+from airshed.functions.predictor import REFERENCE_COEFFICIENTS
 from airshed.operators import clean as K
 from airshed.operators import metrics as M
 from airshed.operators import splits as S
@@ -104,7 +105,9 @@ def permutation_importance_fixed(spark: SparkSession, folder: str) -> DataFrame:
     """Rise in squared error when each feature is shuffled, for the fixed predictor."""
     rows, features = cv_rows(spark, folder, "TEMPO", materialise=True)
     rows = rows.select(C.ROW_ID, C.TARGET, *features)
-    return permutation_importance(rows, features, reference_scorer)
+    # Features with no coefficient cannot move the fixed predictor, so they are not rescored.
+    ignored = [f for f in features if f not in REFERENCE_COEFFICIENTS]
+    return permutation_importance(rows, features, reference_scorer, ignored=ignored)
 
 
 def importance_ranking(spark: SparkSession, folder: str) -> DataFrame:
