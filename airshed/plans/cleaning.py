@@ -126,7 +126,7 @@ def cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:
 def stage_typed_observations(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every delivered row written once as a typed Parquet table; returns the written table."""
     typed = K.typed_observations(spread_if_narrow(T.observations(spark, folder)), features_of(spark, folder, "TEMPO"))
-    path = output or posixpath.join(job_folder(spark, "typed_observations", folder), "table")
+    path = output or posixpath.join(job_folder(spark, "typed_observations", folder, inputs=(folder,)), "table")
     typed.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -141,7 +141,7 @@ def cross_validate(spark: SparkSession, folder: str, output: str, feature_set: s
 
 
 def _cv_folder(spark: SparkSession, folder: str, feature_set: str, budget: C.Budget, k: int) -> str:
-    return job_folder(spark, f"cv_{feature_set}", folder, k, budget)
+    return job_folder(spark, f"cv_{feature_set}", folder, k, budget, inputs=(folder,))
 
 
 def _one_protocol(spark: SparkSession, folder: str, protocol: str, budget: C.Budget, k: int = C.N_FOLDS) -> DataFrame:

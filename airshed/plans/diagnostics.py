@@ -179,4 +179,4 @@ def write_result_tables(spark: SparkSession, folder: str, output: str | None = N
     tables["overall_metrics"] = overall[0].unionByName(overall[1]).unionByName(overall[2])
     tables["permutation_importance"] = importance_ranking(spark, folder)
     tables["trials"] = spark.createDataFrame([], TRIAL_SCHEMA)
-    return write_tables(tables, output or job_folder(spark, "result_tables", folder))
+    return write_tables(tables, output or job_folder(spark, "result_tables", folder, inputs=(folder,)))

@@ -35,12 +35,31 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(posixpath.join(durable_root(spark), "checkpoints"))
 
 
-def job_folder(spark: SparkSession, job: str, *parts: object) -> str:
-    """A folder for one job's outputs, named by the job and a fingerprint of its
-    inputs, settings and the library version (so reused outputs match the code)."""
+def input_stamp(spark: SparkSession, path: str) -> str:
+    """A fingerprint of the files under ``path``: names, sizes and modification
+    times, read from file-system metadata only (no data is read)."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return "missing"
+    files = fs.listFiles(p, True)
+    entries = []
+    while files.hasNext():
+        st = files.next()
+        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()[:16]
+
+
+def job_folder(spark: SparkSession, job: str, *parts: object, inputs: tuple[str, ...] = ()) -> str:
+    """A folder for one job's outputs, named by the job, its settings, the library
+    version (so reused outputs match the code) and, for each path in ``inputs``, a
+    fingerprint of its files (so a table replaced under the same path is not
+    mistaken for the old one). Streams pass no ``inputs``: their folder must stay
+    the same as files are delivered."""
     from airshed import __version__
 
-    digest = hashlib.sha1("|".join(str(p) for p in (__version__, *parts)).encode()).hexdigest()[:16]
+    stamps = [input_stamp(spark, path) for path in inputs]
+    digest = hashlib.sha1("|".join(str(p) for p in (__version__, *parts, *stamps)).encode()).hexdigest()[:16]
     return posixpath.join(durable_root(spark), "airshed", job, digest)
 
 

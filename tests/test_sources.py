@@ -42,3 +42,15 @@ def test_prediction_sink_round_trip(spark, scratch_dir):
     assert sorted(again.collect()) == sorted(df.collect())
     listing = sinks.write_tables({"a": df, "empty": df.limit(0)}, os.path.join(scratch_dir, "tables"))
     assert [(r["table_name"], r["rows"]) for r in listing.collect()] == [("a", 2)]
+
+
+def test_job_folder_follows_input_files(spark, tmp_path):
+    from airshed.session import job_folder
+
+    table = str(tmp_path / "tables" / "t.parquet")
+    spark.createDataFrame([(1, 2.0)], "a long, b double").write.parquet(table)
+    first = job_folder(spark, "job", str(tmp_path / "tables"), inputs=(str(tmp_path / "tables"),))
+    assert job_folder(spark, "job", str(tmp_path / "tables"), inputs=(str(tmp_path / "tables"),)) == first
+    spark.createDataFrame([(1, 2.0), (3, 4.0)], "a long, b double").write.mode("overwrite").parquet(table)
+    assert job_folder(spark, "job", str(tmp_path / "tables"), inputs=(str(tmp_path / "tables"),)) != first
+    assert job_folder(spark, "job", str(tmp_path / "tables")) == job_folder(spark, "job", str(tmp_path / "tables"))
