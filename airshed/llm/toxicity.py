@@ -20,7 +20,7 @@ from airshed.llm.scratch import without
 from airshed.sources.tables import read_table
 
 # Training uses at most this many labelled documents of either label.
-SAMPLE_PER_LABEL = 3000
+SAMPLE_PER_LABEL = 2000
 FEATURE_BITS = 20
 # Besides the whole word, its beginnings of these lengths in bytes are features.
 PREFIXES = (4, 5, 6)
@@ -53,7 +53,7 @@ def _sentences(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def fit(examples: list[tuple[int, np.ndarray, np.ndarray]]) -> ToxicityModel:
-    """Fit to documents given as (label, sentence of each feature, feature)."""
+    """Fit to documents given as (label, sentence of each word, features word by word)."""
     labels = np.array([e[0] for e in examples], float)
     size = 1 << FEATURE_BITS
     toxic, clean = np.zeros(size), np.zeros(size)
@@ -68,7 +68,8 @@ def fit(examples: list[tuple[int, np.ndarray, np.ndarray]]) -> ToxicityModel:
     sentence, column, owner, at = [], [], [], 0
     for i, (_, where, features) in enumerate(examples):
         n = int(where.max(initial=-1)) + 1
-        keep = np.unique(np.stack([where, place[features]])[:, place[features] >= 0], axis=1)
+        used = np.flatnonzero(place[features] >= 0)
+        keep = np.unique(np.stack([where[used // (len(PREFIXES) + 1)], place[features[used]]]), axis=1)
         sentence.append(keep[0] + at)
         column.append(keep[1])
         owner.append(np.full(n, i))
@@ -104,8 +105,7 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col:
             for first, last, data, offsets in T.slices(batch.column(1)):
                 features, sentence, row = _sentences(data, offsets)
                 bounds = np.searchsorted(row, np.arange(last - first + 1))
-                packed = [(np.repeat(sentence[a:b] - sentence[a], features.shape[1]).astype(np.int32).tobytes(),
-                           features[a:b].astype(np.int32).tobytes()) if b > a else (b"", b"")
+                packed = [((sentence[a:b] - sentence[a]).astype(np.int32).tobytes(), features[a:b].astype(np.int32).tobytes()) if b > a else (b"", b"")
                           for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first),
                                                   *(pa.array(x, pa.binary()) for x in zip(*packed, strict=True))],
