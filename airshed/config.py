@@ -128,20 +128,16 @@ class Budget:
     """How much boosting work a job may do.
 
     max_rounds caps the trees of an early-stopped fit, patience is the number of
-    rounds without a better validation error before stopping, n_trials is the number
-    of tuning trials, and max_depth (when set) caps the tree depth of every fit.
+    rounds without a better validation error before stopping and n_trials is the
+    number of tuning trials. Tree depth always follows the parameters.
     """
 
     max_rounds: int = 3000
     patience: int = 50
     n_trials: int = 100
-    max_depth: int | None = None
     first_chunk: int = 200
     extra: dict = field(default_factory=dict)
 
 
-# The settings of the original study.
+# Up to 3000 rounds, 50 rounds of patience and 100 tuning trials.
 FULL_BUDGET = Budget()
-# A quick-run profile for smoke runs and small machines: few shallow trees, two
-# trials. Everything else (data, folds, splits, weights, scaling) is unchanged.
-QUICK_BUDGET = Budget(max_rounds=5, patience=2, n_trials=2, max_depth=3, first_chunk=5)

@@ -34,7 +34,7 @@ def extreme_weights(df: DataFrame, target: str = C.TARGET, q: float = C.EXTREME_
     the weighted rows and the threshold."""
     t = weight_threshold(df, target, q, approximate)
     out = apply_weights(df, t, target, weight, weight_col)
-    log.info("High-target weights: high>%.3f weight=%.1f", t, weight)
+    log.info("readings over %.3f count %.1f times in training", t, weight)
     return out, t
 
 

@@ -112,6 +112,8 @@ def exact_quantile(df: DataFrame, col: str, q: float, local_rows: int = LOCAL_RO
             F.count_if(F.col("v").between(a, b)).alias("in"),
         ).first()
         new_below, new_inside = below + c["lt"], c["in"]
+        if a == b and new_below <= lo_r and new_below + new_inside - 1 >= hi_r:
+            return float(a)
         if new_below <= lo_r and new_below + new_inside - 1 >= hi_r and new_inside < inside:
             low, high, below, inside = a, b, new_below, new_inside
         else:

@@ -123,7 +123,7 @@ def drop_stalled_runs(df: DataFrame, target: str = C.TARGET, min_length: int = C
     needed = {C.LATITUDE, C.LONGITUDE, target}
     has_time = READING_TIME in df.columns or {C.DATE_TEXT, C.TIME_TEXT} <= set(df.columns)
     if not needed <= set(df.columns) or not has_time:
-        log.warning("Skipping the stalled-run filter: date/location columns are not all present.")
+        log.warning("stalled sensors cannot be found without time, coordinates and target; all readings stay")
         return df
     added = READING_TIME not in df.columns
     out = constant_runs(df, target).where(F.col("run_length") < min_length).drop("run_id", "run_length")

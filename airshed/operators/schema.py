@@ -19,7 +19,7 @@ def canonical_feature_set(name: str) -> str:
     """
     key = str(name).strip().lower()
     if key not in C.FEATURE_SET_ALIASES:
-        raise ValueError(f"Unknown feature set {name!r}. Use TEMPO or noTEMPO.")
+        raise ValueError(f"no feature set is called {name!r}; there are {sorted(set(C.FEATURE_SET_ALIASES.values()))}")
     return C.FEATURE_SET_ALIASES[key]
 
 

@@ -34,11 +34,8 @@ log = logging.getLogger("airshed.boosting")
 
 FEATURES_VECTOR = "features_vector"
 UNSUPPORTED = ("reg_alpha", "reg_lambda")
-
-
-def effective_depth(params: C.TreeParams, budget: C.Budget) -> int:
-    depth = int(params.max_depth)
-    return min(depth, budget.max_depth) if budget.max_depth else depth
+FEWEST_PARTITIONS = 8
+ROWS_PER_PARTITION = 200_000
 
 
 def estimator(features, params: C.TreeParams, n_trees: int, total_weight: float | None,
@@ -52,7 +49,7 @@ def estimator(features, params: C.TreeParams, n_trees: int, total_weight: float
     gbt = GBTRegressor(
         featuresCol=FEATURES_VECTOR, labelCol=target, weightCol=weight_col, predictionCol=M.PREDICTED,
         lossType="squared", maxIter=int(n_trees), stepSize=float(params.learning_rate) / 2.0,
-        maxDepth=effective_depth(params, budget), minWeightFractionPerNode=frac,
+        maxDepth=int(params.max_depth), minWeightFractionPerNode=frac,
         subsamplingRate=float(min(params.subsample, 1.0)), featureSubsetStrategy=subset,
         maxBins=int(params.max_bins), seed=int(seed),
     )
@@ -68,12 +65,21 @@ def report_unsupported(params: C.TreeParams) -> list[str]:
     return notes
 
 
+def stable_layout(train: DataFrame, row_id: str = C.ROW_ID) -> DataFrame:
+    """The rows in partitions that depend on their ids and number alone. Boosting samples
+    rows by partition, so the same data gives the same model however it arrived."""
+    if row_id not in train.columns:
+        return train
+    parts = max(FEWEST_PARTITIONS, train.count() // ROWS_PER_PARTITION + 1)
+    return train.repartition(parts, row_id).sortWithinPartitions(row_id)
+
+
 def fit(train: DataFrame, features, params: C.TreeParams, n_trees: int | None = None,
         budget: C.Budget = C.FULL_BUDGET, target: str = C.TARGET, weight_col: str = "weight") -> PipelineModel:
     """Fit ``n_trees`` (default params.n_estimators) weighted trees on scaled rows."""
     total = train.agg(F.sum(weight_col)).first()[0]
     trees = int(n_trees if n_trees is not None else params.n_estimators)
-    return estimator(features, params, trees, total, budget, target, weight_col).fit(train)
+    return estimator(features, params, trees, total, budget, target, weight_col).fit(stable_layout(train))
 
 
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
@@ -113,9 +119,10 @@ def fit_early_stopped(train: DataFrame, val: DataFrame, features, params: C.Tree
     (at most ``min(params.n_estimators, budget.max_rounds)``); keep the best count."""
     cap = max(1, min(int(params.n_estimators), int(budget.max_rounds)))
     total = train.agg(F.sum("weight")).first()[0]
+    rows = stable_layout(train)
     rounds = min(cap, max(1, budget.first_chunk))
     while True:
-        model = estimator(features, params, rounds, total, budget, target).fit(train)
+        model = estimator(features, params, rounds, total, budget, target).fit(rows)
         curve = validation_curve(model, val, target)
         best, fired = patience_rule(curve, budget.patience)
         if fired is not None or rounds >= cap:
@@ -123,7 +130,7 @@ def fit_early_stopped(train: DataFrame, val: DataFrame, features, params: C.Tree
         rounds = min(cap, rounds * 2)
     grown = fired if fired is not None else rounds
     if best != rounds:
-        model = estimator(features, params, best, total, budget, target).fit(train)
+        model = estimator(features, params, best, total, budget, target).fit(rows)
     return model, EarlyStop(best, curve[best - 1], grown, curve)
 
 
@@ -196,8 +203,8 @@ def tune(train: DataFrame, val: DataFrame, features, n_trials: int, budget: C.Bu
         }
 
     trials = run_concurrently(trial, range(len(drawn)), parallelism)
-    if trials:
-        report_unsupported(C.DEFAULT_TREE_PARAMS)
+    for params in drawn:
+        report_unsupported(params)
     return trials
 
 

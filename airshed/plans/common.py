@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed import config as C
@@ -10,6 +12,8 @@ from airshed.operators.schema import canonical_feature_set, feature_list
 from airshed.session import cut_lineage, spread_if_narrow
 from airshed.sources import tables as T
 
+log = logging.getLogger("airshed.plans")
+
 
 def features_of(spark: SparkSession, folder: str, feature_set: str = "TEMPO") -> list[str]:
     """Ordered features of a set, from the folder's feature-set table."""
@@ -33,7 +37,9 @@ def training_rows(spark: SparkSession, folder: str, feature_set: str = "TEMPO",
         raw = exact_sample(raw, sample_rows)
     rows = K.clean_training_rows(raw, features, keep_negative, log_counts=log_counts)
     if drop_stalled:
-        rows = drop_stalled_runs(rows)
+        before, rows = rows, drop_stalled_runs(rows)
+        if log_counts:
+            log.info("stalled sensors: %s readings removed", before.count() - rows.count())
     return (stage(rows) if materialise else rows), features
 
 

@@ -9,6 +9,7 @@ keeps the final plan small.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import posixpath
 
@@ -31,7 +32,7 @@ from airshed.sources import sinks
 
 log = logging.getLogger("airshed.crossval")
 
-DEFAULT_BUDGET = C.QUICK_BUDGET
+DEFAULT_BUDGET = C.FULL_BUDGET
 FOLD_PARALLELISM = 4
 OOF_SCHEMA = "row_index bigint, fold int, observed_ozone_ppb double, predicted_ozone_ppb double"
 
@@ -88,7 +89,8 @@ def run_protocol(rows: DataFrame, features, protocol: str, params: C.TreeParams,
     profile = S.fold_profile(folded, {"temporal": "dates", "spatial": "stations"}.get(protocol))
     for r in profile.orderBy("fold").collect():
         log.info("%s fold %s train=%s val=%s", protocol, r["fold"], r["n_train"], r["n_validation"])
-    oof = oof_predict(folded, features, params, k, posixpath.join(output, protocol, "oof"), budget)
+    stamp = work_stamp(folded, features, params, k, budget)
+    oof = oof_predict(folded, features, params, k, posixpath.join(output, protocol, "oof", stamp), budget)
     sinks.write_predictions(oof.where(F.col("predicted_ozone_ppb").isNotNull()),
                             posixpath.join(output, protocol, "oof_predictions"))
     scored = oof.join(folded.select(C.ROW_ID, *( [K.READING_DATE] if protocol == "temporal" else []),
@@ -97,15 +99,22 @@ def run_protocol(rows: DataFrame, features, protocol: str, params: C.TreeParams,
         {"observed_ozone_ppb": M.OBSERVED, "predicted_ozone_ppb": M.PREDICTED})
     metrics = M.fold_metrics(scored, extra=extra).withColumn("protocol", F.lit(protocol))
     sinks.write_result_table(metrics.where(F.col("fold") > 0), posixpath.join(output, protocol, "fold_metrics"))
+    sinks.write_result_table(metrics.where(F.col("fold") == 0), posixpath.join(output, protocol, "overall_metrics"))
     sinks.write_result_table(plot_numbers(scored), posixpath.join(output, protocol, "scatter_summary"))
     return oof.select(F.lit(protocol).alias("protocol"), "fold", C.ROW_ID, "observed_ozone_ppb", "predicted_ozone_ppb"), metrics
 
 
-def plot_numbers(scored: DataFrame, max_points: int = C.MAX_PLOT_POINTS) -> DataFrame:
-    """Numbers behind an observed-versus-predicted plot, on an exact sample of at most
-    ``max_points`` rows: axis limit, fit-line ends and the sample's metrics."""
-    sample = S.exact_sample(scored.select(C.ROW_ID, M.OBSERVED, M.PREDICTED), max_points)
-    return M.scatter_summary(sample)
+def plot_numbers(scored: DataFrame) -> DataFrame:
+    """Numbers behind an observed-versus-predicted plot of all rows: axis limit, fit-line
+    ends and metrics."""
+    return M.scatter_summary(scored.select(C.ROW_ID, M.OBSERVED, M.PREDICTED))
+
+
+def work_stamp(folded: DataFrame, features, *settings: object) -> str:
+    """A name for one assignment of rows to folds under given settings, so that scored
+    folds are taken up again only by a run that would score the same rows the same way."""
+    rows = folded.agg(F.count("*"), F.bit_xor(F.xxhash64(C.ROW_ID, "fold", C.TARGET, *features))).first()
+    return hashlib.sha256(repr((tuple(rows), list(features), *settings)).encode()).hexdigest()[:16]
 
 
 def cross_validate(spark: SparkSession, folder: str, output: str, feature_set: str = "TEMPO",
@@ -131,12 +140,12 @@ def cross_validate(spark: SparkSession, folder: str, output: str, feature_set: s
         all_preds, all_mets = all_preds.unionByName(a), all_mets.unionByName(b, allowMissingColumns=True)
     overall = all_mets.where(F.col("fold") == 0)
     sinks.write_result_table(overall.select("protocol", "fold", "n", "r2", "rmse", "mae", "rse", "fold_label"),
-                             posixpath.join(output, "overall_metrics"))
+                             posixpath.join(output, "-".join(protocols), "all_protocols"))
     summary = spark.createDataFrame(
         [(name, rows.count(), len(features), features, list(protocols), k, repr(p), repr(budget))],
         "model string, n_rows bigint, n_features bigint, features array<string>, protocols array<string>, "
         "n_splits int, params string, budget string")
-    sinks.write_json_table(summary, posixpath.join(output, "run_summary"))
+    sinks.write_json_table(summary, posixpath.join(output, "-".join(protocols), "run_summary"))
     return all_preds, all_mets
 
 

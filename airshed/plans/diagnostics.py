@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 
 from airshed import config as C
 from airshed.functions import reference_prediction
-from airshed.functions.predictor import REFERENCE_COEFFICIENTS
 from airshed.operators import clean as K
 from airshed.operators import metrics as M
 from airshed.operators import splits as S
 from airshed.operators.density import kernel_density
 from airshed.operators.importance import importance_ranking as rank_importance
 from airshed.operators.importance import permutation_importance
-from airshed.plans.common import cv_rows
+from airshed.plans.common import cv_rows, stage
 from airshed.sources import tables as T
 
 PROTOCOLS = ("random", "temporal", "spatial")
@@ -31,8 +30,9 @@ def with_reference_prediction(df: DataFrame) -> DataFrame:
 
 
 def _scored(spark: SparkSession, folder: str, materialise: bool = True) -> DataFrame:
-    rows, _ = cv_rows(spark, folder, "TEMPO", materialise=materialise)
-    return with_reference_prediction(rows)
+    rows, _ = cv_rows(spark, folder, "TEMPO")
+    rows = with_reference_prediction(rows).select(C.ROW_ID, K.READING_DATE, K.STATION_KEY, C.TARGET, M.OBSERVED, M.PREDICTED)
+    return stage(rows) if materialise else rows
 
 
 def assign_folds(df: DataFrame, protocol: str, k: int = C.N_FOLDS) -> DataFrame:
@@ -103,11 +103,9 @@ def reference_scorer(df: DataFrame) -> DataFrame:
 
 def permutation_importance_fixed(spark: SparkSession, folder: str) -> DataFrame:
     """Rise in squared error when each feature is shuffled, for the fixed predictor."""
-    rows, features = cv_rows(spark, folder, "TEMPO", materialise=True)
-    rows = rows.select(C.ROW_ID, C.TARGET, *features)
-    # Features with no coefficient cannot move the fixed predictor, so they are not rescored.
-    ignored = [f for f in features if f not in REFERENCE_COEFFICIENTS]
-    return permutation_importance(rows, features, reference_scorer, ignored=ignored)
+    rows, features = cv_rows(spark, folder, "TEMPO")
+    rows = stage(rows.select(C.ROW_ID, C.TARGET, *features))
+    return permutation_importance(rows, features, reference_scorer)
 
 
 def importance_ranking(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,7 +129,8 @@ def fitted_line_folds(spark: SparkSession, folder: str, feature: str = "o3", k:
     """
     from airshed.operators.prep import fold_minmax, fold_thresholds
 
-    rows, _ = cv_rows(spark, folder, "TEMPO", materialise=True)
+    rows, _ = cv_rows(spark, folder, "TEMPO")
+    rows = stage(rows.select(C.ROW_ID, K.READING_DATE, C.TARGET, feature))
     folded = S.temporal_folds(rows, k).select(C.ROW_ID, "fold", C.TARGET, feature)
     mm = {r["held_out"]: (r["min_value"], r["max_value"]) for r in fold_minmax(folded, [feature], k).collect()}
     thresholds = fold_thresholds(folded, k)

@@ -52,7 +52,7 @@ def stream_missing_profile(spark: SparkSession, folder: str) -> DataFrame:
                                     _out(spark, folder, "stream_missing"), features_of(spark, folder, "TEMPO"))
 
 
-def stream_score_hours(spark: SparkSession, folder: str, budget: C.Budget = C.QUICK_BUDGET) -> DataFrame:
+def stream_score_hours(spark: SparkSession, folder: str, budget: C.Budget = C.FULL_BUDGET) -> DataFrame:
     """Scoring requests scored as they arrive with the saved TEMPO model."""
     from airshed.plans.training import load_saved, saved_model_folder
 

@@ -1,7 +1,8 @@
 """Reading a headed CSV of station hours, with a stable row id.
 
-Every cell is read as text (a supplied schema would bind by position, not by
-header name) and numbers are coerced later by the cleaning operators.
+Cells are read as text (a supplied schema would bind by position, not by header name).
+Row ids and coordinates become numbers at once, missing where unreadable; the cleaning
+operators coerce the rest.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from airshed.session import join_small
 
 
 def read_observation_csv(spark: SparkSession, path: str, row_id: str = C.ROW_ID) -> DataFrame:
-    """Every column as text, plus a 0-based row position in file order.
+    """The file's columns, plus a 0-based row position in file order.
 
     The position is built from each split's own row numbers plus the row counts of
     the splits before it, so no single task ever sees all rows.
@@ -25,8 +26,9 @@ def read_observation_csv(spark: SparkSession, path: str, row_id: str = C.ROW_ID)
         .withColumn("_start", F.col("_metadata.file_block_start"))
         .withColumn("_mid", F.monotonically_increasing_id())
     )
+    raw = raw.withColumns({c: F.col(c).try_cast("double") for c in (C.LATITUDE, C.LONGITUDE) if c in raw.columns})
     if row_id in raw.columns:
-        return raw.drop("_file", "_start", "_mid")
+        return raw.withColumn(row_id, F.col(row_id).try_cast("long")).drop("_file", "_start", "_mid")
     raw = raw.persist()
     splits = raw.groupBy("_file", "_start").agg(F.count("*").alias("_n"), F.min("_mid").alias("_first"))
     offsets = splits.withColumn(

@@ -42,11 +42,3 @@ def test_repeatable(spark):
     a = sorted(permuted_values(table(spark), ["a"]).collect())
     b = sorted(permuted_values(table(spark).repartition(5), ["a"]).collect())
     assert a == b
-
-
-def test_declared_ignored_features_skip_rescoring(spark):
-    full = {r["feature"]: r["inc_mse"] for r in permutation_importance(table(spark), ["a", "b", "c"], scorer).collect()}
-    skipped = permutation_importance(table(spark), ["a", "b", "c"], scorer, ignored=["b", "c"])
-    assert {r["feature"]: r["inc_mse"] for r in skipped.collect()} == full
-    only = permutation_importance(table(spark), ["b", "c"], scorer, ignored=["b", "c"]).collect()
-    assert sorted((r["feature"], r["inc_mse"]) for r in only) == [("b", 0.0), ("c", 0.0)]

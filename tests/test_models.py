@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from airshed import config as C
 from airshed.operators import metrics as M
 from airshed.plans import boosting as B
+from airshed.plans import crossval
 from airshed.plans.crossval import oof_predict
 from airshed.operators import splits as S
 
-TINY = C.Budget(max_rounds=6, patience=2, n_trials=2, max_depth=3, first_chunk=3)
+TINY = C.Budget(max_rounds=6, patience=2, n_trials=2, first_chunk=3)
 FEATURES = ["a", "b", "c"]
 
 
@@ -84,3 +85,21 @@ def test_native_early_stop(spark, rows):
     model = B.fit_native_early_stop(train, val, FEATURES, C.DEFAULT_TREE_PARAMS.replace(learning_rate=0.3), TINY)
     assert 1 <= model.stages[-1].getNumTrees <= 6
     assert B.predict(model, val).where(F.col(M.PREDICTED).isNull()).count() == 0
+
+
+def test_partitioning_does_not_change_the_model(spark):
+    rows = [(i, float(i % 17), float(i % 5), float(i % 17 + 2 * (i % 5)), 1.0) for i in range(400)]
+    df = spark.createDataFrame(rows, "row_index long, a double, b double, ozone double, weight double")
+    params = C.DEFAULT_TREE_PARAMS.replace(max_depth=3, min_child_weight=1)
+    got = []
+    for parts in (2, 5):
+        model = B.fit(df.repartition(parts), ["a", "b"], params, 5)
+        got.append({r["row_index"]: r["predicted"] for r in B.predict(model, df).collect()})
+    assert got[0] == got[1]
+
+
+def test_folds_are_reused_only_for_the_same_rows(spark):
+    df = spark.range(50).selectExpr("id AS row_index", "CAST(id % 5 + 1 AS INT) AS fold", "CAST(id AS DOUBLE) AS ozone", "1.0D AS a")
+    stamp = crossval.work_stamp(df, ["a"], 5)
+    assert stamp == crossval.work_stamp(df.repartition(7), ["a"], 5)
+    assert len({stamp, crossval.work_stamp(df.limit(40), ["a"], 5), crossval.work_stamp(df, ["a"], 4)}) == 3
