@@ -8,7 +8,6 @@ each bucket, and offset by the counts of the buckets before.
 
 from __future__ import annotations
 
-import heapq
 import logging
 import math
 
@@ -18,13 +17,11 @@ from pyspark.sql import functions as F
 from airshed import config as C
 from airshed.functions import row_hash
 from airshed.operators.clean import READING_DATE, STATION_KEY
-from airshed.session import join_small
+from airshed.session import cut_lineage, join_small
 
 log = logging.getLogger("airshed.splits")
 
 ROWS_PER_BUCKET = 2_000_000
-# Station groups are assigned on the driver; this bounds how many it may hold.
-MAX_GROUPS = 5_000_000
 
 
 def hash_rank(df: DataFrame, seed: int = C.SEED, salt="", row_id: str = C.ROW_ID,
@@ -101,33 +98,53 @@ def temporal_folds(df: DataFrame, k: int = C.N_FOLDS, date_col: str = READING_DA
     return join_small(df, date_blocks(df, k, date_col), date_col)
 
 
-def greedy_balance(counts: list[tuple[str, int]], k: int) -> dict[str, int]:
-    """Largest group first, each into the fold with the fewest rows so far (lowest
-    fold number on ties). Equal counts are taken in key order."""
-    if len(counts) < k:
-        raise ValueError(f"Cannot make {k} spatial folds from {len(counts)} station groups")
-    heap = [(0, f) for f in range(1, k + 1)]
-    heapq.heapify(heap)
-    out = {}
-    for key, n in sorted(counts, key=lambda kv: (-kv[1], kv[0])):
-        load, fold = heapq.heappop(heap)
-        out[key] = fold
-        heapq.heappush(heap, (load + n, fold))
-    return out
+def greedy_turns(sizes: list[tuple[int, int]], k: int) -> list[tuple[int, int, list[int]]]:
+    """Balance groups over k folds, given (rows per group, number of such groups).
+
+    Largest groups first, each into the fold with the fewest rows so far (lowest fold
+    number on ties). Groups of one size take the folds in turn until a fuller fold joins
+    in, so at most k rows per size say it all: (size, first group, folds), where group g
+    (from 0) of that size, up to the next row's first group, goes to
+    ``folds[(g - first) % len(folds)]``.
+    """
+    groups = sum(m for _, m in sizes)
+    if groups < k:
+        raise ValueError(f"Cannot make {k} spatial folds from {groups} station groups")
+    load = dict.fromkeys(range(1, k + 1), 0)
+    turns = []
+    for size, m in sorted(sizes, reverse=True):
+        first = 0
+        while first < m:
+            order = sorted(load, key=lambda f: (load[f], f))
+            lowest = order[0]
+            # In this cycle: the folds whose turn comes before the lowest one's next.
+            active = [f for f in order if (load[f], f) < (load[lowest] + size, lowest)]
+            waiting = [(load[f] - load[lowest], f) for f in order[len(active):]]
+            cycles = min((d // size - (d % size == 0 and f < lowest) for d, f in waiting), default=m)
+            n = min(m - first, cycles * len(active))
+            turns.append((size, first, active))
+            for i, f in enumerate(active):
+                load[f] += size * (n // len(active) + (i < n % len(active)))
+            first += n
+    return turns
 
 
 def station_folds(df: DataFrame, k: int = C.N_FOLDS, group_col: str = STATION_KEY) -> DataFrame:
     """(group, fold) for whole station groups, balanced greedily by row count.
 
-    Only one count per group reaches the driver (a station list, not rows).
+    Groups of equal size are interchangeable, so only the number of groups of each
+    size reaches the driver; which of them takes which turn is a seeded random order.
     """
-    counts = df.groupBy(group_col).agg(F.count(F.lit(1)).alias("n"))
-    n_groups = counts.count()
-    if n_groups > MAX_GROUPS:
-        raise ValueError(f"{n_groups} station groups exceed the limit of {MAX_GROUPS}")
-    assignment = greedy_balance([(r[0], r[1]) for r in counts.collect()], k)
-    spark = df.sparkSession
-    return spark.createDataFrame(list(assignment.items()), f"`{group_col}` string, fold int")
+    groups = cut_lineage(df.groupBy(group_col).agg(F.count(F.lit(1)).alias("_size")))
+    sizes = [(r[0], r[1]) for r in groups.groupBy("_size").count().collect()]
+    turns = df.sparkSession.createDataFrame(greedy_turns(sizes, k), "_size long, _first long, _folds array<int>")
+    turns = turns.groupBy("_size").agg(F.sort_array(F.collect_list(F.struct("_first", "_folds"))).alias("_turns"))
+    ranked = join_small(hash_rank(groups, salt="station", row_id=group_col, by=["_size"]), turns, "_size")
+    place = F.col("rank") - 1
+    turn = F.element_at(F.filter("_turns", lambda t: t["_first"] <= place), -1)
+    folds = turn["_folds"]
+    fold = F.element_at(folds, ((place - turn["_first"]) % F.size(folds) + 1).cast("int"))
+    return ranked.select(group_col, fold.alias("fold"))
 
 
 def spatial_folds(df: DataFrame, k: int = C.N_FOLDS, group_col: str = STATION_KEY) -> DataFrame:

@@ -35,6 +35,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(posixpath.join(durable_root(spark), "checkpoints"))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists; an unreachable store is an error, not an absence."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p))
+
+
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job has written itself."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def input_stamp(spark: SparkSession, path: str) -> str:
     """A fingerprint of the files under ``path``: names, sizes and modification
     times, read from file-system metadata only (no data is read)."""

@@ -14,6 +14,10 @@ hours of itself. After each batch the job recomputes runs over the new rows'
 station-days widened by two such margins, re-decides the rows within one
 margin, and overwrites only the partitions holding those rows (an upsert by
 partition). Work per batch follows the batch's days, not the station history.
+
+Replacing partitions is not atomic, so the new partitions are first written whole
+to a folder of their batch. A batch that is run again after a stop finds them there
+and publishes them once more, whatever state the decision table was left in.
 """
 
 from __future__ import annotations
@@ -31,8 +35,8 @@ from airshed.operators.clean import READING_TIME
 from airshed.operators.runs import ONE_HOUR_SECONDS, SECONDS_PER_DAY, STATION, constant_runs, located_rows
 from airshed.operators.schema import require_columns
 from airshed.plans.cleaning import stage_table
-from airshed.session import BROADCAST_ROW_LIMIT, cut_lineage
-from airshed.sources import tables as T
+from airshed.session import BROADCAST_ROW_LIMIT, cut_lineage, delete_path, path_exists
+from airshed.sources.sinks import folder_done
 
 log = logging.getLogger("airshed.streaming")
 
@@ -108,6 +112,8 @@ def clean_stream(spark: SparkSession, source: str, output: str, features=C.TEMPO
 UTC_DAY = "utc_day"
 BUCKET = "bucket"
 DECISION_COLUMNS = [C.ROW_ID, C.TARGET, C.LATITUDE, C.LONGITUDE, READING_TIME, "kept", UTC_DAY, BUCKET]
+DECISION_SCHEMA = (f"{C.ROW_ID} long, {C.TARGET} double, {C.LATITUDE} double, {C.LONGITUDE} double, "
+                   f"{READING_TIME} timestamp, kept boolean, {UTC_DAY} int, {BUCKET} int")
 # Beyond this many distinct days in one batch the partition filter is left to the join alone.
 DAY_FILTER_LIMIT = 10_000
 
@@ -132,26 +138,41 @@ def _around(station_days: DataFrame, margin: int) -> DataFrame:
     return station_days.select(*STATION, BUCKET, shifted.alias(UTC_DAY)).distinct()
 
 
-def _decision_schema(new: DataFrame):
-    return new.withColumn("kept", F.lit(None).cast("boolean")).select(*DECISION_COLUMNS).schema
-
-
 def read_decisions(spark: SparkSession, table: str, schema) -> DataFrame | None:
-    """The decision table, or None before its first batch."""
-    try:
-        return spark.read.schema(schema).parquet(table)
-    except Exception:
-        return None
+    """The decision table, or None before its first batch. A failed read is an error:
+    taking it for an empty table would drop the rows already there."""
+    return spark.read.schema(schema).parquet(table) if path_exists(spark, table) else None
 
 
 def revise_decisions(spark: SparkSession, new: DataFrame, table: str, staging: str,
-                     min_length: int = C.STALLED_RUN_LENGTH) -> None:
+                     min_length: int = C.STALLED_RUN_LENGTH) -> bool:
     """Add ``new`` (the output of placed_readings) to the decision table and revise
     every decision the new rows can change.
 
-    Rows already in the table are not added twice, so a batch that is run again
-    after a stop gives the same table.
+    ``staging`` is this batch's own folder. It receives the new partitions and the change
+    in the number of kept rows before the table is touched; each step that an earlier
+    attempt finished is taken from there instead of being repeated. Returns whether this
+    call did the staging.
     """
+    partitions, change = posixpath.join(staging, "partitions"), posixpath.join(staging, "kept_change")
+    missing = not folder_done(spark, change)
+    if missing:
+        _stage_decisions(spark, new, table, partitions, change, min_length)
+    publish_decisions(spark, partitions, table)
+    return missing
+
+
+def publish_decisions(spark: SparkSession, partitions: str, table: str) -> None:
+    """Replace the decision table's partitions that a batch has staged."""
+    # One writer per partition: the rows of a (day, bucket) are bounded by its
+    # stations' hours, and each partition is then one file.
+    (spark.read.schema(DECISION_SCHEMA).parquet(partitions).select(*DECISION_COLUMNS).repartition(UTC_DAY, BUCKET)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(UTC_DAY, BUCKET).parquet(table))
+
+
+def _stage_decisions(spark: SparkSession, new: DataFrame, table: str, partitions: str, change: str,
+                     min_length: int) -> None:
+    """Write the partitions that the new rows change, then the change in kept rows."""
     margin = margin_days(min_length)
     keys = [*STATION, BUCKET, UTC_DAY]
     new = new.withColumn("kept", F.lit(None).cast("boolean")).select(*DECISION_COLUMNS)
@@ -168,7 +189,7 @@ def revise_decisions(spark: SparkSession, new: DataFrame, table: str, staging: s
     def by_keys(big: DataFrame, side: DataFrame, on, how: str) -> DataFrame:
         return big.join(F.broadcast(side) if small else side, on, how)
 
-    existing = read_decisions(spark, table, new.schema)
+    existing = read_decisions(spark, table, DECISION_SCHEMA)
     if existing is None:
         rows = new
     else:
@@ -182,11 +203,10 @@ def revise_decisions(spark: SparkSession, new: DataFrame, table: str, staging: s
     runs = constant_runs(reach).withColumn("kept", F.col("run_length") < F.lit(min_length))
     decided = by_keys(runs, update, keys, "left_semi").select(*DECISION_COLUMNS)
     untouched = by_keys(by_keys(rows, update_parts, [UTC_DAY, BUCKET], "left_semi"), update, keys, "left_anti")
-    decided.unionByName(untouched.select(*DECISION_COLUMNS)).write.mode("overwrite").parquet(staging)
-    # One writer per partition: the rows of a (day, bucket) are bounded by its
-    # stations' hours, and each partition is then one file.
-    (spark.read.parquet(staging).select(*DECISION_COLUMNS).repartition(UTC_DAY, BUCKET).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(UTC_DAY, BUCKET).parquet(table))
+    decided.unionByName(untouched.select(*DECISION_COLUMNS)).write.mode("overwrite").parquet(partitions)
+    after = spark.read.schema(DECISION_SCHEMA).parquet(partitions).where("kept").count()
+    before = 0 if existing is None else by_keys(existing, update_parts, [UTC_DAY, BUCKET], "left_semi").where("kept").count()
+    spark.range(1).select(F.lit(after - before).cast("long").alias("kept_change")).write.mode("overwrite").parquet(change)
 
 
 def stalled_stream(spark: SparkSession, source: str, output: str, features=C.TEMPO_FEATURES,
@@ -198,16 +218,21 @@ def stalled_stream(spark: SparkSession, source: str, output: str, features=C.TEM
     stream = delivery_stream(spark, source, files_per_batch)
     require_columns(stream, [*features, C.TARGET, C.LATITUDE, C.LONGITUDE, C.DATE_TEXT, C.TIME_TEXT], "required")
     paths = {name: posixpath.join(output, name) for name in ("counts", "decisions", "staging", "funnel")}
+    published: list[str] = []
 
     def batch(df: DataFrame, batch_id: int) -> None:
         s = df.sparkSession
+        while published:  # a new batch starts only after the last one is recorded as done
+            delete_path(s, posixpath.join(published.pop(), "partitions"))
         df = df.persist()
         survivors = K.clean_training_rows(df, features)
         counts = K.rule_counts(df, features)
         s.createDataFrame([(batch_id, counts["loaded"], counts["incomplete"], counts["negative"], survivors.count())],
                           "batch long, loaded long, incomplete long, negative long, survivors long") \
             .write.mode("overwrite").parquet(_batch_path(paths["counts"], batch_id))
-        revise_decisions(s, placed_readings(survivors, buckets), paths["decisions"], paths["staging"], min_length)
+        staging = _batch_path(paths["staging"], batch_id)
+        if revise_decisions(s, placed_readings(survivors, buckets), paths["decisions"], staging, min_length):
+            published.append(staging)
         publish_funnel(s, paths)
         df.unpersist()
 
@@ -217,19 +242,19 @@ def stalled_stream(spark: SparkSession, source: str, output: str, features=C.TEM
 
 def kept_rows(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """Rows the stalled-run stream keeps: row id and target."""
-    try:
-        decisions = spark.read.parquet(paths["decisions"])
-    except Exception:
+    decisions = read_decisions(spark, paths["decisions"], DECISION_SCHEMA)
+    if decisions is None:
         return spark.createDataFrame([], f"{C.ROW_ID} long, {C.TARGET} double")
     return decisions.where(F.col("kept")).select(C.ROW_ID, C.TARGET)
 
 
 def funnel_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """The five funnel counts from the stream's durable tables."""
+    """The five funnel counts from the counts of every batch; the decisions are not read."""
     c = spark.read.parquet(paths["counts"]).agg(
         F.sum("loaded").alias("loaded"), F.sum("incomplete").alias("incomplete"),
         F.sum("negative").alias("negative"), F.sum("survivors").alias("survivors")).first()
-    kept = kept_rows(spark, paths).count()
+    changes = spark.read.schema("kept_change long").parquet(posixpath.join(paths["staging"], "batch=*", "kept_change"))
+    kept = changes.agg(F.sum("kept_change")).first()[0] or 0
     rows = [("incomplete", c["incomplete"] or 0), ("negative", c["negative"] or 0),
             ("stalled", (c["survivors"] or 0) - kept), ("kept", kept)]
     return stage_table(spark.createDataFrame(rows, "_stage string, rows long"))

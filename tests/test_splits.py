@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 import pytest
@@ -59,11 +60,38 @@ def test_temporal_blocks(spark):
         S.date_blocks(df.limit(5), 10)
 
 
-def test_greedy_balance():
-    got = S.greedy_balance([("a", 5), ("b", 4), ("c", 3), ("d", 2), ("e", 1)], 2)
-    assert got == {"a": 1, "b": 2, "c": 2, "d": 1, "e": 1}
+def one_by_one(sizes, k):
+    """The greedy rule on single groups: {(size, number among its size): fold}."""
+    load, out = [0] * k, {}
+    for size, m in sorted(sizes, reverse=True):
+        for g in range(m):
+            fold = load.index(min(load))
+            load[fold] += size
+            out[size, g] = fold + 1
+    return out
+
+
+def test_greedy_turns():
+    rng = random.Random(3)
+    cases = [([(n, 1) for n in (5, 4, 3, 2, 1)], 2), ([(1000, 1), (7, 300), (2, 50)], 4), ([(3, 10)], 10)]
+    cases += [([(n, rng.randint(1, 40)) for n in rng.sample(range(1, 60), 6)], rng.randint(1, 6)) for _ in range(200)]
+    for sizes, k in cases:
+        turns = S.greedy_turns(sizes, k)
+        got = {}
+        for size, m in sizes:
+            for g in range(m):
+                _, first, folds = max((t for t in turns if t[0] == size and t[1] <= g), key=lambda t: t[1])
+                got[size, g] = folds[(g - first) % len(folds)]
+        assert got == one_by_one(sizes, k)
+        assert len(turns) <= k * len(sizes)
     with pytest.raises(ValueError):
-        S.greedy_balance([("a", 1)], 2)
+        S.greedy_turns([(1, 1)], 2)
+
+
+def test_spatial_folds_balance_rows(spark):
+    """Groups of 5, 4, 3, 2 and 1 rows make folds of 8 and 7."""
+    df = spark.createDataFrame([(i, f"g{n}") for n in range(1, 6) for i in range(n)], "row_index long, station_key string")
+    assert Counter(r["fold"] for r in S.spatial_folds(df, 2).collect()) == {1: 8, 2: 7}
 
 
 def test_spatial_folds_keep_groups_whole(spark):

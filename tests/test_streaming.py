@@ -2,6 +2,7 @@
 the batch jobs over the same rows."""
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,7 +26,6 @@ def deliveries(spark, data_dir, tmp_path_factory):
         parts.where(F.col("_part") == p).drop("_part").coalesce(1).write.mode("overwrite").parquet(os.path.join(root, f"p{p}"))
     flat = str(tmp_path_factory.mktemp("flat"))
     import glob
-    import shutil
     import time
     for i, p in enumerate((3, 1, 0, 2)):
         for f in glob.glob(os.path.join(root, f"p{p}", "*.parquet")):
@@ -97,7 +97,7 @@ def test_late_readings_revise_decisions(spark, tmp_path):
         new = spark.createDataFrame(rows, schema).withColumn("reading_time", F.timestamp_seconds("t")).drop("t")
         placed = J.placed_readings(new, buckets=4)
         for _ in range(2 if i == len(deliveries) - 1 else 1):  # the last batch is replayed once
-            J.revise_decisions(spark, placed, table, staging)
+            J.revise_decisions(spark, placed, table, f"{staging}/{i}")
         every = spark.createDataFrame(delivered, schema).withColumn("reading_time", F.timestamp_seconds("t")).drop("t")
         want = sorted(r[0] for r in drop_stalled_runs(every).select("row_index").collect())
         decisions = spark.read.parquet(table)
@@ -105,3 +105,36 @@ def test_late_readings_revise_decisions(spark, tmp_path):
         assert got == want, f"after delivery {i}"
         assert decisions.count() == len(delivered)
     assert 0 not in got and 5000 not in got and 100 in got and 6000 in got
+
+
+def test_stop_while_publishing_loses_no_row(spark, tmp_path, monkeypatch):
+    """Partitions are replaced by deleting them first; a stop in between must not lose them."""
+    table = str(tmp_path / "decisions")
+    schema = "row_index long, ozone double, latitude double, longitude double, t long"
+
+    def placed(rows):
+        new = spark.createDataFrame(rows, schema)
+        return J.placed_readings(new.withColumn("reading_time", F.timestamp_seconds("t")).drop("t"), buckets=1)
+
+    first, late = _hours((1.0, 2.0), 0, 2400, range(10)), _hours((1.0, 2.0), 100, 2410, [50])
+    J.revise_decisions(spark, placed(first), table, str(tmp_path / "0"))
+
+    def stopped(*_):
+        for part in (tmp_path / "decisions").glob("utc_day=*"):
+            shutil.rmtree(part)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(J, "publish_decisions", stopped)
+        with pytest.raises(RuntimeError):
+            J.revise_decisions(spark, placed(late), table, str(tmp_path / "1"))
+    J.revise_decisions(spark, placed(late), table, str(tmp_path / "1"))
+    assert sorted(r[0] for r in J.kept_rows(spark, {"decisions": table}).collect()) == [*range(10), 100]
+
+
+def test_unreadable_decisions_are_an_error(spark, tmp_path):
+    table = tmp_path / "decisions"
+    table.mkdir()
+    (table / "part-0.parquet").write_text("made up for the test: not a Parquet file")
+    with pytest.raises(Exception):
+        J.kept_rows(spark, {"decisions": str(table)}).collect()
