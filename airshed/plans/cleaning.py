@@ -97,14 +97,13 @@ def funnel_stages(df: DataFrame, features) -> DataFrame:
     for c in [C.TARGET, *features]:
         complete = complete & F.col(f"`{c}`").isNotNull()
     stage = F.when(~complete, "incomplete").when(F.col(C.TARGET) < 0, "negative")
-    staged = cut_lineage(num.withColumn("_stage", stage))
-    survivors = staged.where(F.col("_stage").isNull())
-    kept_ids = R.drop_stalled_runs(survivors).select(C.ROW_ID).withColumn("_kept", F.lit(True))
-    marked = staged.join(kept_ids, C.ROW_ID, "left").withColumn(
-        "_stage", F.coalesce("_stage", F.when(F.col("_kept"), "kept").otherwise("stalled"))
-    )
-    counts = marked.groupBy("_stage").agg(F.count(F.lit(1)).alias("rows"))
-    return stage_table(counts)
+    series = [C.ROW_ID, C.TARGET, C.LATITUDE, C.LONGITUDE, C.DATE_TEXT, C.TIME_TEXT]
+    staged = cut_lineage(num.select(*series, stage.alias("_stage")))
+    counts = {r["_stage"]: r["count"] for r in staged.groupBy("_stage").count().collect()}
+    kept = R.drop_stalled_runs(staged.where(F.col("_stage").isNull())).count()
+    rows = [("incomplete", counts.get("incomplete", 0)), ("negative", counts.get("negative", 0)),
+            ("stalled", counts.get(None, 0) - kept), ("kept", kept)]
+    return stage_table(df.sparkSession.createDataFrame(rows, "_stage string, rows long"))
 
 
 def stage_table(counts: DataFrame) -> DataFrame:

@@ -9,25 +9,27 @@ from airshed.operators import runs as R
 from airshed.plans.common import training_rows
 
 
+def _clean_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean readings with the columns that place them in their station's series."""
+    rows, _ = training_rows(spark, folder)
+    return rows.select(C.ROW_ID, C.TARGET, C.LATITUDE, C.LONGITUDE, C.DATE_TEXT, C.TIME_TEXT)
+
+
 def previous_reading(spark: SparkSession, folder: str) -> DataFrame:
     """For each clean located reading, the previous reading of its exact station."""
-    rows, _ = training_rows(spark, folder)
-    return R.previous_reading(rows).select(C.ROW_ID, "prev_row_index", "prev_ozone", "prev_time")
+    return R.previous_reading(_clean_readings(spark, folder)).select(C.ROW_ID, "prev_row_index", "prev_ozone", "prev_time")
 
 
 def constant_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Run number and run size of every clean located reading."""
-    rows, _ = training_rows(spark, folder)
-    return R.constant_runs(rows).select(C.ROW_ID, "run_id", "run_length")
+    return R.constant_runs(_clean_readings(spark, folder)).select(C.ROW_ID, "run_id", "run_length")
 
 
 def drop_stalled_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Clean readings left after removing runs of 8 or more identical hours."""
-    rows, _ = training_rows(spark, folder)
-    return R.drop_stalled_runs(rows).select(C.ROW_ID, C.TARGET)
+    return R.drop_stalled_runs(_clean_readings(spark, folder)).select(C.ROW_ID, C.TARGET)
 
 
 def stalled_run_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per station, the stalled runs and readings that the filter removes."""
-    rows, _ = training_rows(spark, folder)
-    return R.stalled_run_report(rows)
+    return R.stalled_run_report(_clean_readings(spark, folder))
