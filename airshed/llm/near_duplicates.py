@@ -14,6 +14,7 @@ always end in the same group, however large it is.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -44,10 +45,9 @@ def banding(similarity: float, recall: float = RECALL, most_hashes: int = MOST_H
     return best
 
 
-def gram_sets(column: pa.Array, words: int) -> list[np.ndarray]:
+def gram_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
     """Per text, the sorted distinct hashes of its n-grams of lower-cased words. A text of
     fewer words is one n-gram; a text without words has none."""
-    out = []
     for _, _, data, offsets in T.slices(column):
         data = T.LOWER_ASCII[data]
         starts, lengths = T.find_words(data, offsets, T.ALPHANUMERIC)
@@ -56,8 +56,7 @@ def gram_sets(column: pa.Array, words: int) -> list[np.ndarray]:
         grams = T.rolling(hashes, words)
         for a, b in zip(bounds[:-1], bounds[1:], strict=True):
             short = T.rolling(hashes[a:b], b - a) if 0 < b - a < words else grams[a : max(a, b - words + 1)]
-            out.append(np.unique(short))
-    return out
+            yield np.unique(short)
 
 
 def _signature(grams: np.ndarray, factors: np.ndarray) -> np.ndarray:
@@ -100,10 +99,10 @@ def _compare(pairs: DataFrame, texts: DataFrame, words: int, similarity: float)
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
                 rows, seen = [], {}
-                left = gram_sets(part.column("text_a"), words)
+                left = list(gram_sets(part.column("text_a"), words))
                 for i, b in enumerate(part.column("b").to_pylist()):
                     if b not in seen:
-                        seen[b] = gram_sets(part.column("text_b").slice(i, 1), words)[0]
+                        seen[b] = next(gram_sets(part.column("text_b").slice(i, 1), words))
                     own = np.setdiff1d(left[i], seen[b], assume_unique=True)
                     size, common = len(left[i]), len(left[i]) - len(own)
                     rows.append((common >= similarity * (size + len(seen[b]) - common), size, common, own.view(np.int64)))

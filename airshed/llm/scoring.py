@@ -28,6 +28,9 @@ WIDTH = 16
 MASKED = 0.15
 BATCH = 512
 STEP = 0.05
+# Bytes of text that are counted together, and that one learning or scoring step takes.
+COUNTED_BYTES = 16_000_000
+LEARNED_BYTES = 4_000_000
 # The network travels in pieces, so that averaging is spread over tasks.
 PIECES = 64
 
@@ -54,7 +57,7 @@ def frequent_words(docs: DataFrame, text_col: str = "text", size: int = VOCABULA
     """Hashes of the most frequent words of all documents, most frequent first."""
     def count(batches):
         for batch in batches:
-            for _, _, data, offsets in T.slices(batch.column(0), 4 * T.SLICE_BYTES):
+            for _, _, data, offsets in T.slices(batch.column(0), COUNTED_BYTES):
                 words, counts = np.unique(_hashes(data, offsets)[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(counts)], ["word", "n"])
 
@@ -124,7 +127,7 @@ def train(docs: DataFrame, text_col: str = "text") -> WindowNetwork:
         own = WindowNetwork(network.words, network.tokens, *(x.copy() for x in (network.inputs, network.outputs, network.bias)))
         slopes = [np.zeros(s, np.float32) for s in shapes]
         for batch in batches:
-            for _, _, data, offsets in T.slices(batch.column(0)):
+            for _, _, data, offsets in T.slices(batch.column(0), LEARNED_BYTES):
                 tokens, around, _ = _windows(own, data, offsets)
                 masked = random.permutation(len(tokens))[: int(np.ceil(MASKED * len(tokens)))]
                 learn(own, tokens[masked], around[masked], slopes)
@@ -157,7 +160,7 @@ def log_likelihoods(docs: DataFrame, network: WindowNetwork, id_col: str = "doc_
     def judge(batches):
         network = shared.value
         for batch in batches:
-            for first, last, data, offsets in T.slices(batch.column(1)):
+            for first, last, data, offsets in T.slices(batch.column(1), LEARNED_BYTES):
                 tokens, around, bounds = _windows(network, data, offsets)
                 each = np.zeros(len(tokens) + 1)
                 for at in range(0, len(tokens), 2048):

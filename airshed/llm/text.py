@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are worked on in slices of about this many bytes, which bounds a task's memory.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 # Words longer than this are hashed one by one.
 LONG_WORD = 48
 
