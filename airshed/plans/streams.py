@@ -3,6 +3,8 @@ return the job's result table."""
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from airshed import config as C
 from airshed.plans.common import features_of
 from airshed.session import job_folder
 from airshed.sources import tables as T
+from airshed.sources.sinks import folder_done, write_json_table
 from airshed.streaming import jobs as J
 
 
@@ -53,9 +56,13 @@ def stream_missing_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_score_hours(spark: SparkSession, folder: str, budget: C.Budget = C.FULL_BUDGET) -> DataFrame:
-    """Scoring requests scored as they arrive with the saved TEMPO model."""
-    from airshed.plans.training import load_saved, saved_model_folder
-
-    model, scaler = load_saved(spark, saved_model_folder(spark, folder, budget))
-    return J.score_stream(spark, T.table_path(folder, T.SCORING), _out(spark, folder, "stream_score"),
-                          model, scaler, features_of(spark, folder, "TEMPO"))
+    """Scoring requests scored as they arrive with the saved TEMPO model. The stream notes
+    its model when it first starts and keeps it, so all its scores come from one model."""
+    from airshed.plans import training
+
+    out = job_folder(spark, "stream_score", folder, budget)
+    chosen = posixpath.join(out, "model_folder")
+    if not folder_done(spark, chosen):
+        write_json_table(spark.createDataFrame([(training.saved_model_folder(spark, folder, budget),)], "path string"), chosen)
+    model, scaler = training.load_saved(spark, spark.read.schema("path string").json(chosen).first()["path"])
+    return J.score_stream(spark, T.table_path(folder, T.SCORING), out, model, scaler, features_of(spark, folder, "TEMPO"))
