@@ -32,6 +32,14 @@ TEMPO_FEATURES = (
 NOTEMPO_FEATURES = tuple(f for f in TEMPO_FEATURES if f != SATELLITE_FEATURE)
 FEATURE_SETS = {"TEMPO": TEMPO_FEATURES, "noTEMPO": NOTEMPO_FEATURES}
 
+# Weather features that change from hour to hour; surface roughness does not.
+WEATHER_FEATURES = tuple(f for f in TEMPO_FEATURES[: TEMPO_FEATURES.index("dlwrf") + 1] if f != "sr")
+
+# Headers of CSV deliveries that differ from the column names.
+CSV_HEADERS = {
+    SITE: "Site Num", LATITUDE: "Latitude", LONGITUDE: "Longitude", DATE_TEXT: "Date GMT", TIME_TEXT: "Time GMT",
+    "o3": "O3", "ntl_radiance": "NTL_Radiance", "bc": "BC", "nh3": "NH3"}
+
 # Accepted spellings of the two feature-set names, after trimming and lower-casing.
 FEATURE_SET_ALIASES = {
     "tempo": "TEMPO",

@@ -63,8 +63,9 @@ def numeric_view(df: DataFrame, features, target: str = C.TARGET) -> DataFrame:
 
 
 def with_reading_time(df: DataFrame) -> DataFrame:
-    """Adds reading_time and reading_date parsed from the date and time text."""
-    timed = df.withColumn(READING_TIME, reading_time(C.DATE_TEXT, C.TIME_TEXT))
+    """Adds reading_time and reading_date parsed from the date and time text; typed tables
+    that have a reading time keep it."""
+    timed = df if READING_TIME in df.columns else df.withColumn(READING_TIME, reading_time(C.DATE_TEXT, C.TIME_TEXT))
     return timed.withColumn(READING_DATE, date_of(F.col(READING_TIME)))
 
 
@@ -132,7 +133,8 @@ def clean_cv_rows(df: DataFrame, features, target: str = C.TARGET, min_rows: int
     """The cross-validation job's cleaning: as training, plus a parsed reading time;
     adds reading_date and station_key. Fails when fewer than ``min_rows`` remain."""
     require_columns(df, [*features, target], "feature/target")
-    require_columns(df, C.STATION_COLUMNS, "station")
+    typed = READING_TIME in df.columns
+    require_columns(df, [c for c in C.STATION_COLUMNS if not (typed and c in (C.DATE_TEXT, C.TIME_TEXT))], "station")
     if log_counts:
         profile = {r["column_name"]: r["missing_fraction"] for r in missing_profile(df, features, target, top=None).collect()}
         log.info("readings with a usable time: %.6f", 1.0 - profile[READING_TIME])

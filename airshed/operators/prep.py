@@ -111,3 +111,17 @@ def fold_preprocess(df: DataFrame, features, k: int, target: str = C.TARGET, fol
     for f, v in thresholds.items():
         t = F.when(F.col("held_out") == f, F.lit(v)).otherwise(t)
     return stats.withColumn("weight_threshold", t)
+
+
+def fold_sides(df: DataFrame, features, k: int = C.N_FOLDS) -> DataFrame:
+    """Rows, mean and range of each feature among a fold's own rows (``side`` held_out) and
+    among all others (train), from one partial aggregate per fold."""
+    parts = df.groupBy("fold").agg(F.count(F.lit(1)).alias("n"), *[
+        F.struct(F.lit(f).alias("feature"), F.sum(f).alias("total"), F.min(f).alias("low"), F.max(f).alias("high")).alias(f)
+        for f in features])
+    parts = parts.select("fold", "n", F.inline(F.array(*features)))
+    sides = parts.withColumn("held", F.explode(F.sequence(F.lit(1), F.lit(k))))
+    side = F.when(F.col("fold") == F.col("held"), "held_out").otherwise("train")
+    return sides.groupBy(F.col("held").alias("fold"), "feature", side.alias("side")).agg(
+        F.sum("n").alias("n"), (F.sum("total") / F.sum("n")).alias("mean_value"),
+        F.min("low").alias("min_value"), F.max("high").alias("max_value"))

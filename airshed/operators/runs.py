@@ -14,8 +14,11 @@ the data volume.
 from __future__ import annotations
 
 import logging
+import operator
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed import config as C
@@ -86,11 +89,12 @@ def previous_reading(df: DataFrame, target: str = C.TARGET) -> DataFrame:
     return _with_previous(_day_windows(df, target), target).drop(DAY)
 
 
-def constant_runs(df: DataFrame, target: str = C.TARGET) -> DataFrame:
+def constant_runs(df: DataFrame, target: str = C.TARGET,
+                  same: Callable[[Column, Column], Column] = operator.eq) -> DataFrame:
     """Adds run_id (from 1 per station) and run_length.
 
-    A run starts at a station's first row, where the value changes, or where the
-    step from the previous row is not exactly one hour (a repeated hour included).
+    A run starts at a station's first row, where the value is not the ``same``, or where
+    the step from the previous row is not exactly one hour (a repeated hour included).
     Run numbers are an in-day running count of starts plus the starts of the
     station's earlier days (from the per-station-day summary).
     """
@@ -98,7 +102,7 @@ def constant_runs(df: DataFrame, target: str = C.TARGET) -> DataFrame:
     step = F.unix_seconds(F.col(READING_TIME)) - F.unix_seconds(F.col("prev_time"))
     continues = (
         F.col("prev_time").isNotNull()
-        & (F.col(target) == F.col("prev_ozone"))
+        & same(F.col(target), F.col("prev_ozone"))
         & (step == F.lit(ONE_HOUR_SECONDS))
     )
     starts = prev.withColumn("_new", F.when(continues, 0).otherwise(1))
@@ -130,6 +134,32 @@ def drop_stalled_runs(df: DataFrame, target: str = C.TARGET, min_length: int = C
     return out.drop(READING_TIME, "reading_date") if added else out
 
 
+def _unchanged(columns: Sequence[str]) -> Callable[[Column, Column], Column]:
+    """Whether two structs share a present value of some column and differ in none."""
+    def same(now: Column, before: Column) -> Column:
+        both = [now[c].isNotNull() & before[c].isNotNull() for c in columns]
+        changed = [b & (now[c] != before[c]) for b, c in zip(both, columns, strict=True)]
+        return reduce(operator.or_, both) & ~reduce(operator.or_, changed)
+    return same
+
+
+def stalled_feeds(df: DataFrame, feeds: Mapping[str, Sequence[str]], min_length: int = C.STALLED_RUN_LENGTH) -> DataFrame:
+    """Adds ``<feed>_run`` for each feed, the number of consecutive hours around a row in
+    which none of the feed's columns changed, and ``stalled``, whether one of them reaches
+    ``min_length``.
+
+    Columns that are missing in one of two rows are not compared; with nothing to compare, a
+    new run starts. Rows without a reading time or a coordinate stay, with nulls.
+    """
+    placed = located_rows(df)
+    for name, columns in feeds.items():
+        runs = constant_runs(placed.withColumn("_feed", F.struct(*columns)), "_feed", _unchanged(columns))
+        placed = runs.withColumnRenamed("run_length", f"{name}_run").drop("run_id", "_feed")
+    placed = placed.withColumn("stalled", reduce(operator.or_, [F.col(f"{name}_run") >= min_length for name in feeds]))
+    lost = F.col(READING_TIME).isNull() | F.col(C.LATITUDE).isNull() | F.col(C.LONGITUDE).isNull()
+    return placed.unionByName(df.where(lost), allowMissingColumns=True)
+
+
 def stalled_run_report(df: DataFrame, target: str = C.TARGET, min_length: int = C.STALLED_RUN_LENGTH) -> DataFrame:
     """Per station with at least one long run: number of such runs, their rows and the longest."""
     runs = constant_runs(df, target).where(F.col("run_length") >= min_length)

@@ -33,13 +33,18 @@ def hash_rank(df: DataFrame, seed: int = C.SEED, salt="", row_id: str = C.ROW_ID
     n = n_rows if n_rows is not None else df.count()
     bits = max(0, math.ceil(math.log2(max(1.0, n / ROWS_PER_BUCKET))))
     bucket = F.shiftright("_h", 64 - bits) if bits > 0 else F.lit(0).cast("long")
-    h = h.withColumn("_b", bucket)
-    counts = h.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    return _numbered(h.withColumn("_b", bucket), by, ["_h", row_id], rank_col).drop("_h")
+
+
+def _numbered(df: DataFrame, by: list, order: list, rank_col: str) -> DataFrame:
+    """Numbers the rows of each group of ``by`` from 1: bucket ``_b`` after bucket, each in
+    ``order``. The buckets are the only windows over rows."""
+    counts = df.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*by, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    within = F.row_number().over(Window.partitionBy(*by, "_b").orderBy("_h", row_id))
-    ranked = join_small(h, offsets, [*by, "_b"]).withColumn(rank_col, (F.col("_off") + within).cast("long"))
-    return ranked.drop("_h", "_b", "_off")
+    within = F.row_number().over(Window.partitionBy(*by, "_b").orderBy(*order))
+    ranked = join_small(df, offsets, [*by, "_b"]).withColumn(rank_col, (F.col("_off") + within).cast("long"))
+    return ranked.drop("_b", "_off")
 
 
 def exact_sample(df: DataFrame, n: int | None, seed: int = C.SEED, row_id: str = C.ROW_ID) -> DataFrame:
@@ -132,14 +137,15 @@ def greedy_turns(sizes: list[tuple[int, int]], k: int) -> list[tuple[int, int, l
 def station_folds(df: DataFrame, k: int = C.N_FOLDS, group_col: str = STATION_KEY) -> DataFrame:
     """(group, fold) for whole station groups, balanced greedily by row count.
 
-    Groups of equal size are interchangeable, so only the number of groups of each
-    size reaches the driver; which of them takes which turn is a seeded random order.
+    Groups of equal size take their turns in descending order of their name. Only the
+    number of groups of each size reaches the driver.
     """
-    groups = cut_lineage(df.groupBy(group_col).agg(F.count(F.lit(1)).alias("_size")))
+    groups = df.groupBy(group_col).agg(F.count(F.lit(1)).alias("_size"))
+    groups = cut_lineage(groups.repartitionByRange("_size", F.desc(group_col)).withColumn("_b", F.spark_partition_id()))
     sizes = [(r[0], r[1]) for r in groups.groupBy("_size").count().collect()]
     turns = df.sparkSession.createDataFrame(greedy_turns(sizes, k), "_size long, _first long, _folds array<int>")
     turns = turns.groupBy("_size").agg(F.sort_array(F.collect_list(F.struct("_first", "_folds"))).alias("_turns"))
-    ranked = join_small(hash_rank(groups, salt="station", row_id=group_col, by=["_size"]), turns, "_size")
+    ranked = join_small(_numbered(groups, ["_size"], [F.desc(group_col)], "rank"), turns, "_size")
     place = F.col("rank") - 1
     turn = F.element_at(F.filter("_turns", lambda t: t["_first"] <= place), -1)
     folds = turn["_folds"]

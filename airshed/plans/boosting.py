@@ -9,8 +9,7 @@ Mapping from the usual boosting settings to ``GBTRegressor``:
 
 Early stopping with patience: fit a budget of trees, read the validation error of
 every round with ``evaluateEachIteration``, apply the patience rule to that curve
-(growing the budget while it has not fired), then refit at the best count. A refit
-with the same seed reproduces the first trees exactly.
+(growing the budget while it has not fired), then keep the trees up to the best round.
 """
 
 from __future__ import annotations
@@ -21,9 +20,10 @@ import random
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -113,6 +113,19 @@ def validation_curve(model: PipelineModel, val: DataFrame, target: str = C.TARGE
     return [math.sqrt(max(v, 0.0)) for v in gbt.evaluateEachIteration(data, "squared")]
 
 
+def first_trees(model: PipelineModel, n: int) -> PipelineModel:
+    """The model with only its first ``n`` trees, as if boosting had ended there."""
+    assembler, gbt = model.stages
+    context = SparkContext._active_spark_context
+    regression = context._jvm.org.apache.spark.ml.regression
+    trees = context._gateway.new_array(regression.DecisionTreeRegressionModel, n)
+    weights = context._gateway.new_array(context._jvm.double, n)
+    grown, shares = gbt._java_obj.trees(), gbt._java_obj.treeWeights()
+    for i in range(n):
+        trees[i], weights[i] = grown[i], shares[i]
+    return PipelineModel([assembler, gbt._copyValues(GBTRegressionModel(regression.GBTRegressionModel(gbt.uid, trees, weights)))])
+
+
 def fit_early_stopped(train: DataFrame, val: DataFrame, features, params: C.TreeParams,
                       budget: C.Budget = C.FULL_BUDGET, target: str = C.TARGET) -> tuple[PipelineModel, EarlyStop]:
     """Grow trees until validation RMSE has not improved for ``budget.patience`` rounds
@@ -129,9 +142,7 @@ def fit_early_stopped(train: DataFrame, val: DataFrame, features, params: C.Tree
             break
         rounds = min(cap, rounds * 2)
     grown = fired if fired is not None else rounds
-    if best != rounds:
-        model = estimator(features, params, best, total, budget, target).fit(rows)
-    return model, EarlyStop(best, curve[best - 1], grown, curve)
+    return first_trees(model, best), EarlyStop(best, curve[best - 1], grown, curve)
 
 
 def run_concurrently(fn, items, parallelism: int) -> list:

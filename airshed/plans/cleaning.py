@@ -17,6 +17,7 @@ from airshed.operators.schema import feature_set_rows
 from airshed.plans.common import TRAINING_COLUMNS, cv_rows, features_of, training_rows
 from airshed.session import cut_lineage, job_folder, spread_if_narrow
 from airshed.sources import tables as T
+from airshed.sources.csv import read_delivery
 
 
 def scan_required_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,6 +131,13 @@ def stage_typed_observations(spark: SparkSession, folder: str, output: str | Non
     return spark.read.parquet(path)
 
 
+def load_csv_readings(spark: SparkSession, path: str, folder: str) -> DataFrame:
+    """Load a CSV delivery into the folder's typed table of readings, replacing it, so that
+    the cleaning jobs can run on the folder. Every record becomes one row."""
+    K.typed_observations(read_delivery(spark, path)).write.mode("overwrite").parquet(T.table_path(folder, T.OBSERVATIONS))
+    return T.observations(spark, folder)
+
+
 def station_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Per station group: clean readings, first and last reading time, distinct days."""
     rows, _ = cv_rows(spark, folder, "TEMPO")

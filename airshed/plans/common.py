@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from airshed import config as C
 from airshed.operators import clean as K
 from airshed.operators.schema import canonical_feature_set, feature_list
-from airshed.session import cut_lineage, spread_if_narrow
+from airshed.session import cut_lineage, path_exists, spread_if_narrow
 from airshed.sources import tables as T
 
 log = logging.getLogger("airshed.plans")
 
 
 def features_of(spark: SparkSession, folder: str, feature_set: str = "TEMPO") -> list[str]:
-    """Ordered features of a set, from the folder's feature-set table."""
-    return feature_list(T.feature_set_table(spark, folder), canonical_feature_set(feature_set))
+    """Ordered features of a set, from the folder's feature-set table if it has one."""
+    known = path_exists(spark, T.table_path(folder, T.FEATURE_SETS))
+    return feature_list(T.feature_set_table(spark, folder) if known else None, canonical_feature_set(feature_set))
 
 
 def training_rows(spark: SparkSession, folder: str, feature_set: str = "TEMPO", keep_negative: bool = False,

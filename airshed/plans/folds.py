@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airshed import config as C
 from airshed.operators import clean as K
+from airshed.operators import prep as P
 from airshed.operators import splits as S
 from airshed.plans.common import cv_rows, stage, training_rows
 from airshed.sources import tables as T
@@ -57,3 +58,13 @@ def fold_profile_spatial(spark: SparkSession, folder: str, k: int = C.N_FOLDS) -
     rows = stage(cv_rows(spark, folder)[0].select(C.ROW_ID, K.STATION_KEY))
     prof = S.fold_profile(S.spatial_folds(rows, k), "stations")
     return prof.select("fold", "n_train", "n_validation", "n_validation_site_locations")
+
+
+def fold_feature_drift(spark: SparkSession, folder: str, k: int = C.N_FOLDS) -> DataFrame:
+    """Mean and range of each feature on both sides of every temporal and spatial fold, which
+    show where a fold asks a model for conditions that it was not trained on."""
+    rows, features = cv_rows(spark, folder)
+    rows = stage(rows.select(K.READING_DATE, K.STATION_KEY, *features))
+    folded = {"temporal": S.temporal_folds(rows, k), "spatial": S.spatial_folds(rows, k)}
+    sides = [P.fold_sides(df, features, k).select(F.lit(name).alias("protocol"), "*") for name, df in folded.items()]
+    return sides[0].union(sides[1])

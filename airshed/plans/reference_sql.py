@@ -242,6 +242,58 @@ SELECT t.row_index, t.fold, t.ozone AS observed,
 FROM temporal t JOIN side s ON s.held_out = t.fold JOIN coef c ON c.held_out = t.fold
 """
 
+_FOLDED_UNION = " UNION ALL ".join(f"SELECT protocol, fold, '{f}' AS feature, {f} AS v FROM folded" for f in FEATURES)
+
+FOLD_FEATURE_DRIFT_SQL = f"""WITH RECURSIVE {BASE},
+sizes AS MATERIALIZED (SELECT station_key, count(*) AS size, row_number() OVER (ORDER BY count(*) DESC, station_key DESC) AS i
+          FROM clean_cv GROUP BY station_key),
+dealt AS (
+  SELECT 0::BIGINT AS i, 0::BIGINT AS fold, [0, 0, 0, 0, 0, 0, 0, 0, 0, 0]::BIGINT[] AS load
+  UNION ALL
+  SELECT s.i, list_position(d.load, list_min(d.load))::BIGINT,
+         list_transform(d.load, lambda x, slot: x + CASE WHEN slot = list_position(d.load, list_min(d.load)) THEN s.size ELSE 0 END)::BIGINT[]
+  FROM dealt d JOIN sizes s ON s.i = d.i + 1),
+folded AS MATERIALIZED (
+  SELECT 'temporal' AS protocol, fold, {_F} FROM temporal
+  UNION ALL
+  SELECT 'spatial', d.fold, {_F} FROM clean_cv c JOIN sizes s USING (station_key) JOIN dealt d ON d.i = s.i),
+long AS ({_FOLDED_UNION})
+SELECT protocol, CAST(h.range AS INT) AS fold, feature, CASE WHEN l.fold = h.range THEN 'held_out' ELSE 'train' END AS side,
+       count(*)::BIGINT AS n, avg(v) AS mean_value, min(v) AS min_value, max(v) AS max_value
+FROM long l, range(1, 11) h GROUP BY ALL
+"""
+
+_FEEDS = {"weather": C.WEATHER_FEATURES, "ozone": ("o3",)}
+
+
+def _stalled_requests(table: str) -> str:
+    columns = [*C.WEATHER_FEATURES, "o3"]
+    before = ", ".join(f"lag({c}) OVER w AS before_{c}" for c in columns)
+    fresh = ", ".join(
+        f"CASE WHEN epoch(reading_time) - epoch(before_time) = 3600"
+        f" AND ({' OR '.join(f'({c} = before_{c}) IS NOT NULL' for c in feed)})"
+        f" AND NOT ({' OR '.join(f'coalesce({c} <> before_{c}, false)' for c in feed)}) THEN 0 ELSE 1 END AS new_{name}"
+        for name, feed in _FEEDS.items())
+    numbers = ", ".join(f"sum(new_{name}) OVER (PARTITION BY latitude, longitude ORDER BY reading_time, row_index) AS {name}_id" for name in _FEEDS)
+    lengths = ", ".join(f"count(*) OVER (PARTITION BY latitude, longitude, {name}_id) AS {name}_run" for name in _FEEDS)
+    return f"""WITH station_hours AS (
+  SELECT * EXCLUDE (request_id), request_id AS row_index, NULL::VARCHAR AS ozone, NULL::TIMESTAMP AS received_at FROM {table}),
+{BASE},
+placed AS (SELECT * FROM keyed WHERE reading_time IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL),
+lagged AS (SELECT *, lag(reading_time) OVER w AS before_time, {before} FROM placed
+           WINDOW w AS (PARTITION BY latitude, longitude ORDER BY reading_time, row_index)),
+fresh AS (SELECT *, {fresh} FROM lagged),
+numbered AS (SELECT *, {numbers} FROM fresh),
+counted AS (SELECT row_index, {lengths} FROM numbered)
+SELECT '{table}' AS source, row_index AS request_id, weather_run, ozone_run, weather_run >= 8 OR ozone_run >= 8 AS stalled
+FROM keyed LEFT JOIN counted USING (row_index)"""
+
+
+STALLED_RUNS_SCORING_SQL = f"""SELECT * FROM ({_stalled_requests("scoring_hours")})
+UNION ALL
+SELECT * FROM ({_stalled_requests("scoring_feed")})
+"""
+
 # Query name -> reference SQL, for the jobs these constants describe.
 BY_QUERY = {
     "scan_required_columns": SCAN_REQUIRED_COLUMNS_SQL,
@@ -276,6 +328,8 @@ BY_QUERY = {
     "minmax_scale": MINMAX_SCALE_SQL,
     "fold_preprocess_temporal": FOLD_PREPROCESS_TEMPORAL_SQL,
     "fitted_line_folds": FITTED_LINE_FOLDS_SQL,
+    "fold_feature_drift": FOLD_FEATURE_DRIFT_SQL,
+    "stalled_runs_scoring": STALLED_RUNS_SCORING_SQL,
     "stream_typed_observations": STAGE_TYPED_OBSERVATIONS_SQL,
     "stream_clean_readings": CLEAN_FOR_TRAINING_SQL,
     "stream_stalled_runs": DROP_STALLED_RUNS_SQL,

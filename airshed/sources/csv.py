@@ -1,16 +1,21 @@
 """Reading a headed CSV of station hours, with a stable row id.
 
-Cells are read as text (a supplied schema would bind by position, not by header name).
-Row ids and coordinates become numbers at once, missing where unreadable; the cleaning
-operators coerce the rest.
+Cells are read as text (a supplied schema would bind by position, not by header name) and
+may hold commas, quotes and line breaks. Row ids and coordinates become numbers at once,
+missing where unreadable; the cleaning operators coerce the rest.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airshed import config as C
+from airshed.functions.keys import trimmed
+from airshed.functions.numbers import parse_finite_text_number
+from airshed.operators.schema import require_columns
 from airshed.session import join_small
 
 
@@ -21,12 +26,12 @@ def read_observation_csv(spark: SparkSession, path: str, row_id: str = C.ROW_ID)
     the splits before it, so no single task ever sees all rows.
     """
     raw = (
-        spark.read.option("header", True).option("inferSchema", False).csv(path)
+        spark.read.options(header=True, inferSchema=False, multiLine=True, escape='"', enforceSchema=False).csv(path)
         .withColumn("_file", F.col("_metadata.file_path"))
         .withColumn("_start", F.col("_metadata.file_block_start"))
         .withColumn("_mid", F.monotonically_increasing_id())
     )
-    raw = raw.withColumns({c: F.col(c).try_cast("double") for c in (C.LATITUDE, C.LONGITUDE) if c in raw.columns})
+    raw = raw.withColumns({c: parse_finite_text_number(F.col(c)) for c in (C.LATITUDE, C.LONGITUDE) if c in raw.columns})
     if row_id in raw.columns:
         return raw.withColumn(row_id, F.col(row_id).try_cast("long")).drop("_file", "_start", "_mid")
     raw = raw.persist()
@@ -41,3 +46,16 @@ def read_observation_csv(spark: SparkSession, path: str, row_id: str = C.ROW_ID)
         .drop("_file", "_start", "_mid", "_offset", "_first")
     )
     return out.select(row_id, *[c for c in out.columns if c != row_id])
+
+
+def read_delivery(spark: SparkSession, path: str, features=C.TEMPO_FEATURES, headers: Mapping[str, str] = C.CSV_HEADERS) -> DataFrame:
+    """A CSV delivery under this library's column names. ``headers`` gives the header of each
+    column that is not spelled like its name; one error names every header that is absent.
+    Blank site numbers are missing."""
+    wanted = {c: headers.get(c, c) for c in (*C.STATION_COLUMNS, C.TARGET, *features)}
+    raw = read_observation_csv(spark, path)
+    require_columns(raw, wanted.values(), "CSV")
+    rows = raw.select(C.ROW_ID, *[F.col(f"`{header}`").alias(c) for c, header in wanted.items()])
+    site = trimmed(C.SITE)
+    numbers = {c: parse_finite_text_number(F.col(c).cast("string")) for c in (C.LATITUDE, C.LONGITUDE)}
+    return rows.withColumns({C.SITE: F.when(site != "", site), **numbers})

@@ -10,6 +10,7 @@ from airshed import config as C
 
 OBSERVATIONS = "station_hours"
 SCORING = "scoring_hours"
+SCORING_FEED = "scoring_feed"
 FEATURE_SETS = "feature_sets"
 FEATURE_LABELS = "feature_labels"
 

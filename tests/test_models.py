@@ -54,6 +54,11 @@ def test_early_stopping_laws(spark, rows):
     assert stop.validation_rmse == min(stop.curve)
     assert model.stages[-1].getNumTrees == stop.best_round
 
+    whole = B.fit(train, FEATURES, C.DEFAULT_TREE_PARAMS.replace(max_depth=3), 5)
+    three = B.fit(train, FEATURES, C.DEFAULT_TREE_PARAMS.replace(max_depth=3), 3)
+    cut = B.first_trees(whole, 3)
+    assert B.predict(cut, val).select(M.PREDICTED).collect() == B.predict(three, val).select(M.PREDICTED).collect()
+
 
 def test_tuning_and_best_trial(spark, rows):
     train = rows.where(F.col("row_index") % 5 != 0)

@@ -11,7 +11,7 @@ from airshed.plans import cleaning, diagnostics, folds, series, streams, weighti
 from airshed.plans.reference_sql import BY_QUERY
 
 MODULES = (cleaning, series, folds, weighting, diagnostics, streams)
-TABLES = ("station_hours", "feature_sets", "feature_labels", "scoring_hours")
+TABLES = ("station_hours", "feature_sets", "feature_labels", "scoring_hours", "scoring_feed")
 
 
 def job(name):
@@ -55,7 +55,8 @@ def frames_equal(got: pd.DataFrame, want: pd.DataFrame, name: str):
             m = ~np.isnan(a)
             assert np.allclose(a[m], b[m], rtol=1e-9, atol=1e-9), f"{name}.{c}: values differ"
         else:
-            assert (a.astype(str) == b.astype(str)).all(), f"{name}.{c}: values differ"
+            assert (a.isna() == b.isna()).all(), f"{name}.{c}: nulls differ"
+            assert (a.dropna().astype(str) == b.dropna().astype(str)).all(), f"{name}.{c}: values differ"
 
 
 @pytest.fixture(scope="module")

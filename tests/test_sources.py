@@ -1,5 +1,6 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from airshed.sources import sinks
@@ -54,3 +55,27 @@ def test_job_folder_follows_input_files(spark, tmp_path):
     spark.createDataFrame([(1, 2.0), (3, 4.0)], "a long, b double").write.mode("overwrite").parquet(table)
     assert job_folder(spark, "job", str(tmp_path / "tables"), inputs=(str(tmp_path / "tables"),)) != first
     assert job_folder(spark, "job", str(tmp_path / "tables")) == job_folder(spark, "job", str(tmp_path / "tables"))
+
+
+def test_csv_delivery_runs_through_both_cleaning_jobs(spark, tmp_path):
+    """Rows made up for the test, two of them with unreadable or odd cells."""
+    from airshed import config as C
+    from airshed.operators.schema import MissingColumnsError
+    from airshed.plans import cleaning
+
+    names = [C.CSV_HEADERS.get(c, c) for c in (*C.STATION_COLUMNS, C.TARGET, *C.TEMPO_FEATURES)]
+    row = [" 0001", "40.5", "-3.25", "2024-01-02", "05:00", "31.5", *["1.5"] * 31]
+    rows = [row] * 12 + [['7, "old"\nsite', "unknown", "1d", "bad", "--:--", "oops", *["NA"] * 31], [None, "inf", None, *row[3:]]]
+    path, tables = str(tmp_path / "delivery"), str(tmp_path / "tables")
+    df = spark.createDataFrame(rows, ", ".join(f"`{n}` string" for n in names))
+    df.select(*[f"`{n}`" for n in reversed(names)]).repartition(3).write.options(
+        header=True, escape='"', ignoreLeadingWhiteSpace=False).csv(path)
+    got = cleaning.load_csv_readings(spark, path, tables)
+    assert sorted(r["row_index"] for r in got.collect()) == list(range(14))
+    assert {(r["station_key"], r["latitude"], r["ozone"]) for r in got.collect()} == {
+        ("1|40.500000|-3.250000", 40.5, 31.5), ('7, "old"\nsite|nan|nan', None, None), ("nan|nan|nan", None, 31.5)}
+    assert cleaning.clean_for_training(spark, tables).count() == cleaning.clean_for_cv(spark, tables).count() == 13
+
+    df.drop("O3", "Site Num").write.option("header", True).csv(str(tmp_path / "short"))
+    with pytest.raises(MissingColumnsError, match="Site Num.*O3"):
+        cleaning.load_csv_readings(spark, str(tmp_path / "short"), tables)
