@@ -13,7 +13,10 @@ from airshed.sources.tables import read_table
 
 def ascii_lower(text: Column | str) -> Column:
     """The text with A-Z in lower case and everything else unchanged; null is empty."""
-    return F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    text = F.coalesce(text, F.lit(""))
+    # Without characters beyond ASCII both ways give the same text, and lower is much faster.
+    return (F.when(F.octet_length(text) == F.char_length(text), F.lower(text))
+            .otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase)))
 
 
 def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest") -> DataFrame:
