@@ -9,6 +9,9 @@ into all their pairs: each class is first compared with the leading class of its
 which joins most near copies at once. Of the pairs that still lie in different groups, only
 those that the first comparison does not rule out are compared. So two similar candidates
 always end in the same group, however large it is.
+
+Links are counted afterwards, between all texts of a group. Large groups are cut into blocks,
+so that each task compares two blocks and no table ever lists the pairs.
 """
 
 from __future__ import annotations
@@ -31,6 +34,11 @@ SIMILARITY = 0.8
 # Chance that a pair just at the wanted similarity shares a bucket.
 RECALL = 0.999
 MOST_HASHES = 160
+# Texts of a group, and their bytes, that one block holds when links are counted.
+BLOCK_TEXTS = 1000
+BLOCK_BYTES = 8_000_000
+# N-grams whose occurrences are multiplied at a time.
+BLOCK_GRAMS = 4096
 
 
 def banding(similarity: float, recall: float = RECALL, most_hashes: int = MOST_HASHES) -> tuple[int, int]:
@@ -162,15 +170,60 @@ def _merge_groups(scratch: Scratch, groups: DataFrame, links: DataFrame) -> Data
             return groups
 
 
+def _similar(grams: list[np.ndarray], similarity: float) -> np.ndarray:
+    """Which n-gram sets are similar to which, as a square matrix."""
+    sizes = np.array([len(g) for g in grams])
+    _, column, holders = np.unique(np.concatenate(grams), return_inverse=True, return_counts=True)
+    # An n-gram of a single set is common to no pair.
+    shared = holders > 1
+    row, column = (x[shared[column]] for x in (np.repeat(np.arange(len(grams)), sizes), column))
+    column = (np.cumsum(shared) - 1)[column]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((len(grams), len(grams)), np.float32)
+    for start in range(0, int(shared.sum()), BLOCK_GRAMS):
+        low, high = np.searchsorted(column, [start, start + BLOCK_GRAMS])
+        held = np.zeros((len(grams), column[high - 1] + 1 - start), np.float32)
+        held[row[low:high], column[low:high] - start] = 1
+        common += held @ held.T
+    common = common.astype(np.int64)
+    return common >= similarity * (sizes[:, None] + sizes - common)
+
+
+def _count_links(classes: DataFrame, groups: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
+    """Per class (rep), the number of documents in similar other classes (links).
+
+    Similar candidates share a group, so all pairs of classes inside each group are compared,
+    each pair in one task only: the one for the two blocks that hold it.
+    """
+    def count(table: pa.Table) -> pa.Table:
+        block, copies = table.column("block").to_numpy(), table.column("copies").to_numpy()
+        similar = _similar(list(gram_sets(table.column("text"), words)), similarity)
+        np.fill_diagonal(similar, False)
+        if table.column("one")[0] != table.column("two")[0]:
+            similar &= block[:, None] != block
+        return pa.table({"rep": table.column("id"), "links": pa.array(similar @ copies)})
+
+    sizes = (groups.join(texts.select("id", F.octet_length("text").alias("bytes")), "id").groupBy("grp")
+             .agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes")).where("n > 1")
+             .select("grp", F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("bytes") / BLOCK_BYTES)).alias("blocks")))
+    placed = (groups.join(sizes, "grp").join(classes.select(F.col("rep").alias("id"), "copies"), "id")
+              .withColumn("block", F.expr("pmod(xxhash64(id), blocks)")).join(texts, "id")
+              .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)"))))
+    return (placed.select("grp", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"),
+                          "id", "block", "copies", "text")
+            .groupBy("grp", "one", "two").applyInArrow(count, "rep long, links long")
+            .groupBy("rep").agg(F.sum("links").alias("links")))
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = GRAM_WORDS,
-                          similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
+                          similarity: float = SIMILARITY, recall: float = RECALL, links: bool = True) -> DataFrame:
     """One row per document: its id, ``group_id`` (the smallest id of its group; its own if
-    nothing is similar) and ``n_links``.
+    nothing is similar) and ``n_links``, the number of other documents similar to it.
 
     Two documents are similar when the Jaccard similarity of their sets of ``words``-grams
-    reaches ``similarity``; groups are what similar pairs connect. ``n_links`` counts the
-    other documents with the same n-gram set and the compared classes found similar; pairs
-    inside a group that need no comparison to prove the group are not listed.
+    reaches ``similarity``; groups are what similar pairs connect. Counting links compares all
+    texts of a group with each other; ``links=False`` saves that and leaves ``n_links`` out.
 
     Ids are integers; rows without an id are left out, repeated rows count once, and texts
     without words (null ones too) stay alone.
@@ -192,18 +245,16 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     leads = met.groupBy(F.col("id").alias("a")).agg(F.min("lead").alias("b")).where("a <> b")
     first = scratch.keep(_compare(leads, texts, words, similarity))
-    links = first.where("similar").select("a", "b")
-    groups = _merge_groups(scratch, groups, links)
+    groups = _merge_groups(scratch, groups, first.where("similar").select("a", "b"))
     rest = _compare(_undecided(met, groups, first, similarity), texts, words, similarity)
-    rest = scratch.keep(rest.where("similar").select("a", "b"))
-    groups = _merge_groups(scratch, groups, rest)
-    degree = (links.union(rest).distinct().select(F.explode(F.array("a", "b")).alias("rep")).groupBy("rep").agg(F.count("*").alias("links")))
-    named = (classes.select("key", "rep", "copies").join(groups.toDF("rep", "grp"), "rep", "left").join(degree, "rep", "left")
-             .select("key", F.coalesce("grp", "rep").alias("group_id"),
-                     (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
-    result = scratch.keep(sketch.select("id", "key", F.size("bands").alias("size")).join(named, "key", "left").select(
-        F.col("id").alias(id_col), F.when(F.col("size") > 0, F.col("group_id")).otherwise(F.col("id")).alias("group_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links")))
+    groups = _merge_groups(scratch, groups, scratch.keep(rest.where("similar").select("a", "b")))
+    named = classes.select("key", "rep", "copies").join(groups.toDF("rep", "grp"), "rep", "left")
+    columns = [F.col("id").alias(id_col), F.when(F.col("size") > 0, F.col("group_id")).otherwise(F.col("id")).alias("group_id")]
+    if links:
+        named = named.join(scratch.keep(_count_links(classes, groups, texts, words, similarity)), "rep", "left")
+        columns.append(F.coalesce(F.col("copies") - 1 + F.coalesce("links", F.lit(0)), F.lit(0)).alias("n_links"))
+    named = named.withColumn("group_id", F.coalesce("grp", "rep"))
+    result = scratch.keep(sketch.select("id", "key", F.size("bands").alias("size")).join(named, "key", "left").select(columns))
     scratch.drop(texts, met, sketch, first)
     return result
 
@@ -216,4 +267,4 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def without_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     """The documents that stay when each near-duplicate group keeps its smallest id; rows
     without an id stay."""
-    return without(docs, near_duplicate_groups(docs, **settings).where("group_id <> doc_id"))
+    return without(docs, near_duplicate_groups(docs, links=False, **settings).where("group_id <> doc_id"))

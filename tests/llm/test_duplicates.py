@@ -44,6 +44,25 @@ def test_near_duplicate_groups_match_all_pairs(spark, rows):
     assert got[8].n_links == 1 and got[13].n_links == 0
 
 
+@pytest.mark.parametrize("block", [1000, 1])
+def test_links_match_all_pairs(spark, monkeypatch, block):
+    """Made-up copies of one text with one or two words changed, some of them twice."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block)
+    monkeypatch.setattr(near_duplicates, "BLOCK_GRAMS", 50)
+    base, texts = _words(20, 120), []
+    for i in range(12):
+        edited = list(base)
+        for at in range(i % 3):
+            edited[7 * i + 30 * at + 3] = f"changed{i}"
+        texts.append(" ".join(edited))
+    rows = [(i, t, None, None) for i, t in enumerate([*texts, texts[4], " ".join(_words(21, 80))])]
+    got = {r.doc_id: r.n_links for r in near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).collect()}
+    sets = {r[0]: _grams(r[1]) for r in rows}
+    similar = lambda a, b: len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])
+    want = {a: sum(a != b and similar(a, b) for b in sets) for a in sets}
+    assert got == want and 2 < min(want[i] for i in range(13)) < max(want.values())
+
+
 def test_one_document_of_each_group_stays(spark, rows):
     kept = near_duplicates.without_near_duplicates(spark.createDataFrame(rows, SCHEMA))
     assert kept.columns == ["doc_id", "text", "group_id", "bucket"]
