@@ -1,6 +1,7 @@
 """Decontamination, toxicity, languages, likelihoods, mixing, chats and pages on small rows
 made up for the tests."""
 
+import math
 import random
 import re
 
@@ -90,6 +91,17 @@ def test_likelihood_prefers_real_order(spark):
     assert (got[3].n_tokens, got[3].log_likelihood, got[3].mean_log_likelihood) == (0, 0.0, None)
 
 
+def test_less_common_words_have_their_own_likelihood(spark):
+    common = [f"w{i}" for i in range(100, 332)]
+    rows = [(i, " ".join(common)) for i in range(40)] + [(50, "often " * 20 + "seven " * 10 + "rarer other")]
+    network = scoring.train(spark.createDataFrame(rows, "doc_id long, text string"))
+    texts = ["w100 w101 often w102", "w100 w101 seven w102", "w100 w101 rarer w102", "w100 w101 never w102"]
+    got = {r.doc_id: r.log_likelihood for r in scoring.log_likelihoods(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), network).collect()}
+    assert got[0] - got[1] == pytest.approx(math.log(20 / 10), abs=1e-4)
+    assert got[1] - got[2] == pytest.approx(math.log(10 / 1), abs=1e-4) and got[2] == pytest.approx(got[3])
+
+
 def test_rates_reach_the_shares(docs):
     model = mixing.fit_domains(docs, "lang")
     got = mixing.mixing_rates(docs, model, {"aa": 1, "zz": 1})
