@@ -7,9 +7,8 @@ The vocabulary comes from counts over all documents and grows with them. The com
 have a token each; the others share one per length. The network predicts the token, and a word
 that shares its token then has its own part of it, by how often the documents use the word.
 
-Every task trains its own copy of the
-network on all documents it holds, from the same start, on a random share of the positions
-(the masked ones); the copies are averaged in Spark, weighted by what they saw.
+Every task trains its own copy of the network on every word of all documents it holds, from the
+same start; the copies are averaged in Spark, weighted by what they saw.
 """
 
 from __future__ import annotations
@@ -31,7 +30,6 @@ LENGTHS = 24
 LEAST_USES = 5
 REACH = 2
 WIDTH = 16
-MASKED = 0.15
 BATCH = 512
 STEP = 0.05
 # Bytes of text that are counted together, and that one learning or scoring step takes.
@@ -94,7 +92,7 @@ def start_network(counted: pa.Table) -> WindowNetwork:
     rare_uses, rare_words = np.ones(LENGTHS), np.ones(LENGTHS)
     rare_uses[length[rare] - 1] += n[rare]
     rare_words[length[rare] - 1] += different[rare]
-    total = np.bincount(tokens, uses, size)
+    total = np.bincount(tokens, uses, size).astype(float)
     total[len(own):] += rare_uses
     shares = np.log(uses / total[tokens]).astype(np.float32)
 
@@ -130,7 +128,7 @@ def _forward(network: WindowNetwork, around: np.ndarray) -> tuple[np.ndarray, np
 
 
 def learn(network: WindowNetwork, tokens: np.ndarray, around: np.ndarray, slopes: list[np.ndarray]) -> None:
-    """One Adagrad pass over masked positions, in place; ``slopes`` keeps the squared
+    """One Adagrad pass over the words, in place; ``slopes`` keeps the squared
     gradients between calls."""
     for at in range(0, len(tokens), BATCH):
         target, near = tokens[at : at + BATCH], around[at : at + BATCH]
@@ -141,8 +139,11 @@ def learn(network: WindowNetwork, tokens: np.ndarray, around: np.ndarray, slopes
         error /= len(target)
         back = (error @ network.outputs.T) * (1 - hidden**2)
         inputs = np.zeros_like(network.inputs)
-        for i in range(2 * REACH):
-            np.add.at(inputs[i], near[:, i], back)
+        # Sums per word vector over sorted places; adding them one by one takes several times as long.
+        places = (near + np.arange(2 * REACH) * inputs.shape[1]).ravel()
+        order = np.argsort(places, kind="stable")
+        first = np.flatnonzero(np.diff(places[order], prepend=-1))
+        inputs.reshape(-1, WIDTH)[places[order[first]]] = np.add.reduceat(back[order // (2 * REACH)], first)
         for weights, gradient, slope in zip((network.inputs, network.outputs, network.bias),
                                             (inputs, hidden.T @ error, error.sum(axis=0)), slopes, strict=True):
             slope += gradient**2
@@ -163,9 +164,9 @@ def train(docs: DataFrame, text_col: str = "text") -> WindowNetwork:
         for batch in batches:
             for _, _, data, offsets in T.slices(batch.column(0), LEARNED_BYTES):
                 tokens, _, around, _ = _windows(own, data, offsets)
-                masked = random.permutation(len(tokens))[: int(np.ceil(MASKED * len(tokens)))]
-                learn(own, tokens[masked], around[masked], slopes)
-                seen += len(masked)
+                order = random.permutation(len(tokens))
+                learn(own, tokens[order], around[order], slopes)
+                seen += len(tokens)
         if seen:
             flat = np.concatenate([x.ravel() for x in (own.inputs, own.outputs, own.bias)]).astype(np.float64) * seen
             pieces = [p.tobytes() for p in np.array_split(flat, PIECES)]

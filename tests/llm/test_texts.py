@@ -91,6 +91,21 @@ def test_likelihood_prefers_real_order(spark):
     assert (got[3].n_tokens, got[3].log_likelihood, got[3].mean_log_likelihood) == (0, 0.0, None)
 
 
+def test_every_word_is_learned(spark):
+    text = " ".join(f"w{i}" for i in range(100, 120))
+    network = scoring.train(spark.createDataFrame([(1, " ".join([text] * 5))], "doc_id long, text string"))
+    # One step raises the bias of exactly the words that it predicts.
+    assert (network.bias[:20] > 0).all() and (network.bias[20:] < 0).all()
+
+
+@pytest.mark.parametrize("texts", [[], [""], ["one two"]])
+def test_likelihoods_of_few_words(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = scoring.log_likelihoods(docs, scoring.train(docs)).collect()
+    assert [r.n_tokens for r in got] == [len(t.split()) for t in texts]
+    assert all((r.log_likelihood < 0) == (r.n_tokens > 0) for r in got)
+
+
 def test_less_common_words_have_their_own_likelihood(spark):
     common = [f"w{i}" for i in range(100, 332)]
     rows = [(i, " ".join(common)) for i in range(40)] + [(50, "often " * 20 + "seven " * 10 + "rarer other")]
