@@ -47,5 +47,6 @@ def latest_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_copies(docs: DataFrame, keep: str = "smallest") -> DataFrame:
-    """The documents that stay when each text is kept once."""
-    return without(docs, duplicate_groups(docs, keep=keep).where("NOT kept"))
+    """The documents that stay when each text is kept once, also where its row is repeated."""
+    kept = without(docs, duplicate_groups(docs, keep=keep).where("NOT kept"))
+    return kept.withColumn("text_sha256", F.sha2(ascii_lower("text"), 256)).dropDuplicates(["doc_id", "text_sha256"]).select(docs.columns)

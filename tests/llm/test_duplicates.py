@@ -84,6 +84,12 @@ def test_exact_groups(spark, rows, keep, best):
         assert got[i].text_sha256 == hashlib.sha256(text).hexdigest()
 
 
+def test_repeated_rows_stay_once(spark):
+    rows = [(1, "one text", "x", 1), (1, "one text", "x", 1), (2, "One text", "x", 1), (3, "other", None, None)]
+    kept = exact_duplicates.without_copies(spark.createDataFrame(rows, SCHEMA))
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3] and kept.columns == ["doc_id", "text", "group_id", "bucket"]
+
+
 def test_repeated_passages_match_brute_force(spark, rows):
     got = {r.doc_id: r for r in substrings.remove_repeated(spark.createDataFrame(rows, SCHEMA)).collect()}
     seen = {}
