@@ -139,7 +139,7 @@ def learn(network: WindowNetwork, tokens: np.ndarray, around: np.ndarray, slopes
         error /= len(target)
         back = (error @ network.outputs.T) * (1 - hidden**2)
         inputs = np.zeros_like(network.inputs)
-        # Sums per word vector over sorted places; adding them one by one takes several times as long.
+        # Sums per word vector over sorted places.
         places = (near + np.arange(2 * REACH) * inputs.shape[1]).ravel()
         order = np.argsort(places, kind="stable")
         first = np.flatnonzero(np.diff(places[order], prepend=-1))
