@@ -51,12 +51,13 @@ PLACEHOLDERS = ("example", "sample", "placeholder", "changeme", "change_me", "in
                 "access_token", "refresh_token", "client_secret", "private_key", "public_key", "api_key", "authorization", "credentials",
                 "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 
-_IDENTIFIER = re.compile(r"[A-Za-zÀ-ÿ]{4,24}")
+# Parts of longer strings are left out, since they may come from secrets.
+_IDENTIFIER = re.compile(r"(?<![^\W_])[^\W\d_]{4,24}(?![^\W_])")
 _MOST_COUNTED = 200_000
 
 
 def common_identifiers(docs: DataFrame, text_col: str = "text", size: int = DICTIONARY_BYTES) -> bytes:
-    """The words that most texts use, commonest last, in at most ``size`` bytes."""
+    """The words that most texts use (two at least), commonest last, in at most ``size`` bytes."""
     def count(batches):
         seen: Counter = Counter()
 
@@ -73,7 +74,7 @@ def common_identifiers(docs: DataFrame, text_col: str = "text", size: int = DICT
         yield flush()
 
     words = (docs.select(text_col).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-             .orderBy(F.desc("n"), "word").limit(size // 5).collect())
+             .where("n > 1").orderBy(F.desc("n"), "word").limit(size // 5).collect())
     kept, used = [], 0
     for row in words:
         used += len(row["word"].encode()) + 1

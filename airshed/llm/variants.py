@@ -230,7 +230,9 @@ def near_words(words: DataFrame, indexes: int) -> DataFrame:
     for side, oriented in sides:
         # A near word may be a letter shorter or longer, and then has another middle.
         tasks = [F.pmod(F.xxhash64(F.lit(side), _right(oriented, half(side, length + more))), F.lit(indexes)) * 2 + side for more in (0, -1, 1)]
-        rows.append(F.transform(F.array_distinct(F.array(*tasks)), lambda t, own=tasks[0]: F.struct(t.alias("task"), (t == own).alias("asks"))))
+        others = F.array_except(F.array(*tasks[1:]), F.array(tasks[0]))
+        rows.append(F.concat(F.array(F.struct(tasks[0].alias("task"), F.lit(True).alias("asks"))),
+                             F.transform(others, lambda t: F.struct(t.alias("task"), F.lit(False).alias("asks")))))
     dealt = words.select("word", "n", F.explode(F.concat(*rows)).alias("to")).select("to.task", "to.asks", "word", "n")
 
     def search(table: pa.Table) -> pa.Table:
