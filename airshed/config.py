@@ -143,7 +143,6 @@ class Budget:
     max_rounds: int = 3000
     patience: int = 50
     n_trials: int = 100
-    first_chunk: int = 200
     extra: dict = field(default_factory=dict)
 
 

@@ -43,7 +43,8 @@ def oof_predict(folded: DataFrame, features, params: C.TreeParams, k: int, outpu
     """Score every row once with a model fitted on the other folds.
 
     ``folded`` holds clean rows with a ``fold`` column 1..k. Fold f's predictions
-    go to ``output/fold=f``; folds already written are not refitted. Up to
+    go to ``output/fold=f``; folds already written are not refitted, and a fold that was stopped
+    continues from the trees it had saved. Up to
     ``parallelism`` folds are fitted at once: each fit is a chain of small
     level-wise jobs, so concurrent fits keep the cluster busy.
     """
@@ -66,7 +67,7 @@ def oof_predict(folded: DataFrame, features, params: C.TreeParams, k: int, outpu
         train_w = P.apply_weights(train, t, target)
         train_s = P.minmax_scale(train_w, scaler, features)
         val_s = P.minmax_scale(val, scaler, features).withColumn("weight", F.lit(1.0))
-        model, stop = B.fit_early_stopped(train_s, val_s, features, params, budget, target)
+        model, stop = B.fit_early_stopped(train_s, val_s, features, params, budget, target, posixpath.join(output, "growth"))
         log.info("fold %s/%s best_round=%s threshold=%.3f", f, k, stop.best_round, t)
         scored = B.predict(model, val_s).select(
             C.ROW_ID, F.lit(f).alias("fold"), F.col(target).alias("observed_ozone_ppb"),

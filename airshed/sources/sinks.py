@@ -7,6 +7,8 @@ that path gets back, so callers can check the round trip.
 from __future__ import annotations
 
 import posixpath
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,3 +66,25 @@ def write_tables(tables: dict[str, DataFrame], output: str) -> DataFrame:
     if spark is None:
         raise ValueError("no tables given")
     return spark.createDataFrame(written, "table_name string, rows bigint")
+
+
+COMPLETE = "_COMPLETE"
+
+
+def new_version(parent: str, number: int = 0) -> str:
+    """A fresh folder name under ``parent``; later ones, and higher numbers, sort last."""
+    return posixpath.join(parent, f"{number:06d}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Declare everything in a folder written. Call it last: a folder without this marker
+    is never read, so a stop in the middle of writing leaves nothing half-usable."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(posixpath.join(path, COMPLETE))
+    marker.getFileSystem(spark._jsc.hadoopConfiguration()).create(marker, False).close()
+
+
+def complete_versions(spark: SparkSession, parent: str) -> list[str]:
+    """The folders under ``parent`` that were declared complete, oldest first."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(posixpath.join(parent, "*", COMPLETE))
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted((str(f.getPath().getParent().toString()) for f in found or []), key=posixpath.basename)

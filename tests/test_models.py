@@ -11,7 +11,7 @@ from airshed.plans import crossval
 from airshed.plans.crossval import oof_predict
 from airshed.operators import splits as S
 
-TINY = C.Budget(max_rounds=6, patience=2, n_trials=2, first_chunk=3)
+TINY = C.Budget(max_rounds=6, patience=2, n_trials=2)
 FEATURES = ["a", "b", "c"]
 
 
@@ -32,7 +32,7 @@ def test_patience_rule():
 
 
 def test_fit_beats_mean_and_reloads(spark, rows, tmp_path):
-    model = B.fit(rows, FEATURES, C.DEFAULT_TREE_PARAMS, 5, TINY)
+    model = B.fit(rows, FEATURES, C.DEFAULT_TREE_PARAMS.replace(learning_rate=0.3), 5, TINY)
     scored = B.predict(model, rows).withColumn(M.OBSERVED, F.col("ozone"))
     m = M.regression_metrics(scored).first()
     assert m["r2"] > 0.5
@@ -52,7 +52,7 @@ def test_early_stopping_laws(spark, rows):
     assert 1 <= stop.best_round <= 6
     assert stop.rounds_grown <= min(6, stop.best_round + TINY.patience)
     assert stop.validation_rmse == min(stop.curve)
-    assert model.stages[-1].getNumTrees == stop.best_round
+    assert B.tree_count(model) == stop.best_round
 
     whole = B.fit(train, FEATURES, C.DEFAULT_TREE_PARAMS.replace(max_depth=3), 5)
     three = B.fit(train, FEATURES, C.DEFAULT_TREE_PARAMS.replace(max_depth=3), 3)
@@ -84,12 +84,45 @@ def test_oof_scores_each_row_once(spark, rows, tmp_path):
     assert sorted(again.collect()) == sorted(got)
 
 
-def test_native_early_stop(spark, rows):
-    train = rows.where(F.col("row_index") % 5 != 0)
-    val = rows.where(F.col("row_index") % 5 == 0)
-    model = B.fit_native_early_stop(train, val, FEATURES, C.DEFAULT_TREE_PARAMS.replace(learning_rate=0.3), TINY)
-    assert 1 <= model.stages[-1].getNumTrees <= 6
-    assert B.predict(model, val).where(F.col(M.PREDICTED).isNull()).count() == 0
+@pytest.mark.parametrize("stop_while", ["growing", "saving"])
+def test_a_stopped_fit_gives_the_unbroken_model(spark, rows, scratch_dir, monkeypatch, stop_while):
+    params = C.DEFAULT_TREE_PARAMS.replace(max_depth=3)
+    train, val = rows.where("row_index % 5 != 0"), rows.where("row_index % 5 = 0")
+    whole, curve = B.grow(train, FEATURES, params, 7, val, save_every=3)
+
+    # The third save or the eighth tree (with the constant that comes first) fails once.
+    real, calls = (B.mark_complete, []) if stop_while == "saving" else (B.row_hash, [])
+
+    def fail(*args):
+        calls.append(args)
+        if len(calls) == (3 if stop_while == "saving" else 5):
+            raise KeyboardInterrupt
+        return real(*args)
+
+    monkeypatch.setattr(B, real.__name__, fail)
+    with pytest.raises(KeyboardInterrupt):
+        B.grow(train, FEATURES, params, 7, val, save_every=3, saved=scratch_dir)
+    before = len(calls)
+    again, curve_again = B.grow(train.repartition(5), FEATURES, params, 7, val, save_every=3, saved=scratch_dir)
+    if stop_while == "growing":
+        assert len(calls) - before == 4
+    assert curve_again == curve and len(curve) == 7 and B.tree_count(again) == 7
+    scores = [{r["row_index"]: r[M.PREDICTED] for r in B.predict(m, rows).collect()} for m in (whole, again)]
+    assert scores[0] == scores[1]
+
+    # Other rows under the same folder start afresh; fewer trees come from the saved ones.
+    few, _ = B.grow(train, FEATURES, params, 2, val, saved=scratch_dir)
+    assert B.predict(few, val).select(M.PREDICTED).collect() == B.predict(B.first_trees(whole, 2), val).select(M.PREDICTED).collect()
+    other, _ = B.grow(train.where("row_index > 50"), FEATURES, params, 1, val, saved=scratch_dir)
+    assert B.predict(other, val).select(M.PREDICTED).collect() != B.predict(B.first_trees(whole, 1), val).select(M.PREDICTED).collect()
+
+
+def test_running_error_is_that_of_the_model(spark, rows):
+    train, val = rows.where("row_index % 5 != 0"), rows.where("row_index % 5 = 0")
+    model, curve = B.grow(train, FEATURES, C.DEFAULT_TREE_PARAMS, 4, val)
+    for n in (1, 4):
+        error = B.predict(B.first_trees(model, n), val).agg(F.sqrt(F.avg((F.col("ozone") - F.col(M.PREDICTED)) ** 2))).first()[0]
+        assert curve[n - 1] == pytest.approx(error, rel=1e-12)
 
 
 def test_partitioning_does_not_change_the_model(spark):
