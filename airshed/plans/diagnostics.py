@@ -16,7 +16,7 @@ from airshed.functions import reference_prediction
 from airshed.operators import clean as K
 from airshed.operators import metrics as M
 from airshed.operators import splits as S
-from airshed.operators.density import kernel_density
+from airshed.operators.density import grid_density, kernel_density
 from airshed.operators.importance import importance_ranking as rank_importance
 from airshed.operators.importance import permutation_importance
 from airshed.plans.common import cv_rows, stage
@@ -97,6 +97,12 @@ def scatter_density(spark: SparkSession, folder: str, max_points: int = C.MAX_PL
     return kernel_density(sample).select(C.ROW_ID, M.OBSERVED, M.PREDICTED, "density")
 
 
+def full_density(spark: SparkSession, folder: str) -> DataFrame:
+    """Density of every clean reading's (observed, predicted) pair, none left out, within 1% of
+    the greatest density; for tables with more readings than a plot can sample fairly."""
+    return grid_density(_scored(spark, folder).select(C.ROW_ID, M.OBSERVED, M.PREDICTED))
+
+
 def reference_scorer(df: DataFrame) -> DataFrame:
     return df.withColumn(M.PREDICTED, reference_prediction())
 

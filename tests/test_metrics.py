@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from airshed.operators import metrics as M
-from airshed.operators.density import kernel_density
+from airshed.operators.density import grid_density, kernel_density
 from airshed.operators.quantiles import approx_quantile, exact_quantile
 
 
@@ -86,3 +86,23 @@ def test_kernel_density_blocks_match_direct_formula(spark):
     expect = np.exp(-quad / 2).mean(axis=1) / (2 * math.pi * math.sqrt(np.linalg.det(h)))
     for i, v in enumerate(expect):
         assert got[i] == pytest.approx(v, rel=1e-9)
+
+
+def test_grid_density_stays_within_its_bound(spark):
+    rng = np.random.default_rng(9)
+    # A broad cloud, a tight cluster far off, one pair a third of all rows share, and an outlier.
+    x = np.concatenate([rng.normal(30, 10, 1500), rng.normal(80, 0.01, 300), np.full(900, 12.5), [400.0]])
+    y = np.concatenate([0.8 * x[:1500] + rng.normal(5, 4, 1500), rng.normal(10, 0.01, 300), np.full(900, 14.0), [-50.0]])
+    df = pairs(spark, x, y)
+    exact = {r["row_index"]: r["density"] for r in kernel_density(df).collect()}
+    with_gaps = df.union(spark.createDataFrame([(10**6, None, 1.0), (10**6 + 1, 1.0, None)], df.schema))
+    got = {r["row_index"]: r["density"] for r in grid_density(with_gaps).collect()}
+    assert got.pop(10**6) is None and got.pop(10**6 + 1) is None
+    assert got.keys() == exact.keys()
+    assert max(abs(got[i] - exact[i]) for i in exact) <= 0.01 * max(exact.values())
+
+
+def test_grid_density_of_a_line_is_null(spark):
+    line = pairs(spark, [0.0, 1.0, 2.0], [0.0, 1.0, 2.0])
+    assert [r["density"] for r in grid_density(line).collect()] == [None] * 3
+    assert grid_density(line.limit(0)).count() == 0
