@@ -69,6 +69,11 @@ def with_reading_time(df: DataFrame) -> DataFrame:
     return timed.withColumn(READING_DATE, date_of(F.col(READING_TIME)))
 
 
+def time_columns(df: DataFrame) -> list[str]:
+    """The columns that give a table's reading time: itself where it is typed, else its text."""
+    return [READING_TIME] if READING_TIME in df.columns else [C.DATE_TEXT, C.TIME_TEXT]
+
+
 def with_station_key(df: DataFrame) -> DataFrame:
     return df.withColumn(STATION_KEY, station_key(C.SITE, C.LATITUDE, C.LONGITUDE))
 

@@ -35,12 +35,13 @@ def current_readings(typed: DataFrame, values) -> DataFrame:
 
 def daily_max_8h(readings: DataFrame, target: str = C.TARGET) -> DataFrame:
     """Highest eight-hour mean per station and day, and how many of the day's 24 windows
-    have at least six hours with a value. A window belongs to the day it starts in; each
-    hour is added to the eight windows that cover it, so no station is held in one task."""
-    hours = (readings.where(F.col(target) >= 0).groupBy(STATION_KEY, F.date_trunc("hour", READING_TIME).alias("hour"))
-             .agg(F.avg(target).alias("value")))
-    starts = F.expr(f"sequence(hour - INTERVAL {HOURS - 1} HOURS, hour, INTERVAL 1 HOUR)")
+    have at least six hours with a value. A window belongs to the GMT day it starts in; each
+    hour is added to the eight windows that cover it, so no station is held in one task.
+    Hours are counted from 1970 in GMT, so the session time zone plays no part."""
+    hour = F.floor(F.unix_seconds(READING_TIME) / 3600)
+    hours = readings.where(F.col(target) >= 0).groupBy(STATION_KEY, hour.alias("hour")).agg(F.avg(target).alias("value"))
+    starts = F.sequence(F.col("hour") - (HOURS - 1), F.col("hour"))
     windows = (hours.select(STATION_KEY, "value", F.explode(starts).alias("start")).groupBy(STATION_KEY, "start")
                .agg(F.count("*").alias("n"), F.avg("value").alias("mean")).where(F.col("n") >= FEWEST_HOURS))
-    return windows.groupBy(STATION_KEY, F.to_date("start").alias("date")).agg(
+    return windows.groupBy(STATION_KEY, F.date_from_unix_date(F.floor(F.col("start") / 24).cast("int")).alias("date")).agg(
         F.max("mean").alias("max_8h_ozone"), F.count("*").cast("int").alias("valid_windows"))

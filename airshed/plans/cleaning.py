@@ -98,7 +98,7 @@ def funnel_stages(df: DataFrame, features) -> DataFrame:
     for c in [C.TARGET, *features]:
         complete = complete & F.col(f"`{c}`").isNotNull()
     stage = F.when(~complete, "incomplete").when(F.col(C.TARGET) < 0, "negative")
-    series = [C.ROW_ID, C.TARGET, C.LATITUDE, C.LONGITUDE, C.DATE_TEXT, C.TIME_TEXT]
+    series = [C.ROW_ID, C.TARGET, C.LATITUDE, C.LONGITUDE, *K.time_columns(df)]
     staged = cut_lineage(num.select(*series, stage.alias("_stage")))
     counts = {r["_stage"]: r["count"] for r in staged.groupBy("_stage").count().collect()}
     kept = R.drop_stalled_runs(staged.where(F.col("_stage").isNull())).count()

@@ -15,7 +15,7 @@ from airshed.sources import tables as T
 def _clean_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Clean readings with the columns that place them in their station's series."""
     rows, _ = training_rows(spark, folder)
-    return rows.select(C.ROW_ID, C.TARGET, C.LATITUDE, C.LONGITUDE, C.DATE_TEXT, C.TIME_TEXT)
+    return rows.select(C.ROW_ID, C.TARGET, C.LATITUDE, C.LONGITUDE, *K.time_columns(rows))
 
 
 def previous_reading(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ missing where unreadable; the cleaning operators coerce the rest.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,18 +20,30 @@ from airshed.operators.schema import require_columns
 from airshed.session import join_small
 
 
+def _headed_csv(spark: SparkSession, path: str) -> DataFrame:
+    """All records of the files under ``path``, with the columns that every file has.
+
+    Cells are bound by position within a file, so files are read in groups with the same
+    header line, and the groups are put together by name."""
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0").select(
+        "value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("line"))
+    headers = (lines.groupBy("file").agg(F.min_by("value", "line").alias("header")).groupBy("header")
+               .agg(F.collect_list("file").alias("files")).orderBy("header").collect())
+    options = {"header": True, "inferSchema": False, "multiLine": True, "escape": '"', "enforceSchema": False}
+    read = lambda where: spark.read.options(**options).csv(where).withColumns(
+        {"_file": F.col("_metadata.file_path"), "_start": F.col("_metadata.file_block_start")})
+    groups = [read(h["files"]) for h in headers] if len(headers) > 1 else [read(path)]
+    shared = [c for c in groups[0].columns if all(c in g.columns for g in groups)]
+    return reduce(DataFrame.unionByName, [g.select([f"`{c}`" for c in shared]) for g in groups])
+
+
 def read_observation_csv(spark: SparkSession, path: str, row_id: str = C.ROW_ID) -> DataFrame:
     """The file's columns, plus a 0-based row position in file order.
 
     The position is built from each split's own row numbers plus the row counts of
     the splits before it, so no single task ever sees all rows.
     """
-    raw = (
-        spark.read.options(header=True, inferSchema=False, multiLine=True, escape='"', enforceSchema=False).csv(path)
-        .withColumn("_file", F.col("_metadata.file_path"))
-        .withColumn("_start", F.col("_metadata.file_block_start"))
-        .withColumn("_mid", F.monotonically_increasing_id())
-    )
+    raw = _headed_csv(spark, path).withColumn("_mid", F.monotonically_increasing_id())
     raw = raw.withColumns({c: parse_finite_text_number(F.col(c)) for c in (C.LATITUDE, C.LONGITUDE) if c in raw.columns})
     if row_id in raw.columns:
         return raw.withColumn(row_id, F.col(row_id).try_cast("long")).drop("_file", "_start", "_mid")

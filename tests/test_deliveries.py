@@ -38,3 +38,14 @@ def test_no_delivery_is_lost(spark, data_dir, tmp_path):
     assert merged.groupBy().sum("deliveries").first()[0] + left_out == total
     assert merged.select("station_key", "reading_time").distinct().count() == merged.count()
     assert jobs.daily_max_8h_ozone(spark, folder).count() > 0
+
+
+def test_days_are_gmt_in_any_session_time_zone(spark):
+    df = spark.createDataFrame([(h, _at(0), 1.0, 2.0, "a", _at(h), float(h), None) for h in range(40)], SCHEMA).persist()
+    want = sorted(D.daily_max_8h(df).collect())
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert sorted(D.daily_max_8h(df).collect()) == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

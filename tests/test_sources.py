@@ -61,7 +61,7 @@ def test_csv_delivery_runs_through_both_cleaning_jobs(spark, tmp_path):
     """Rows made up for the test, two of them with unreadable or odd cells."""
     from airshed import config as C
     from airshed.operators.schema import MissingColumnsError
-    from airshed.plans import cleaning
+    from airshed.plans import cleaning, series
 
     names = [C.CSV_HEADERS.get(c, c) for c in (*C.STATION_COLUMNS, C.TARGET, *C.TEMPO_FEATURES)]
     row = [" 0001", "40.5", "-3.25", "2024-01-02", "05:00", "31.5", *["1.5"] * 31]
@@ -75,6 +75,17 @@ def test_csv_delivery_runs_through_both_cleaning_jobs(spark, tmp_path):
     assert {(r["station_key"], r["latitude"], r["ozone"]) for r in got.collect()} == {
         ("1|40.500000|-3.250000", 40.5, 31.5), ('7, "old"\nsite|nan|nan', None, None), ("nan|nan|nan", None, 31.5)}
     assert cleaning.clean_for_training(spark, tables).count() == cleaning.clean_for_cv(spark, tables).count() == 13
+    # Series jobs and the funnel run on the loaded table as well; a reading without a place has no series.
+    assert series.previous_reading(spark, tables).count() == 12
+    assert [r["rows"] for r in cleaning.cleaning_funnel(spark, tables).collect()] == [14, 1, 0, 1, 12]
+
+    # More files, with their columns in another order and one column of their own.
+    df.withColumn("extra", F.lit("x")).select("extra", *[f"`{n}`" for n in names]).write.mode("append").options(
+        header=True, escape='"', ignoreLeadingWhiteSpace=False).csv(path)
+    twice = cleaning.load_csv_readings(spark, path, str(tmp_path / "twice"))
+    assert sorted(r["row_index"] for r in twice.collect()) == list(range(28))
+    columns = [c for c in got.columns if c != "row_index"]
+    assert twice.select(columns).exceptAll(got.select(columns)).exceptAll(got.select(columns)).count() == 0
 
     df.drop("O3", "Site Num").write.option("header", True).csv(str(tmp_path / "short"))
     with pytest.raises(MissingColumnsError, match="Site Num.*O3"):
