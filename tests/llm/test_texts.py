@@ -4,6 +4,7 @@ made up for the tests."""
 import math
 import random
 import re
+import time
 
 import pytest
 
@@ -145,15 +146,49 @@ def test_chats_round_trip(spark):
         assert sum(s.trained for s in r.segments) == sum(role == "assistant" for _, role, _ in want)
 
 
+LONG = "a sentence of the article itself " * 12 + "ends"
+
+
 @pytest.mark.parametrize("html,text", [
     ("<nav><ul><li><a href=x>Home</a></ul></nav><article><h1>T</h1><p>One <b>b</b>old&amp;\n new<p>Two</article><footer>F", "T One bold& new Two"),
     ("<body class='has-sidebar'><div id=cookie-notice>We use cookies</div><main>Text<aside>side</aside><div class=comments><p>nice</div></main>", "Text"),
     ("<article>a<script>var t='</p>';</script>b<style>p{}</style><form><input>mail</form></article>", "ab"),
-    ("<div>" + "word " * 40 + "</div><div class=ad>buy</div>", "word " * 39 + "word"), ("", ""), (None, ""), ("<p", "")])
+    ("<div>" + "word " * 40 + "</div><div class=ad>buy</div>", "word " * 39 + "word"), ("", ""), (None, ""), ("<p", ""),
+    # Titles, subheadings and short paragraphs stay where nothing marks the article.
+    (f"<nav>Home</nav><h1>Title</h1><p>Short.</p><h2>Sub</h2><p>{LONG}</p><p>End.</p>", f"Title Short. Sub {LONG} End."),
+    # Names that only share a word with those of surroundings mean something else.
+    (f"<article><p class=share-price>Up 3</p><section id=social-history><p>{LONG}</p><p>Yes.</p></section></article>", f"Up 3 {LONG} Yes."),
+    (f"<article><p>{LONG}</p><div class=share-buttons>Send it</div><ol id=commentList><li>{LONG}</ol></article>", LONG),
+    # Links in a row are a menu, a link by itself is text.
+    (f"<article><p>{LONG}</p><ul><li><a>Home</a><li><a>All our other news of today</a><li><a>About</a></ul><p>{LONG}</p><p><a>Source</a></p></article>", f"{LONG} {LONG} Source")])
 def test_main_text(html, text):
     assert pages.main_text(html) == text
 
 
+def test_blocks_match_a_plain_reading_of_the_rules():
+    """Pages made of marked pieces: the text must be the kept pieces in order."""
+    rng, page, want = random.Random(8), [], []
+    for i in range(300):
+        words = f"w{i} " * rng.choice([1, 3, 12, 60])
+        kind = rng.choice(["p", "h2", "li", "nav", "aside", "form", "comment", "script", "header"])
+        tag, name = ("div", " class=comments") if kind == "comment" else (kind, "")
+        page.append(f"<{tag}{name}>{words}</{tag}>")
+        want += words.split() if kind in ("p", "h2", "li") else []
+    assert pages.main_text("".join(page)).split() == want
+    inside = pages.main_text(f"<div>outside</div><main>{''.join(page)}</main>").split()
+    # A header inside the article belongs to it.
+    assert [w for w in inside if w in set(want)] == want and len(inside) > len(want) and "outside" not in inside
+
+
+@pytest.mark.parametrize("html", ["<b>" * 60_000 + "x", "<i><p>" + "<b>" * 60_000 + "</i>" * 60_000, "<div>" * 60_000 + "x</p>" * 30_000, "<div><p>x" * 30_000])
+def test_unclosed_tags_cost_linear_time(html):
+    start = time.process_time()
+    pages.main_text(html[: len(html) // 8])
+    middle = time.process_time()
+    pages.main_text(html)
+    assert time.process_time() - middle < 25 * (middle - start) + 0.5
+
+
 def test_pages_keep_their_columns(spark):
     got = pages.extract(spark.createDataFrame([(1, None, "old")], "page_id long, html string, text string")).collect()
     assert got == [(1, "")]
