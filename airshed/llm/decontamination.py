@@ -1,33 +1,38 @@
 """Benchmark passages inside documents, found with one Aho-Corasick automaton.
 
-Benchmark items are cut into windows of consecutive words. The automaton holds every
-window in normal form and scans each document's normal form once; word numbers lead from
-a match back to the place in the original text.
+Items and documents are compared word by word. The automaton does not hold every window of
+an item, only consecutive blocks of half a window: each window contains a whole block, and
+the item's words around a found block tell how far the passage goes. So it grows with the
+number of benchmark words, and every document is scanned once.
 """
 
 from __future__ import annotations
 
-import uuid
+import re
+import string
 from collections import defaultdict
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.llm import text as T
-from airshed.llm.scratch import without
+from airshed.llm.scratch import without_found
 from airshed.sources.tables import read_table
 
 WINDOW_WORDS = 13
 # A document is contaminated when at least one in this many of its words is hit.
 WORDS_PER_HIT = 20
-# Items of about this many bytes go into one automaton; more items take further scans.
-AUTOMATON_BYTES = 2_000_000
 
+_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _NORMAL = bytes(b if T.ALPHANUMERIC[b] else 32 for b in T.LOWER_ASCII.tolist())
-_automata: dict[str, ahocorasick.Automaton] = {}
+# Characters that stand for words: all but surrogates. The last one is for words of no item.
+_LETTERS = [*range(1, 0xD800), *range(0xE000, 0x10FFFF)]
+_OTHER = chr(0x10FFFF)
 
 
 def normal_words(text: str | None) -> list[bytes]:
@@ -35,91 +40,103 @@ def normal_words(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_NORMAL).split()
 
 
-def item_windows(items: list[tuple[object, str | None]], length: int) -> dict[str, tuple[int, tuple]]:
-    """Each window in normal form with its number of words and the ids of its items."""
-    found = defaultdict(set)
-    for key, text in items:
-        words = normal_words(text)
-        for i in range(max(1, len(words) - length + 1) if words else 0):
-            found[b" ".join([b"", *words[i : i + length], b""]).decode()].add(key)
-    return {w: (w.count(" ") - 1, tuple(keys)) for w, keys in found.items()}
-
-
-def _automaton(key: str, windows: dict) -> ahocorasick.Automaton:
-    """Built once per worker process and job."""
-    if key not in _automata:
-        _automata.clear()
-        built = ahocorasick.Automaton()
-        for window, value in windows.items():
-            built.add_word(window, value)
-        if windows:
-            built.make_automaton()
-        _automata[key] = built
-    return _automata[key]
-
-
-def _covered(matches: list[tuple[int, int]], ends: np.ndarray) -> list[dict[str, int]]:
-    """The word ranges that matches (last character, words) cover, merged."""
-    steps = np.zeros(len(ends) + 1, np.int64)
-    for at, n in matches:
-        last = int(np.searchsorted(ends, at)) + 1
-        steps[last - n] += 1
-        steps[last] -= 1
-    edges = np.flatnonzero(np.diff(np.cumsum(steps) > 0, prepend=False))
-    return [{"first": int(a), "end": int(b)} for a, b in edges.reshape(-1, 2)]
-
-
-def _scan(docs: DataFrame, windows: dict) -> DataFrame:
-    """Per document: its number of words, the word ranges that are hit and their items."""
-    shared, key = docs.sparkSession.sparkContext.broadcast(windows), uuid.uuid4().hex
-
-    def search(frames):
-        automaton = _automaton(key, shared.value)
-        for frame in frames:
-            sizes, hits, items = [], [], []
-            for text in frame["text"]:
-                words = normal_words(text)
-                found = list(automaton.iter(f" {b' '.join(words).decode()} ")) if words and len(automaton) else []
-                ends = np.cumsum([len(w.decode()) + 1 for w in words]) if found else None
-                sizes.append(len(words))
-                hits.append(_covered([(at, n) for at, (n, _) in found], ends) if found else [])
-                items.append(list({i for _, (_, keys) in found for i in keys if i is not None}))
-            yield pd.DataFrame({"id": frame["id"], "n_words": sizes, "hits": hits, "items": items})
-
-    return docs.mapInPandas(search, "id long, n_words long, hits array<struct<first:int,end:int>>, items array<string>")
+class Benchmark:
+    """The words of all items, and an automaton of their blocks with one character per word.
+
+    A benchmark of more distinct words than there are characters, about a million, shares
+    characters between words, so blocks are compared by their words once found."""
+
+    def __init__(self, items: list[tuple[str | None, str | None]], length: int) -> None:
+        self.length, self.codes = length, {}
+        self.items: list[tuple[str | None, list[bytes]]] = []
+        blocks, step = defaultdict(list), (length + 1) // 2
+        for key, words in dict.fromkeys((k, tuple(normal_words(t))) for k, t in items):
+            if not words:
+                continue
+            coded = "".join(self.codes.setdefault(w, chr(_LETTERS[len(self.codes) % len(_LETTERS)])) for w in words)
+            for at in range(0, len(words) - step + 1, step) if len(words) >= length else (0,):
+                blocks[coded[at : at + step] if len(words) >= length else coded].append((len(self.items), at))
+            self.items.append((key, list(words)))
+        self.automaton = ahocorasick.Automaton()
+        for block, places in blocks.items():
+            self.automaton.add_word(block, (len(block), places))
+        if blocks:
+            self.automaton.make_automaton()
+
+    def passages(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
+        """The word ranges that lie in an occurrence of a window, merged, and the ids of the windows' items."""
+        coded = "".join(map(self.codes.get, words, [_OTHER] * len(words)))
+        ranges, keys, done = [], set(), {}
+        for last, (size, places) in self.automaton.iter(coded) if len(self.automaton) else ():
+            for number, at in places:
+                key, item = self.items[number]
+                shift = last - size + 1 - at
+                if done.get((number, shift), 0) > last:
+                    continue
+                low, high = last - size + 1, last + 1
+                if words[low:high] != item[at : at + size]:
+                    continue
+                # How far document and item agree on both sides of the block.
+                while low > max(0, shift) and words[low - 1] == item[low - 1 - shift]:
+                    low -= 1
+                while high < min(len(words), shift + len(item)) and words[high] == item[high - shift]:
+                    high += 1
+                done[number, shift] = high
+                if high - low >= min(self.length, len(item)):
+                    ranges.append((low, high))
+                    keys.add(key)
+        merged: list[list[int]] = []
+        for low, high in sorted(ranges):
+            if merged and low <= merged[-1][1]:
+                merged[-1][1] = max(merged[-1][1], high)
+            else:
+                merged.append([low, high])
+        return [tuple(r) for r in merged], keys - {None}
+
+
+@lru_cache(maxsize=1)
+def _benchmark(items: tuple, length: int) -> Benchmark:
+    """Built once per worker process."""
+    return Benchmark(list(items), length)
 
 
 def benchmark_hits(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", item_col: str = "item_id",
                    text_col: str = "text", length: int = WINDOW_WORDS) -> DataFrame:
-    """One row per document: its id, ``n_words``, ``hits`` (word ranges that lie inside an
-    occurrence of a window), ``n_hit`` (words in them), ``items`` (ids, as sorted strings,
-    of items with an occurring window) and ``contaminated``.
+    """One row per document: its id, ``n_words``, ``hits`` (passages that lie inside an occurrence
+    of a window: words ``first`` to ``end``, characters ``start`` to ``stop`` of the original text,
+    the ends exclusive), ``n_hit`` (words in them), ``items`` (ids, as sorted strings, of items with
+    an occurring window) and ``contaminated``.
 
     A window is ``length`` consecutive words of an item, or all words of a shorter one.
     Both tables name their text column ``text_col``. Texts without words, null ones too,
     have no hits and no windows; items without an id are searched but not listed. Repeated
-    items count once. Items beyond AUTOMATON_BYTES are searched in further scans, so one
-    task holds a bounded automaton.
+    items count once, repeated documents each have a row. The items are sent to every task: a
+    benchmark is a table that people wrote, and takes about 100 bytes a word there.
     """
-    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    items = items.select(F.col(item_col).cast("string").alias("item"), F.col(text_col).alias("text")).where("text IS NOT NULL")
-    blocks = max(1, -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // AUTOMATON_BYTES))
-    scans = []
-    for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
-        scans.append(_scan(docs, item_windows([tuple(r) for r in part.collect()], length)))
-    found = scans[0]
-    if blocks > 1:
-        for more in scans[1:]:
-            found = found.union(more)
-        found = found.groupBy("id").agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("hits")).alias("hits"),
-                                        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
-    # Ranges of one scan are disjoint; those of several are summed up from left to right.
-    covered = F.aggregate(F.array_sort("hits"), F.struct(F.lit(0).alias("n"), F.lit(0).alias("at")), lambda done, hit: F.struct(
-        (done["n"] + F.greatest(F.lit(0), hit["end"] - F.greatest(done["at"], hit["first"]))).alias("n"),
-        F.greatest(done["at"], hit["end"]).alias("at")))
-    found = found.withColumn("n_hit", covered["n"].cast("long")).withColumn("items", F.array_sort("items"))
-    return found.select(F.col("id").alias(id_col), "n_words", "hits", "n_hit", "items",
+    held = items.select(F.col(item_col).cast("string"), text_col).where(F.col(text_col).isNotNull()).distinct()
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(sorted((tuple(r) for r in held.collect()), key=repr)))
+    names = ["id", "n_words", "hits", "n_hit", "items"]
+    passage = pa.list_(pa.struct([(k, pa.int32()) for k in ("first", "end", "start", "stop")]))
+
+    def search(batches):
+        benchmark = _benchmark(shared.value, length)
+        for batch in batches:
+            for first, last, _, _ in T.slices(batch.column(1)):
+                sizes, hits, found = [], [], []
+                for text in batch.column(1).slice(first, last - first).to_pylist():
+                    words = normal_words(text)
+                    ranges, keys = benchmark.passages(words)
+                    where = [m.span() for m in _WORD.finditer(text.translate(_LOWER))] if ranges else []
+                    sizes.append(len(words))
+                    hits.append([{"first": a, "end": b, "start": where[a][0], "stop": where[b - 1][1]} for a, b in ranges])
+                    found.append(sorted(keys))
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).slice(first, last - first), pa.array(sizes, pa.int64()), pa.array(hits, passage),
+                    pa.array([sum(h["end"] - h["first"] for h in x) for x in hits], pa.int64()), pa.array(found, pa.list_(pa.string()))], names)
+
+    found = docs.select(F.col(id_col).cast("long").alias("id"), text_col).mapInArrow(
+        search, "id long, n_words long, hits array<struct<first:int,end:int,start:int,stop:int>>, n_hit long, items array<string>")
+    return found.select(F.col("id").alias(id_col), *names[1:],
                         ((F.col("n_hit") > 0) & (F.col("n_hit") * WORDS_PER_HIT >= F.col("n_words"))).alias("contaminated"))
 
 
@@ -132,4 +149,4 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def without_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that are not contaminated by benchmark items."""
-    return without(docs, benchmark_hits(docs, items).where("contaminated"))
+    return without_found(docs, lambda keyed: benchmark_hits(keyed, items).where("contaminated"))

@@ -7,7 +7,8 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.llm.scratch import without
+from airshed.llm.scratch import Scratch, free_name
+from airshed.session import join_small
 from airshed.sources.tables import read_table
 
 
@@ -47,6 +48,15 @@ def latest_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_copies(docs: DataFrame, keep: str = "smallest") -> DataFrame:
-    """The documents that stay when each text is kept once, also where its row is repeated."""
-    kept = without(docs, duplicate_groups(docs, keep=keep).where("NOT kept"))
-    return kept.withColumn("text_sha256", F.sha2(ascii_lower("text"), 256)).dropDuplicates(["doc_id", "text_sha256"]).select(docs.columns)
+    """The documents that stay when each text is kept once. Rows go by id and text together, so
+    other texts under the same id stay; of rows that repeat both, one stays."""
+    sha = lambda: F.unhex(F.sha2(ascii_lower("text"), 256))
+    gone, same_text = free_name(docs, "gone"), free_name(docs, "sha")
+    scratch = Scratch(docs.sparkSession, "copies")
+    rows = duplicate_groups(docs, keep=keep).groupBy(F.col("doc_id").alias(gone), F.unhex("text_sha256").alias(same_text)).agg(
+        F.max("kept").alias("kept_"), F.count("*").alias("rows_"))
+    rows = scratch.keep(rows.where("NOT kept_ OR rows_ > 1"))
+    same = F.col("doc_id").eqNullSafe(F.col(gone)) & (sha() == F.col(same_text))
+    once = join_small(docs, rows.select(gone, same_text), same, "left_anti")
+    repeated = join_small(docs, rows.where("kept_").select(gone, same_text), same, "left_semi")
+    return once.unionByName(repeated.withColumn(same_text, sha()).dropDuplicates(["doc_id", same_text]).select(docs.columns))

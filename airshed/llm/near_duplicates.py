@@ -265,6 +265,8 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
-    """The documents that stay when each near-duplicate group keeps its smallest id; rows
-    without an id stay."""
-    return without(docs, near_duplicate_groups(docs, links=False, **settings).where("group_id <> doc_id"))
+    """The documents that stay when each near-duplicate group keeps its smallest id. Rows
+    without an id stay, and so do those that share an id, since their texts may differ."""
+    several = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    gone = near_duplicate_groups(docs, links=False, **settings).where("group_id <> doc_id")
+    return without(docs, gone.join(several, "doc_id", "left_anti"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.llm import text as T
-from airshed.llm.scratch import without
+from airshed.llm.scratch import without_found
 from airshed.sources.tables import read_table
 
 # Training uses at most this many labelled documents of either label.
@@ -161,4 +161,4 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The documents that the model does not predict to be toxic."""
-    return without(docs, score(docs, model).where("predicted = 1"))
+    return without_found(docs, lambda keyed: score(keyed, model).where("predicted = 1"))

@@ -51,12 +51,21 @@ def test_benchmark_windows_match_brute_force(spark):
         assert got[i].contaminated == (len(hit) > 0 and 20 * len(hit) >= len(own))
 
 
-def test_more_items_than_one_automaton_holds(spark, monkeypatch):
-    items = spark.createDataFrame([(i, f"alpha{i} beta{i} gamma{i}") for i in range(9)], "item_id long, text string")
-    docs = spark.createDataFrame([(1, "x alpha1 beta1 gamma1 alpha7 beta7 gamma7 y")], "doc_id long, text string")
-    one = decontamination.benchmark_hits(docs, items).select("n_hit", "items").collect()
-    monkeypatch.setattr(decontamination, "AUTOMATON_BYTES", 60)
-    assert decontamination.benchmark_hits(docs, items).select("n_hit", "items").collect() == one == [(6, ["1", "7"])]
+def test_hits_lead_to_the_original_text(spark):
+    item = "Alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron"
+    passage = item.upper().replace(" ", ", é", 1).replace("é", "")
+    rows = [(1, f"🙂 Öl -- {passage}! and more"), (1, "nothing here"), (None, item), (None, None), (2, item.replace("theta", "other")), (3, "x y " * 40_000 + item)]
+    docs, items = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([("a", item), ("a", item), ("b", "Öl")], "item_id string, text string")
+    got = decontamination.benchmark_hits(docs, items).collect()
+    assert [r.n_hit for r in got] == [16, 0, 15, 0, 0, 15] and got[0]["items"] == ["a", "b"]
+    assert [rows[0][1][h.start : h.stop] for h in got[0].hits] == [f"Öl -- {passage}"]
+    assert [rows[5][1][h.start : h.stop] for h in got[5].hits] == [item] and not got[5].contaminated
+
+
+def test_characters_shared_by_words_make_no_hits(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_LETTERS", [65, 66])
+    one = decontamination.Benchmark([("a", "u v w x y z " * 3), ("b", "v u")], 13)
+    assert one.passages(b"u v w x y z u v w x y z u x w v u".split()) == ([(0, 13), (15, 17)], {"a", "b"})
 
 
 def test_toxic_sentences_are_found(spark, docs):
@@ -126,8 +135,10 @@ def test_rates_reach_the_shares(docs):
     assert words["aa"] > 1.5 * words["zz"] and used["zz"] == pytest.approx(used["aa"], rel=0.1)
     assert got.where("rate < 0").count() == 0 and got.count() == docs.count()
     assert {r.rate for r in mixing.mixing_rates(docs, None, {}).collect()} == {1.0}
+    # A domain without a share keeps its part of the words, so here nothing changes.
+    assert all(r.rate == pytest.approx(1, abs=1e-3) for r in mixing.mixing_rates(docs, model, {"aa": 1}).collect())
     with pytest.raises(ValueError, match="zz"):
-        mixing.mixing_rates(docs, model, {"aa": 1})
+        mixing.mixing_rates(docs, model, {"aa": 1, "zz": 0})
     copies = mixing.mixed(docs, model, {"aa": 1, "zz": 1})
     assert copies.select("doc_id").distinct().count() == docs.count() < copies.count()
 
@@ -200,3 +211,33 @@ def test_stages_keep_the_columns(spark, data_dir):
         docs = stage(spark, docs, f"{data_dir}/sf0.001")
         assert docs.columns == start.columns
     assert 0 < docs.count() < start.count()
+
+
+def test_whole_pipeline_on_odd_rows(spark, scratch_dir):
+    """All rows are made up. Ids repeat or are missing, one language has no share, and columns
+    have names that the stages use themselves."""
+    rng = random.Random(6)
+    words = [f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in "lmnrs"]
+    text = lambda n: " ".join(rng.choices(words, k=n))
+    item, shared, near = text(30), text(80), text(100).split()
+    rows = [(i, text(60), "en" if i % 3 else "de") for i in range(60)]
+    rows += [(100, shared, "en"), (101, shared.upper(), "en"), (101, text(50), "it"), (None, shared, None), (None, text(40), "fr"), (102, rows[0][1], "en")]
+    rows += [(5, rows[5][1], "de"), (200, " ".join(near), "en"), (201, " ".join([*near[:-1], "changed"]), "en"), (202, item + " " + text(20), "es"), (203, None, "en"), (204, "", "en")]
+    clashing = "gone string, sha string, rate string, copy string, text_sha256 string"
+    table = spark.createDataFrame([(*r, *"abcde") for r in rows], f"doc_id long, text string, lang string, {clashing}")
+    save = lambda name, df: df.write.parquet(f"{scratch_dir}/{name}.parquet")
+    save("documents", table)
+    save("labels", spark.createDataFrame([(i, 1, 0) for i in range(20)], "doc_id long, quality int, toxic int"))
+    save("benchmark", spark.createDataFrame([("q", item)], "item_id string, text string"))
+    got = corpus_pipeline.run(spark, scratch_dir).where("copy_ = 1").collect()
+    assert all((r.gone, r.sha, r.rate, r.copy, r.text_sha256) == tuple("abcde") for r in got)
+    left = sorted(((r.doc_id, r.text) for r in got), key=str)
+    lost = {(101, shared.upper()), (None, shared), (102, rows[0][1]), (201, rows[-4][1]), (202, rows[-3][1]), (204, "")}
+    want = {(i, t) for i, t, _ in rows} - lost
+    assert (203, None) in left and left == sorted(want, key=str)
+
+
+def test_pipeline_on_empty_tables(spark, data_dir, scratch_dir):
+    for name in ("documents", "labels", "benchmark"):
+        spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").limit(0).write.parquet(f"{scratch_dir}/{name}.parquet")
+    assert corpus_pipeline.run(spark, scratch_dir).count() == 0
