@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.llm import decontamination, exact_duplicates, mixing, near_duplicates, toxicity
-from airshed.llm.scratch import Scratch
+from airshed.llm.scratch import Scratch, cleaned_up
 from airshed.sources.tables import read_table
 
 
@@ -49,9 +49,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Applies every stage to the folder's documents, each written before the next reads it."""
+    """Applies every stage to the folder's documents, each written before the next reads it.
+    Tables that a stage needed on its way, and its input, are deleted once its output is written."""
     scratch = Scratch(spark, "corpus")
     docs = read_table(spark, folder, "documents")
     for _, stage in STAGES:
-        docs = scratch.keep(stage(spark, docs, folder))
+        with cleaned_up():
+            kept = scratch.keep(stage(spark, docs, folder))
+        scratch.drop(docs)
+        docs = kept
     return docs
