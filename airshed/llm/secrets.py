@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.llm import text as T
+from airshed.llm.scratch import Scratch, by_use
 from airshed.sources.tables import read_table
 
 # Kinds of spans, in the order of those that start together.
@@ -73,10 +74,10 @@ def common_identifiers(docs: DataFrame, text_col: str = "text", size: int = DICT
                     yield flush()
         yield flush()
 
-    words = (docs.select(text_col).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-             .where("n > 1").orderBy(F.desc("n"), "word").limit(size // 5).collect())
+    words = docs.select(text_col).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
+    common, _ = by_use(Scratch(docs.sparkSession, "identifiers").keep(words), size // 5)
     kept, used = [], 0
-    for row in words:
+    for row in sorted(common.collect(), key=lambda r: (-r["n"], r["word"])):
         used += len(row["word"].encode()) + 1
         if used > size:
             break
