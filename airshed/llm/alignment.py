@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airshed.llm import text as T
-from airshed.llm.scratch import Scratch
+from airshed.llm.scratch import Scratch, by_use
 from airshed.sources.tables import read_table
 
 # How byte-level BPE vocabularies split a text before merging.
@@ -180,17 +180,14 @@ def link_counts(pairs: DataFrame) -> DataFrame:
     return counts.withColumn("best", F.col("n") == F.max("n").over(Window.partitionBy("b")))
 
 
-def link_support(pairs: DataFrame, counts: DataFrame, scratch: Scratch, limit: int = BROADCAST_PAIRS) -> DataFrame:
+def link_support(pairs: DataFrame, counts: DataFrame, limit: int = BROADCAST_PAIRS) -> DataFrame:
     """Per ``row``: ``n_best``, its links whose pair is the best of its ``b``, and
     ``count_sum``, the corpus counts of all its links. The ``limit`` commonest pairs, which
     hold most links, are looked up in a broadcast table; only links of rarer ones are shuffled."""
-    common = counts
-    if counts.count() > limit:
-        common = scratch.keep(counts.orderBy(F.desc("n"), "a", "b").limit(limit))
+    common, rare = by_use(counts, limit)
     found = pairs.join(F.broadcast(common), ["a", "b"])
-    if common is not counts:
-        rest = counts.join(F.broadcast(common), ["a", "b"], "left_anti")
-        found = found.unionByName(pairs.join(F.broadcast(common), ["a", "b"], "left_anti").join(rest, ["a", "b"]))
+    if rare is not None:
+        found = found.unionByName(pairs.join(F.broadcast(common), ["a", "b"], "left_anti").join(rare, ["a", "b"]))
     return found.groupBy("row").agg(F.sum(F.when(F.col("best"), F.col("uses")).otherwise(0)).alias("n_best"),
                                     F.sum(F.col("uses") * F.col("n")).alias("count_sum"))
 
@@ -204,7 +201,7 @@ def supported_alignments(docs: DataFrame, byte_bpe: str, piece_bpe: str, limit:
         F.monotonically_increasing_id().alias("row"), "id", "n_a", "n_b", "n_groups", "n_links", digest, "pair_a", "pair_b", "uses"))
     pairs = (rows.select("row", F.explode(F.arrays_zip("pair_a", "pair_b", "uses")).alias("pair"))
              .select("row", F.col("pair.pair_a").alias("a"), F.col("pair.pair_b").alias("b"), "pair.uses"))
-    support = link_support(pairs, scratch.keep(link_counts(pairs)), scratch, limit)
+    support = link_support(pairs, scratch.keep(link_counts(pairs)), limit)
     zero = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
     return rows.join(support, "row", "left").select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links",
                                                     zero("n_best"), zero("count_sum"), "groups_sha256")
