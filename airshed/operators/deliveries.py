@@ -3,11 +3,23 @@ daily ozone maximum over it."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed import config as C
+from airshed.functions.keys import trimmed
 from airshed.operators.clean import READING_TIME, STATION_KEY
+from airshed.session import join_small
+
+DAY_SECONDS = 86_400
+EARTH_RADIUS_KM = 6371.0
+# Stations further apart than this tell nothing about each other.
+REACH_KM = 500.0
+# Eight-hour means above this many ppb exceed the ozone standard, which rests on this highest daily value.
+STANDARD_PPB = 70
+STANDARD_RANK = 4
 
 HOURS = 8
 FEWEST_HOURS = 6
@@ -45,3 +57,75 @@ def daily_max_8h(readings: DataFrame, target: str = C.TARGET) -> DataFrame:
                .agg(F.count("*").alias("n"), F.avg("value").alias("mean")).where(F.col("n") >= FEWEST_HOURS))
     return windows.groupBy(STATION_KEY, F.date_from_unix_date(F.floor(F.col("start") / 24).cast("int")).alias("date")).agg(
         F.max("mean").alias("max_8h_ozone"), F.count("*").cast("int").alias("valid_windows"))
+
+
+def fill_gaps(readings: DataFrame, column: str = C.SATELLITE_FEATURE) -> DataFrame:
+    """Interpolates missing values of a column in time, between a station's nearest readings with
+    a value if they are at most a day apart, and adds ``filled``. Needs one row per station and time.
+
+    Windows hold one station's day; values of the days around it are copied in, since nothing
+    further away can be used."""
+    seconds, day = F.unix_seconds(READING_TIME), F.floor(F.unix_seconds(READING_TIME) / DAY_SECONDS)
+    own = readings.withColumns({"_day": day, "_own": F.lit(True)})
+    lent = readings.where(F.col(column).isNotNull()).select(
+        STATION_KEY, READING_TIME, column, F.explode(F.array(day - 1, day + 1)).alias("_day"), F.lit(False).alias("_own"))
+    order = Window.partitionBy(STATION_KEY, "_day").orderBy(READING_TIME)
+    known = F.when(F.col(column).isNotNull(), F.struct(seconds.alias("t"), F.col(column).alias("v")))
+    near = own.unionByName(lent, allowMissingColumns=True).withColumns({
+        "_a": F.last(known, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1)),
+        "_b": F.first(known, ignorenulls=True).over(order.rowsBetween(1, Window.unboundedFollowing))}).where("_own")
+    a, b = F.col("_a"), F.col("_b")
+    between = a["v"] + (b["v"] - a["v"]) * (seconds - a["t"]) / (b["t"] - a["t"])
+    between = F.greatest(F.least(between, F.greatest(a["v"], b["v"])), F.least(a["v"], b["v"]))
+    gap = F.col(column).isNull() & F.coalesce(b["t"] - a["t"] <= DAY_SECONDS, F.lit(False))
+    return near.withColumn("filled", gap).withColumn(column, F.when(F.col("filled"), between).otherwise(F.col(column))).select(*readings.columns, "filled")
+
+
+def county_report(daily: DataFrame, sites: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per county and year how daily ozone maxima (see ``daily_max_8h``) compare with the standard,
+    and the stations whose county is unknown. ``sites`` has a station key, ``site_id`` and
+    ``county_code``; of repeated keys the latest entry counts."""
+    county = trimmed("county_code")
+    known = sites.groupBy(STATION_KEY).agg(F.max_by(F.when(county != "", county), "site_id").alias("county_code"))
+    placed = join_small(daily, known, STATION_KEY, "left")
+    rows = placed.where("county_code IS NOT NULL").withColumn("year", F.year("date"))
+    above = F.round("max_8h_ozone", 3) > STANDARD_PPB
+    # A station has one value a day, so a year's list is short.
+    rank = F.get(F.sort_array(F.collect_list("max_8h_ozone"), asc=False), F.lit(STANDARD_RANK - 1))
+    fourth = rows.groupBy("county_code", "year", STATION_KEY).agg(rank.alias("fourth")).groupBy("county_code", "year").agg(
+        F.count("*").alias("stations"), F.max("fourth").alias("fourth_highest_ppb"))
+    days = rows.groupBy("county_code", "year", "date").agg(F.max(above.cast("int")).alias("above")).groupBy("county_code", "year").agg(
+        F.count("*").alias("days"), F.sum("above").alias("exceedance_days"))
+    report = fourth.join(days, ["county_code", "year"]).select(
+        "county_code", "year", "stations", "days", "exceedance_days", "fourth_highest_ppb")
+    return report, placed.where("county_code IS NULL").select(STATION_KEY).distinct()
+
+
+def _interpolate(table: pa.Table) -> pa.Table:
+    """Predictions for all stations of one time, each from the others."""
+    lat, lon, value = (table[c].to_numpy() for c in ("latitude", "longitude", "observed_ozone_ppb"))
+    lat, lon = np.radians(lat), np.radians(lon)
+    stations, predicted = np.zeros(len(value), np.int64), np.full(len(value), np.nan)
+    for start in range(0, len(value), 1000):
+        part = slice(start, start + 1000)
+        half = np.sin((lat[part, None] - lat) / 2) ** 2 + np.cos(lat[part, None]) * np.cos(lat) * np.sin((lon[part, None] - lon) / 2) ** 2
+        away = 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.clip(half, 0, 1)))
+        weight = np.where(away <= REACH_KM, 1 / np.maximum(away, 1) ** 2, 0)
+        weight[np.arange(weight.shape[0]), start + np.arange(weight.shape[0])] = 0
+        stations[part], total = (weight > 0).sum(axis=1), weight.sum(axis=1)
+        low, high = (f(np.where(weight > 0, value, e), axis=1) for f, e in ((np.min, np.inf), (np.max, -np.inf)))
+        predicted[part] = np.where(total > 0, np.clip(weight @ value / np.where(total > 0, total, 1), low, high), np.nan)
+    return pa.table({STATION_KEY: table[STATION_KEY], READING_TIME: table[READING_TIME], "observed_ozone_ppb": table["observed_ozone_ppb"],
+                     "stations": pa.array(stations), "predicted_ozone_ppb": pa.array(predicted, from_pandas=True)})
+
+
+def interpolated_from_others(readings: DataFrame, target: str = C.TARGET) -> DataFrame:
+    """Each reading with the mean of the other stations' readings of the same time within REACH_KM,
+    weighted by the inverse square of the distance, and their number. Places are those in the
+    station key. One task holds one time, which has a row per station at most."""
+    place = F.split(STATION_KEY, r"\|")
+    at = lambda back: F.element_at(place, back).cast("double")
+    rows = readings.where(F.col(target) >= 0).select(
+        STATION_KEY, READING_TIME, F.col(target).alias("observed_ozone_ppb"), at(-2).alias("latitude"), at(-1).alias("longitude"))
+    return rows.groupBy(READING_TIME).applyInArrow(
+        _interpolate, f"{STATION_KEY} string, {READING_TIME} timestamp, observed_ozone_ppb double, stations long, predicted_ozone_ppb double")

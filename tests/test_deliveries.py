@@ -1,4 +1,7 @@
 import datetime as dt
+import math
+
+import pytest
 
 from airshed.operators import deliveries as D
 from airshed.plans import deliveries as jobs
@@ -49,3 +52,38 @@ def test_days_are_gmt_in_any_session_time_zone(spark):
         assert sorted(D.daily_max_8h(df).collect()) == want
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_gaps_are_filled_from_readings_a_day_apart_at_most(spark):
+    values = {0: 10.0, 1: None, 20: None, 24: 34.0, 30: None, 49: 5.0, 50: None, 60: None, 73: 5.0, 90: None}
+    rows = [(h, _at(0), 1.0, 2.0, "a", _at(h), 1.0, v) for h, v in values.items()] + [(99, _at(0), 1.0, 2.0, "b", _at(1), 1.0, None)]
+    got = {r.row_index: (r.t2m, r.filled) for r in D.fill_gaps(spark.createDataFrame(rows, SCHEMA), "t2m").collect()}
+    assert got == {0: (10.0, False), 1: (11.0, True), 20: (30.0, True), 24: (34.0, False), 30: (None, False), 49: (5.0, False), 50: (5.0, True),
+                   60: (5.0, True), 73: (5.0, False), 90: (None, False), 99: (None, False)}
+
+
+def test_county_report_matches_a_plain_count(spark):
+    day = lambda n: dt.date(2023, 1, 1) + dt.timedelta(days=n)
+    daily = [("a", day(i), float(60 + 3 * i)) for i in range(6)] + [("b", day(i), 70.0004) for i in range(3)] + [("c", day(0), 99.0), ("a", day(400), 1.0), ("d", day(1), 1.0)]
+    sites = [(1, "a", "old"), (2, "a", "X "), (3, "b", "X"), (4, "c", " ")]
+    report, unknown = D.county_report(spark.createDataFrame(daily, "station_key string, date date, max_8h_ozone double"),
+                                      spark.createDataFrame(sites, "site_id long, station_key string, county_code string"))
+    assert sorted(map(tuple, report.collect())) == [("X", 2023, 2, 6, 2, 66.0), ("X", 2024, 1, 1, 0, None)]
+    assert {r[0] for r in unknown.collect()} == {"c", "d"}
+
+
+def test_interpolation_uses_other_stations_only(spark):
+    keys = ["1|40.000000|-3.000000", "2|41.000000|-3.000000", "3|40.000000|-2.000000", "4|60.000000|20.000000", "5|40.000000|-3.000001"]
+    rows = [(i, _at(0), 1.0, 2.0, k, _at(0), 10.0 * i, None) for i, k in enumerate(keys)] + [(9, _at(0), 1.0, 2.0, keys[1], _at(1), 7.0, None)]
+    got = {(r.station_key, r.reading_time): r for r in D.interpolated_from_others(spark.createDataFrame(rows, SCHEMA)).collect()}
+
+    def km(a, b):
+        (p, q), (u, v) = ([math.radians(float(x)) for x in k.split("|")[1:]] for k in (a, b))
+        return 6371 * math.acos(min(1.0, math.sin(p) * math.sin(u) + math.cos(p) * math.cos(u) * math.cos(q - v)))
+
+    for i, key in enumerate(keys):
+        near = [(1 / max(1.0, km(key, k)) ** 2, 10.0 * j) for j, k in enumerate(keys) if j != i and km(key, k) <= 500]
+        want = sum(w * v for w, v in near) / sum(w for w, _ in near) if near else None
+        assert got[key, _at(0)].stations == len(near)
+        assert got[key, _at(0)].predicted_ozone_ppb == (want if want is None else pytest.approx(want, rel=1e-5))
+    assert got[keys[1], _at(1)].stations == 0
