@@ -43,7 +43,7 @@ def require_columns(df: DataFrame, names, what: str = "required") -> None:
     present = set(df.columns)
     missing = [n for n in dict.fromkeys(names) if n not in present]
     if missing:
-        raise MissingColumnsError(f"Missing {what} columns: {missing}")
+        raise MissingColumnsError(f"the table lacks {len(missing)} {what} column(s): {', '.join(missing)}")
 
 
 def feature_set_rows(feature_sets: DataFrame, observations: DataFrame, name: str = "TEMPO") -> DataFrame:

@@ -89,7 +89,7 @@ def run_protocol(rows: DataFrame, features, protocol: str, params: C.TreeParams,
         extra = [F.count_distinct(K.STATION_KEY).alias("n_validation_site_locations")]
     profile = S.fold_profile(folded, {"temporal": "dates", "spatial": "stations"}.get(protocol))
     for r in profile.orderBy("fold").collect():
-        log.info("%s fold %s train=%s val=%s", protocol, r["fold"], r["n_train"], r["n_validation"])
+        log.info("%s folds: number %s is scored on %s rows by a model of the other %s", protocol, r["fold"], r["n_validation"], r["n_train"])
     stamp = work_stamp(folded, features, params, k, budget)
     oof = oof_predict(folded, features, params, k, posixpath.join(output, protocol, "oof", stamp), budget)
     sinks.write_predictions(oof.where(F.col("predicted_ozone_ppb").isNotNull()),
