@@ -13,6 +13,7 @@ from airshed import config as C
 from airshed.operators import deliveries as D
 from airshed.operators import metrics as M
 from airshed.operators.clean import STATION_KEY, typed_observations, with_station_key
+from airshed.operators.copies import copied_weather
 from airshed.session import job_folder
 from airshed.sources import sinks
 from airshed.sources import tables as T
@@ -75,3 +76,11 @@ def interpolation_baseline(spark: SparkSession, folder: str, output: str | None
     scored = rows.where("predicted_ozone_ppb IS NOT NULL").withColumnsRenamed({"observed_ozone_ppb": M.OBSERVED, "predicted_ozone_ppb": M.PREDICTED})
     sinks.write_result_table(M.regression_metrics(scored), posixpath.join(output, "metrics"))
     return rows
+
+
+def near_duplicate_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings that carry the weather of a distant station, in the regular table and in the one whose
+    covariates were joined anew: they show where a join upstream went wrong, before a model learns from it."""
+    found = [copied_weather(T.read_table(spark, folder, name)).select(F.lit(name).alias("source"), C.ROW_ID, "match_row_index")
+             for name in (T.OBSERVATIONS, T.REJOINED)]
+    return found[0].unionByName(found[1])

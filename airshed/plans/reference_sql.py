@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what the deterministic jobs return.
 
 Each constant is a complete query over views named like the tables
-(station_hours, feature_sets, feature_labels). Tests run them in DuckDB and
+(station_hours, rejoined_hours, feature_sets, feature_labels). Tests run them in DuckDB and
 compare with the Spark jobs; they share the cleaning steps below, written once
 as common table expressions.
 """
@@ -294,6 +294,17 @@ UNION ALL
 SELECT * FROM ({_stalled_requests("scoring_feed")})
 """
 
+_WEATHER = ", ".join(f"{_text_number(c) if c in TEXT_COLUMNS else c}::DOUBLE AS {c}" for c in C.WEATHER_FEATURES)
+_SAME = " + ".join(f"coalesce(isfinite(a.{c}) AND a.{c} = b.{c}, false)::INT" for c in C.WEATHER_FEATURES)
+# Readings that share 14 of 16 values share at least one of any three.
+_WEATHER_PAIRS = " UNION ALL ".join(f"""
+  SELECT a.source, a.row_index, b.row_index AS other FROM weather a JOIN weather b ON a.source = b.source AND a.{c} = b.{c}
+  WHERE {_SAME} >= 14 AND (abs(a.latitude - b.latitude) > 0.25 OR abs(a.longitude - b.longitude) > 0.25)""" for c in ("t2m", "sp", "u10"))
+NEAR_DUPLICATE_READINGS_SQL = f"""WITH delivered AS (
+  SELECT 'station_hours' AS source, * FROM station_hours UNION ALL BY NAME SELECT 'rejoined_hours' AS source, * FROM rejoined_hours),
+weather AS (SELECT source, row_index, latitude, longitude, {_WEATHER} FROM delivered WHERE isfinite(latitude) AND isfinite(longitude))
+SELECT source, row_index, min(other) AS match_row_index FROM ({_WEATHER_PAIRS}) GROUP BY ALL"""
+
 # Query name -> reference SQL, for the jobs these constants describe.
 BY_QUERY = {
     "scan_required_columns": SCAN_REQUIRED_COLUMNS_SQL,
@@ -330,6 +341,7 @@ BY_QUERY = {
     "fitted_line_folds": FITTED_LINE_FOLDS_SQL,
     "fold_feature_drift": FOLD_FEATURE_DRIFT_SQL,
     "stalled_runs_scoring": STALLED_RUNS_SCORING_SQL,
+    "near_duplicate_readings": NEAR_DUPLICATE_READINGS_SQL,
     "stream_typed_observations": STAGE_TYPED_OBSERVATIONS_SQL,
     "stream_clean_readings": CLEAN_FOR_TRAINING_SQL,
     "stream_stalled_runs": DROP_STALLED_RUNS_SQL,

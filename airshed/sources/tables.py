@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airshed import config as C
 
 OBSERVATIONS = "station_hours"
+REJOINED = "rejoined_hours"
 SCORING = "scoring_hours"
 SCORING_FEED = "scoring_feed"
 FEATURE_SETS = "feature_sets"

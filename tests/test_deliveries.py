@@ -1,9 +1,12 @@
 import datetime as dt
 import math
+import random
 
 import pytest
 
+from airshed import config as C
 from airshed.operators import deliveries as D
+from airshed.operators.copies import copied_weather
 from airshed.plans import deliveries as jobs
 
 SCHEMA = "row_index long, received_at timestamp, latitude double, longitude double, station_key string, reading_time timestamp, ozone double, t2m double"
@@ -87,3 +90,26 @@ def test_interpolation_uses_other_stations_only(spark):
         assert got[key, _at(0)].stations == len(near)
         assert got[key, _at(0)].predicted_ozone_ppb == (want if want is None else pytest.approx(want, rel=1e-5))
     assert got[keys[1], _at(1)].stations == 0
+
+
+def test_copied_weather_matches_all_pairs(spark):
+    draw, nan = random.Random(4), float("nan")
+    feeds = [[float(draw.randint(0, 3)) for _ in C.WEATHER_FEATURES] for _ in range(4)]
+    rows = []
+    for i in range(300):
+        values = list(feeds[min(draw.randint(0, 8), 3)])
+        for _ in range(draw.randint(0, 3)):
+            values[draw.randrange(16)] = draw.choice([None, nan, float("inf"), -0.0, 0.0, 7.0])
+        # Places on the border of a cell are not beyond it.
+        rows.append((i, draw.choice([10.0, 10.25, 10.5, None, nan]), draw.choice([-3.0, -3.25, -2.75]), *values))
+    schema = "row_index long, latitude double, longitude double, " + ", ".join(f"{c} double" for c in C.WEATHER_FEATURES)
+
+    def copies(a, b):
+        same = sum(x is not None and math.isfinite(x) and x == y for x, y in zip(a[3:], b[3:]))
+        placed = all(r[1] is not None and math.isfinite(r[1]) for r in (a, b))
+        return same >= 14 and placed and (abs(a[1] - b[1]) > 0.25 or abs(a[2] - b[2]) > 0.25)
+
+    want = {a[0]: min(m) for a in rows if (m := [b[0] for b in rows if copies(a, b)])}
+    df = spark.createDataFrame(rows, schema)
+    assert 20 < len(want) < 300 and {tuple(r) for r in copied_weather(df).collect()} == set(want.items())
+    assert copied_weather(df.limit(0)).count() == 0

@@ -7,11 +7,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from airshed.plans import cleaning, diagnostics, folds, series, streams, weighting
+from airshed.plans import cleaning, deliveries, diagnostics, folds, series, streams, weighting
 from airshed.plans.reference_sql import BY_QUERY
 
-MODULES = (cleaning, series, folds, weighting, diagnostics, streams)
-TABLES = ("station_hours", "feature_sets", "feature_labels", "scoring_hours", "scoring_feed")
+MODULES = (cleaning, series, folds, weighting, diagnostics, streams, deliveries)
+TABLES = ("station_hours", "rejoined_hours", "feature_sets", "feature_labels", "scoring_hours", "scoring_feed")
 
 
 def job(name):
