@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from airshed import config as C
@@ -78,43 +78,50 @@ def with_station_key(df: DataFrame) -> DataFrame:
     return df.withColumn(STATION_KEY, station_key(C.SITE, C.LATITUDE, C.LONGITUDE))
 
 
-def rule_counts(df: DataFrame, features, target: str = C.TARGET, need_time: bool = False) -> dict:
-    """Rows loaded and dropped at the first failing rule, in one aggregate pass."""
-    cols = [target, *features]
-    num = numeric_view(df, features, target)
+def _rule_counters(features, target: str) -> list:
+    """Aggregates over a numeric view: rows loaded, and rows dropped at the first failing rule."""
     complete = F.lit(True)
-    for c in cols:
+    for c in [target, *features]:
         complete = complete & F.col(f"`{c}`").isNotNull()
-    if need_time:
-        num = with_reading_time(num)
-        complete = complete & F.col(READING_TIME).isNotNull()
-    negative = F.col(target) < 0
-    row = num.agg(
-        F.count(F.lit(1)).alias("loaded"),
-        F.count_if(~complete).alias("incomplete"),
-        F.count_if(complete & negative).alias("negative"),
-    ).first()
-    return row.asDict()
+    return [F.count(F.lit(1)).alias("loaded"), F.count_if(~complete).alias("incomplete"),
+            F.count_if(complete & (F.col(target) < 0)).alias("negative")]
+
+
+def rule_counts(df: DataFrame, features, target: str = C.TARGET) -> dict:
+    """Rows loaded and dropped at the first failing rule, in one aggregate pass."""
+    return numeric_view(df, features, target).agg(*_rule_counters(features, target)).first().asDict()
 
 
 def clean_training_rows(df: DataFrame, features, keep_negative: bool = False,
-                        target: str = C.TARGET, log_counts: bool = False) -> DataFrame:
+                        target: str = C.TARGET, counts: Observation | None = None) -> DataFrame:
     """The training job's cleaning: numbers coerced, rows with any missing or
     non-finite target or feature dropped, negatives dropped unless kept.
 
-    Other columns are carried along unchanged so later steps can use them.
+    Other columns are carried along unchanged so later steps can use them. ``counts``
+    receives what ``rule_counts`` returns from the pass that first reads the result.
     """
     require_columns(df, [*features, target], "feature/target")
-    if log_counts:
-        counts = rule_counts(df, features, target)
-        log.info("cleaning %s readings: %s lack a value, %s have a negative %s (%s)", counts["loaded"], counts["incomplete"],
-                 counts["negative"], target, "kept" if keep_negative else "removed")
-    out = complete_rows(numeric_view(df, features, target), [target, *features])
+    num = numeric_view(df, features, target)
+    if counts is not None:
+        num = num.observe(counts, *_rule_counters(features, target))
+    out = complete_rows(num, [target, *features])
     if not keep_negative:
         out = nonnegative_target(out, target)
     return out
 
 
+def log_rule_counts(counts: dict, keep_negative: bool = False, target: str = C.TARGET) -> None:
+    log.info("cleaning %s readings: %s lack a value, %s have a negative %s (%s)", counts["loaded"], counts["incomplete"],
+             counts["negative"], target, "kept" if keep_negative else "removed")
+
+
+def _missing_shares(features, target: str) -> list:
+    """Per candidate column the share of rows without a usable value."""
+    missing = {c: is_missing_or_nan(F.col(f"`{c}`")) for c in [*features, target]}
+    missing |= {c: F.col(c).isNull() for c in (READING_TIME, STATION_KEY)}
+    return [F.avg(m.cast("double")).alias(c) for c, m in missing.items()]
+
+
 def missing_profile(df: DataFrame, features, target: str = C.TARGET, top: int | None = 20) -> DataFrame:
     """Share of null-or-NaN values per required column before any row is dropped.
 
@@ -122,36 +129,39 @@ def missing_profile(df: DataFrame, features, target: str = C.TARGET, top: int |
     Infinity counts as present. Returns the ``top`` worst, descending, ties by name.
     """
     num = with_station_key(with_reading_time(coerce_numbers(df, [target, *features])))
-    candidates = [*features, target]
-    aggs = [F.avg(is_missing_or_nan(F.col(f"`{c}`")).cast("double")).alias(c) for c in candidates]
-    aggs.append(F.avg(F.col(READING_TIME).isNull().cast("double")).alias(READING_TIME))
-    aggs.append(F.avg(F.col(STATION_KEY).isNull().cast("double")).alias(STATION_KEY))
-    wide = num.agg(*aggs)
-    names = [*candidates, READING_TIME, STATION_KEY]
+    wide = num.agg(*_missing_shares(features, target))
+    names = [*features, target, READING_TIME, STATION_KEY]
     long = wide.unpivot([], names, "column_name", "missing_fraction")
     ordered = long.orderBy(F.desc("missing_fraction"), F.asc("column_name"))
     return ordered.limit(top) if top else ordered
 
 
-def clean_cv_rows(df: DataFrame, features, target: str = C.TARGET, min_rows: int = 10,
-                  log_counts: bool = False) -> DataFrame:
+def clean_cv_rows(df: DataFrame, features, target: str = C.TARGET, profile: Observation | None = None) -> DataFrame:
     """The cross-validation job's cleaning: as training, plus a parsed reading time;
-    adds reading_date and station_key. Fails when fewer than ``min_rows`` remain."""
+    adds reading_date and station_key. ``profile`` receives each column's share of missing
+    values (see ``missing_profile``) from the pass that first reads the result."""
     require_columns(df, [*features, target], "feature/target")
     typed = READING_TIME in df.columns
     require_columns(df, [c for c in C.STATION_COLUMNS if not (typed and c in (C.DATE_TEXT, C.TIME_TEXT))], "station")
-    if log_counts:
-        profile = {r["column_name"]: r["missing_fraction"] for r in missing_profile(df, features, target, top=None).collect()}
-        log.info("readings with a usable time: %.6f", 1.0 - profile[READING_TIME])
-        for name, frac in sorted(profile.items(), key=lambda kv: (-kv[1], kv[0]))[:20]:
-            log.info("missing %s: %.6f", name, frac)
-    out = with_station_key(with_reading_time(numeric_view(df, features, target)))
-    out = complete_rows(out, [target, *features, READING_TIME])
-    out = nonnegative_target(out, target)
-    n = out.limit(min_rows).count()
-    if n < min_rows:
-        raise ValueError(f"cross-validation needs {min_rows} clean readings, found {n}; see the missing fractions in the log")
-    return out
+    if profile is None:
+        out = with_station_key(with_reading_time(numeric_view(df, features, target)))
+    else:
+        coerced = with_station_key(with_reading_time(coerce_numbers(df, [target, *features])))
+        out = nonfinite_to_null(coerced.observe(profile, *_missing_shares(features, target)), [target, *features])
+    return nonnegative_target(complete_rows(out, [target, *features, READING_TIME]), target)
+
+
+def log_missing_shares(shares: dict) -> None:
+    log.info("readings with a usable time: %.6f", 1.0 - (shares[READING_TIME] or 0.0))
+    for name, share in sorted(shares.items(), key=lambda kv: (-(kv[1] or 0.0), kv[0]))[:20]:
+        log.info("missing %s: %.6f", name, share or 0.0)
+
+
+def require_rows(rows: DataFrame, least: int = 10) -> None:
+    """Fail when fewer than ``least`` clean readings remain for cross-validation."""
+    n = rows.limit(least).count()
+    if n < least:
+        raise ValueError(f"cross-validation needs {least} clean readings, found {n}; see the missing fractions in the log")
 
 
 def typed_observations(df: DataFrame, features=C.TEMPO_FEATURES, target: str = C.TARGET) -> DataFrame:

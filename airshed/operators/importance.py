@@ -3,8 +3,8 @@ are shuffled among the rows, other columns unchanged.
 
 Each feature gets its own seeded permutation: recipients are ranked by one row
 hash, donors by a per-feature hash, and rank r receives the value of the donor
-ranked r. All features are scored in one pass over an exploded table instead of
-one job per feature.
+ranked r. All features are scored in one pass, each row once per feature, without
+copies of the row.
 """
 
 from __future__ import annotations
@@ -48,16 +48,18 @@ def permutation_importance(df: DataFrame, features, scorer: Scorer, target: str
     difference is taken per row before averaging, so a feature the model ignores
     gives exactly 0.
     """
+    features = list(features)
     base = scorer(df).select(row_id, target, *[f"`{f}`" for f in features], F.col("predicted").alias("_p0"))
-    perm = permuted_values(df, features, seed, row_id)
-    variants = base.join(perm, row_id)
-    swapped = variants.withColumns({
-        f: F.when(F.col("feature") == F.lit(f), F.col("value")).otherwise(F.col(f"`{f}`")) for f in features
-    })
-    scored = scorer(swapped)
-    e0 = F.col(target) - F.col("_p0")
-    e1 = F.col(target) - F.col("predicted")
-    return scored.groupBy("feature").agg(F.avg(e1 * e1 - e0 * e0).alias("inc_mse"))
+    # All of a row's permuted values arrive together, so its features are shuffled once.
+    permuted = permuted_values(df, features, seed, row_id).groupBy(row_id).agg(
+        *[F.max(F.when(F.col("feature") == f, F.col("value"))).alias(f"_v{i}") for i, f in enumerate(features)])
+    rows, e0 = base.join(permuted, row_id), F.col(target) - F.col("_p0")
+    for i, f in enumerate(features):
+        e1 = F.col(target) - F.col("predicted")
+        scored = scorer(rows.withColumnsRenamed({f: "_own", f"_v{i}": f}))
+        rows = scored.withColumn(f"_rise{i}", e1 * e1 - e0 * e0).drop("predicted", f).withColumnRenamed("_own", f)
+    rises = rows.agg(*[F.avg(f"_rise{i}").alias(f) for i, f in enumerate(features)])
+    return rises.unpivot([], [f"`{f}`" for f in features], "feature", "inc_mse")
 
 
 def importance_ranking(importance: DataFrame, labels: DataFrame | None = None, top: int | None = None) -> DataFrame:

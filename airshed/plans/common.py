@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from airshed import config as C
 from airshed.operators import clean as K
@@ -28,6 +28,7 @@ def training_rows(spark: SparkSession, folder: str, feature_set: str = "TEMPO",
 
     ``sample_rows`` draws an exact random sample of delivered rows first, for quick
     runs; ``materialise`` writes the rows once for jobs that pass over them repeatedly.
+    ``log_counts`` does so too, and counts what each rule drops in the same pass.
     """
     from airshed.operators.runs import drop_stalled_runs
     from airshed.operators.splits import exact_sample
@@ -36,19 +37,23 @@ def training_rows(spark: SparkSession, folder: str, feature_set: str = "TEMPO",
     raw = T.observations(spark, folder)
     if sample_rows is not None:
         raw = exact_sample(raw, sample_rows)
-    rows = K.clean_training_rows(raw, features, keep_negative, log_counts=log_counts)
+    counts = Observation() if log_counts else None
+    rows = K.clean_training_rows(raw, features, keep_negative, counts=counts)
+    if log_counts:
+        rows = stage(rows)
+        K.log_rule_counts(counts.get, keep_negative)
     if drop_stalled:
         before, rows = rows, drop_stalled_runs(rows)
         if log_counts:
             log.info("stalled sensors: %s readings removed", before.count() - rows.count())
-    return (stage(rows) if materialise else rows), features
+    return (stage(rows) if materialise and (drop_stalled or not log_counts) else rows), features
 
 
 def cv_rows(spark: SparkSession, folder: str, feature_set: str = "TEMPO", log_counts: bool = False,
             materialise: bool = False, sample_rows: int | None = None) -> tuple[DataFrame, list[str]]:
     """Rows of the cross-validation job's cleaning (with reading time, date and station key).
 
-    ``sample_rows`` draws an exact random sample of delivered rows first, for quick runs.
+    The options are those of ``training_rows``. Fails when fewer than ten readings remain.
     """
     from airshed.operators.splits import exact_sample
 
@@ -56,8 +61,14 @@ def cv_rows(spark: SparkSession, folder: str, feature_set: str = "TEMPO", log_co
     raw = T.observations(spark, folder)
     if sample_rows is not None:
         raw = exact_sample(raw, sample_rows)
-    rows = K.clean_cv_rows(raw, features, log_counts=log_counts)
-    return (stage(rows) if materialise else rows), features
+    profile = Observation() if log_counts else None
+    rows = K.clean_cv_rows(raw, features, profile=profile)
+    if log_counts or materialise:
+        rows = stage(rows)
+    if log_counts:
+        K.log_missing_shares(profile.get)
+    K.require_rows(rows)
+    return rows, features
 
 
 def stage(rows: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from airshed.plans.common import cv_rows, stage
 from airshed.sources import tables as T
 
 PROTOCOLS = ("random", "temporal", "spatial")
+SCORED = (C.ROW_ID, K.READING_DATE, K.STATION_KEY, C.TARGET, M.OBSERVED, M.PREDICTED)
 
 
 def with_reference_prediction(df: DataFrame) -> DataFrame:
@@ -30,8 +31,7 @@ def with_reference_prediction(df: DataFrame) -> DataFrame:
 
 
 def _scored(spark: SparkSession, folder: str, materialise: bool = True) -> DataFrame:
-    rows, _ = cv_rows(spark, folder, "TEMPO")
-    rows = with_reference_prediction(rows).select(C.ROW_ID, K.READING_DATE, K.STATION_KEY, C.TARGET, M.OBSERVED, M.PREDICTED)
+    rows = with_reference_prediction(cv_rows(spark, folder, "TEMPO")[0]).select(*SCORED)
     return stage(rows) if materialise else rows
 
 
@@ -173,7 +173,9 @@ def write_result_tables(spark: SparkSession, folder: str, output: str | None = N
     from airshed.session import job_folder
     from airshed.sources.sinks import write_tables
 
-    scored = _scored(spark, folder)
+    rows, features = cv_rows(spark, folder, "TEMPO")
+    rows = stage(rows.select(C.ROW_ID, K.READING_DATE, K.STATION_KEY, C.TARGET, *features))
+    scored = with_reference_prediction(rows).select(*SCORED)
     tables = {}
     overall = []
     for protocol in PROTOCOLS:
@@ -182,6 +184,7 @@ def write_result_tables(spark: SparkSession, folder: str, output: str | None = N
         tables[f"fold_metrics_{protocol}"] = m.where(F.col("fold") > 0)
         overall.append(m.where(F.col("fold") == 0))
     tables["overall_metrics"] = overall[0].unionByName(overall[1]).unionByName(overall[2])
-    tables["permutation_importance"] = importance_ranking(spark, folder)
+    importance = permutation_importance(rows.select(C.ROW_ID, C.TARGET, *features), features, reference_scorer)
+    tables["permutation_importance"] = rank_importance(importance, T.feature_labels(spark, folder))
     tables["trials"] = spark.createDataFrame([], TRIAL_SCHEMA)
     return write_tables(tables, output or job_folder(spark, "result_tables", folder, inputs=(folder,)))
