@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed import config as C
@@ -21,13 +21,18 @@ BLOCKS = 4
 PLACE = ["latitude", "longitude"]
 
 
-def _apart(by: list[str], rows: DataFrame) -> DataFrame:
-    """The values of ``by`` that occur at places too far apart for one grid cell."""
-    spread = rows.groupBy(*by).agg(*[(F.max(c) - F.min(c)).alias(c) for c in PLACE])
-    return spread.where(" OR ".join(f"{c} > {CELL_DEGREES}" for c in PLACE)).select(*by)
+def _apart(rows: DataFrame, by: str, *more: Column) -> DataFrame:
+    """The values of ``by`` that occur at places too far apart for one grid cell, with more aggregates."""
+    spread = rows.groupBy(by).agg(*[(F.max(c) - F.min(c)).alias(c) for c in PLACE], *more)
+    return spread.where(" OR ".join(f"{c} > {CELL_DEGREES}" for c in PLACE)).drop(*PLACE)
 
 
-def _least_elsewhere(rows: DataFrame, by: list[str]) -> DataFrame:
+def _wide_hash(*columns) -> Column:
+    """A hash of 128 bits, wide enough to stand for the values themselves."""
+    return F.struct(*[F.xxhash64(F.lit(i), *columns).alias(f"h{i}") for i in range(2)])
+
+
+def _least_elsewhere(rows: DataFrame, by: str) -> DataFrame:
     """Adds ``match``: the least ``first`` among the rows with the same ``by`` that lie more than a
     cell away, or null. Needs one row per ``by`` and place.
 
@@ -38,9 +43,9 @@ def _least_elsewhere(rows: DataFrame, by: list[str]) -> DataFrame:
         # A border stands before the rows that lie on it, since they are not beyond it.
         steps.append(F.struct(F.lit(way).alias("way"), (at - CELL_DEGREES).alias("at"), F.lit(False).alias("row"), F.lit(None).cast("long").alias("seen")))
         steps.append(F.struct(F.lit(way).alias("way"), at.alias("at"), F.lit(True).alias("row"), F.col("first").alias("seen")))
-    walked = rows.select(*by, *PLACE, F.explode(F.array(*steps)).alias("step")).select(*by, *PLACE, "step.*")
-    along = Window.partitionBy(*by, "way").orderBy("at", "row").rowsBetween(Window.unboundedPreceding, 0)
-    return walked.withColumn("match", F.min("seen").over(along)).where("NOT row").groupBy(*by, *PLACE).agg(F.min("match").alias("match"))
+    walked = rows.select(by, *PLACE, F.explode(F.array(*steps)).alias("step")).select(by, *PLACE, "step.*")
+    along = Window.partitionBy(by, "way").orderBy("at", "row").rowsBetween(Window.unboundedPreceding, 0)
+    return walked.withColumn("match", F.min("seen").over(along)).where("NOT row").groupBy(by, *PLACE).agg(F.min("match").alias("match"))
 
 
 def copied_weather(readings: DataFrame, features=C.WEATHER_FEATURES, row_id: str = C.ROW_ID) -> DataFrame:
@@ -69,14 +74,19 @@ def copied_weather(readings: DataFrame, features=C.WEATHER_FEATURES, row_id: str
         whole = sum((v.isNull().cast("int") for v in values), F.lit(0)) == 0
         keys.append(F.when(whole, F.xxhash64(F.lit(number), *values)))
     keyed = spots.select("*", F.explode(F.array_compact(F.array(*keys))).alias("key"))
-    suspects = join_small(keyed, cut_lineage(_apart(["key"], keyed)), "key", "left_semi").drop("key").distinct()
+    suspects = join_small(keyed, cut_lineage(_apart(keyed, "key")), "key", "left_semi").drop("key").distinct()
+    suspects = cut_lineage(suspects.withColumn("spot", F.monotonically_increasing_id()))
 
     left_out = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in combinations(range(n), MAY_DIFFER)])
     shared = F.filter("weather", lambda _, at: (at != F.col("out.i")) & (at != F.col("out.j")))
     choices = (suspects.select("*", F.explode(left_out).alias("out")).withColumn("shared", shared)
-               .where(~F.exists("shared", lambda v: v.isNull())))
-    choices = cut_lineage(choices)
-    by = ["out", "shared"]
-    found = _least_elsewhere(choices.groupBy(*by, *PLACE).agg(F.min("first").alias("first")), by).where("match IS NOT NULL")
-    copies = choices.join(found, [*by, *PLACE]).groupBy("weather", *PLACE).agg(F.min("match").alias("match_row_index"))
+               .where(~F.exists("shared", lambda v: v.isNull()))
+               .select("spot", "first", *PLACE, _wide_hash("out", "shared").alias("key")))
+    # Full copies meet under every choice; of groups with the same members one is enough.
+    members = [F.bit_xor(F.xxhash64(F.lit(i), "spot")).alias(f"members{i}") for i in range(2)]
+    groups = _apart(choices, "key", *members).groupBy("members0", "members1").agg(F.min("key").alias("key")).select("key")
+    choices = cut_lineage(join_small(choices, cut_lineage(groups), "key", "left_semi"))
+    found = _least_elsewhere(choices.groupBy("key", *PLACE).agg(F.min("first").alias("first")), "key").where("match IS NOT NULL")
+    least = choices.join(found, ["key", *PLACE]).groupBy("spot").agg(F.min("match").alias("match_row_index"))
+    copies = suspects.join(least, "spot").select("weather", *PLACE, "match_row_index")
     return join_small(rows, cut_lineage(copies), ["weather", *PLACE]).select(row_id, "match_row_index")
