@@ -6,6 +6,7 @@ import pytest
 from airshed.operators import metrics as M
 from airshed.operators.density import grid_density, kernel_density
 from airshed.operators.quantiles import approx_quantile, exact_quantile
+from airshed.operators.splits import exact_sample
 
 
 def pairs(spark, obs, pred):
@@ -88,6 +89,16 @@ def test_kernel_density_blocks_match_direct_formula(spark):
         assert got[i] == pytest.approx(v, rel=1e-9)
 
 
+def test_kernel_density_of_a_random_sample(spark):
+    rng = np.random.default_rng(5)
+    sample = exact_sample(pairs(spark, rng.normal(40, 10, 300), rng.normal(30, 5, 300)), 100)
+    got = kernel_density(sample, block_rows=30).collect()
+    assert len(got) == 100
+    plain = spark.createDataFrame([r[:3] for r in got], "row_index long, observed double, predicted double")
+    want = {r["row_index"]: r["density"] for r in kernel_density(plain).collect()}
+    assert {r["row_index"]: r["density"] for r in got} == pytest.approx(want, rel=1e-9)
+
+
 def test_grid_density_stays_within_its_bound(spark):
     rng = np.random.default_rng(9)
     # A broad cloud, a tight cluster far off, one pair a third of all rows share, and an outlier.
