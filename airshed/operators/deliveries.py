@@ -17,6 +17,8 @@ DAY_SECONDS = 86_400
 EARTH_RADIUS_KM = 6371.0
 # Stations further apart than this tell nothing about each other.
 REACH_KM = 500.0
+# So many stations at most are compared with their neighbours at once.
+BLOCK_ROWS = 500
 # Eight-hour means above this many ppb exceed the ozone standard, which rests on this highest daily value.
 STANDARD_PPB = 70
 STANDARD_RANK = 4
@@ -101,20 +103,35 @@ def county_report(daily: DataFrame, sites: DataFrame) -> tuple[DataFrame, DataFr
     return report, placed.where("county_code IS NULL").select(STATION_KEY).distinct()
 
 
+def _blocks(places: np.ndarray):
+    """Blocks of rows that lie close together, each with all rows that may be within REACH_KM of one
+    of them. ``places`` are points on a sphere of radius 1, where no chord is longer than its arc."""
+    reach = REACH_KM / EARTH_RADIUS_KM
+    cells = np.floor(places * (2 / reach)) if len(places) > BLOCK_ROWS else np.zeros((len(places), 1))
+    cell = np.unique(cells, axis=0, return_inverse=True)[1].ravel()
+    order = np.argsort(cell, kind="stable")
+    for rows in np.split(order, np.flatnonzero(np.diff(cell[order])) + 1):
+        low, high = places[rows].min(axis=0) - reach, places[rows].max(axis=0) + reach
+        others = np.flatnonzero(~((places < low) | (places > high)).any(axis=1))
+        for start in range(0, len(rows), BLOCK_ROWS):
+            yield rows[start:start + BLOCK_ROWS], others
+
+
 def _interpolate(table: pa.Table) -> pa.Table:
     """Predictions for all stations of one time, each from the others."""
     lat, lon, value = (table[c].to_numpy() for c in ("latitude", "longitude", "observed_ozone_ppb"))
     lat, lon = np.radians(lat), np.radians(lon)
+    places = np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=1)
     stations, predicted = np.zeros(len(value), np.int64), np.full(len(value), np.nan)
-    for start in range(0, len(value), 1000):
-        part = slice(start, start + 1000)
-        half = np.sin((lat[part, None] - lat) / 2) ** 2 + np.cos(lat[part, None]) * np.cos(lat) * np.sin((lon[part, None] - lon) / 2) ** 2
-        away = 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.clip(half, 0, 1)))
+    for rows, others in _blocks(places):
+        chord = sum((places[rows, None, k] - places[others, k]) ** 2 for k in range(3))
+        away = 2 * EARTH_RADIUS_KM * np.arcsin(np.clip(np.sqrt(chord) / 2, 0, 1))
         weight = np.where(away <= REACH_KM, 1 / np.maximum(away, 1) ** 2, 0)
-        weight[np.arange(weight.shape[0]), start + np.arange(weight.shape[0])] = 0
-        stations[part], total = (weight > 0).sum(axis=1), weight.sum(axis=1)
-        low, high = (f(np.where(weight > 0, value, e), axis=1) for f, e in ((np.min, np.inf), (np.max, -np.inf)))
-        predicted[part] = np.where(total > 0, np.clip(weight @ value / np.where(total > 0, total, 1), low, high), np.nan)
+        weight[rows[:, None] == others] = 0
+        near, total, known = weight > 0, weight.sum(axis=1), value[others]
+        stations[rows] = near.sum(axis=1)
+        low, high = np.where(near, known, np.inf).min(axis=1, initial=np.inf), np.where(near, known, -np.inf).max(axis=1, initial=-np.inf)
+        predicted[rows] = np.where(total > 0, np.clip(weight @ known / np.where(total > 0, total, 1), low, high), np.nan)
     return pa.table({STATION_KEY: table[STATION_KEY], READING_TIME: table[READING_TIME], "observed_ozone_ppb": table["observed_ozone_ppb"],
                      "stations": pa.array(stations), "predicted_ozone_ppb": pa.array(predicted, from_pandas=True)})
 

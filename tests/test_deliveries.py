@@ -2,6 +2,8 @@ import datetime as dt
 import math
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from airshed import config as C
@@ -113,3 +115,19 @@ def test_copied_weather_matches_all_pairs(spark):
     df = spark.createDataFrame(rows, schema)
     assert 20 < len(want) < 300 and {tuple(r) for r in copied_weather(df).collect()} == set(want.items())
     assert copied_weather(df.limit(0)).count() == 0
+
+
+def test_blocks_of_stations_predict_as_all_pairs_do(monkeypatch):
+    draw = np.random.default_rng(8)
+    n = 700
+    lat, lon = draw.uniform(25, 49, n), draw.uniform(-179, 179, n) // 8 * 8 + draw.uniform(0, 3, n)
+    lat[5] = np.nan
+    table = pa.table({"station_key": [str(i) for i in range(n)], "reading_time": [_at(0)] * n, "latitude": lat, "longitude": lon,
+                      "observed_ozone_ppb": draw.uniform(0, 90, n)})
+    places = np.stack([np.cos(np.radians(lat)) * np.cos(np.radians(lon)), np.cos(np.radians(lat)) * np.sin(np.radians(lon)), np.sin(np.radians(lat))], axis=1)
+    assert sum(len(rows) * len(others) for rows, others in D._blocks(places)) < n * n / 4
+    blocks = D._interpolate(table).to_pandas()
+    monkeypatch.setattr(D, "BLOCK_ROWS", n)
+    whole = D._interpolate(table).to_pandas()
+    assert blocks["stations"].tolist() == whole["stations"].tolist() and blocks["stations"].max() > 5
+    np.testing.assert_allclose(blocks["predicted_ozone_ppb"], whole["predicted_ozone_ppb"], rtol=1e-12)
