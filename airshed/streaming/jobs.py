@@ -35,7 +35,7 @@ from airshed.operators.clean import READING_TIME
 from airshed.operators.runs import ONE_HOUR_SECONDS, SECONDS_PER_DAY, STATION, constant_runs, located_rows
 from airshed.operators.schema import require_columns
 from airshed.plans.cleaning import stage_table
-from airshed.session import BROADCAST_ROW_LIMIT, cut_lineage, delete_path, path_exists
+from airshed.session import BROADCAST_ROW_LIMIT, cut_lineage, delete_path, keep_methods_compilable, path_exists
 from airshed.sources.sinks import folder_done
 
 log = logging.getLogger("airshed.streaming")
@@ -47,6 +47,7 @@ STATION_BUCKETS = 16
 
 def delivery_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """A Parquet file (or folder of files) read as a stream, oldest file first."""
+    keep_methods_compilable(spark)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("latestFirst", False)
     if files_per_batch:
@@ -103,7 +104,6 @@ def clean_stream(spark: SparkSession, source: str, output: str, features=C.TEMPO
         df.sparkSession.createDataFrame([(batch_id, counts["loaded"], counts["incomplete"], counts["negative"])],
                                         "batch long, loaded long, incomplete long, negative long") \
             .write.mode("overwrite").parquet(_batch_path(counts_root, batch_id))
-        df.unpersist()
 
     _run(stream.writeStream.foreachBatch(batch), posixpath.join(output, "checkpoint"))
     return spark.read.parquet(clean_root).select(*keep)
@@ -173,9 +173,28 @@ def publish_decisions(spark: SparkSession, partitions: str, table: str) -> None:
 def _stage_decisions(spark: SparkSession, new: DataFrame, table: str, partitions: str, change: str,
                      min_length: int) -> None:
     """Write the partitions that the new rows change, then the change in kept rows."""
+    new = cut_lineage(new.withColumn("kept", F.lit(None).cast("boolean")).select(*DECISION_COLUMNS))
+    existing = read_decisions(spark, table, DECISION_SCHEMA)
+    if existing is None:
+        # Nothing was decided before, so every row is new and there is nothing around the batch.
+        _decide(new.dropDuplicates([C.ROW_ID]), min_length).write.mode("overwrite").parquet(partitions)
+        before = 0
+    else:
+        before = _revise(new, existing, partitions, min_length)
+    after = spark.read.schema(DECISION_SCHEMA).parquet(partitions).where("kept").count()
+    spark.range(1).select(F.lit(after - before).cast("long").alias("kept_change")).write.mode("overwrite").parquet(change)
+
+
+def _decide(rows: DataFrame, min_length: int) -> DataFrame:
+    runs = constant_runs(rows.drop("kept"))
+    return runs.withColumn("kept", F.col("run_length") < F.lit(min_length)).select(*DECISION_COLUMNS)
+
+
+def _revise(new: DataFrame, existing: DataFrame, partitions: str, min_length: int) -> int:
+    """Write the partitions of earlier decisions that the new rows change; returns how many rows
+    were kept in them."""
     margin = margin_days(min_length)
     keys = [*STATION, BUCKET, UTC_DAY]
-    new = new.withColumn("kept", F.lit(None).cast("boolean")).select(*DECISION_COLUMNS)
     station_days = new.select(*STATION, BUCKET, UTC_DAY).distinct()
     update = cut_lineage(_around(station_days, margin))
     context = cut_lineage(_around(station_days, 2 * margin))
@@ -189,24 +208,16 @@ def _stage_decisions(spark: SparkSession, new: DataFrame, table: str, partitions
     def by_keys(big: DataFrame, side: DataFrame, on, how: str) -> DataFrame:
         return big.join(F.broadcast(side) if small else side, on, how)
 
-    existing = read_decisions(spark, table, DECISION_SCHEMA)
-    if existing is None:
-        rows = new
-    else:
-        days = [r[0] for r in context_parts.select(UTC_DAY).distinct().limit(DAY_FILTER_LIMIT + 1).collect()]
-        if len(days) <= DAY_FILTER_LIMIT:
-            existing = existing.where(F.col(UTC_DAY).isin(days))
-        rows = by_keys(existing, context_parts, [UTC_DAY, BUCKET], "left_semi").unionByName(new)
+    days = [r[0] for r in context_parts.select(UTC_DAY).distinct().limit(DAY_FILTER_LIMIT + 1).collect()]
+    if len(days) <= DAY_FILTER_LIMIT:
+        existing = existing.where(F.col(UTC_DAY).isin(days))
+    rows = by_keys(existing, context_parts, [UTC_DAY, BUCKET], "left_semi").unionByName(new)
     rows = cut_lineage(rows.dropDuplicates([C.ROW_ID]))
 
-    reach = by_keys(rows, context, keys, "left_semi").drop("kept")
-    runs = constant_runs(reach).withColumn("kept", F.col("run_length") < F.lit(min_length))
-    decided = by_keys(runs, update, keys, "left_semi").select(*DECISION_COLUMNS)
+    decided = by_keys(_decide(by_keys(rows, context, keys, "left_semi"), min_length), update, keys, "left_semi")
     untouched = by_keys(by_keys(rows, update_parts, [UTC_DAY, BUCKET], "left_semi"), update, keys, "left_anti")
-    decided.unionByName(untouched.select(*DECISION_COLUMNS)).write.mode("overwrite").parquet(partitions)
-    after = spark.read.schema(DECISION_SCHEMA).parquet(partitions).where("kept").count()
-    before = 0 if existing is None else by_keys(existing, update_parts, [UTC_DAY, BUCKET], "left_semi").where("kept").count()
-    spark.range(1).select(F.lit(after - before).cast("long").alias("kept_change")).write.mode("overwrite").parquet(change)
+    decided.select(*DECISION_COLUMNS).unionByName(untouched.select(*DECISION_COLUMNS)).write.mode("overwrite").parquet(partitions)
+    return by_keys(existing, update_parts, [UTC_DAY, BUCKET], "left_semi").where("kept").count()
 
 
 def stalled_stream(spark: SparkSession, source: str, output: str, features=C.TEMPO_FEATURES,
@@ -224,17 +235,15 @@ def stalled_stream(spark: SparkSession, source: str, output: str, features=C.TEM
         s = df.sparkSession
         while published:  # a new batch starts only after the last one is recorded as done
             delete_path(s, posixpath.join(published.pop(), "partitions"))
-        df = df.persist()
-        survivors = K.clean_training_rows(df, features)
         counts = K.rule_counts(df, features)
-        s.createDataFrame([(batch_id, counts["loaded"], counts["incomplete"], counts["negative"], survivors.count())],
+        survivors = counts["loaded"] - counts["incomplete"] - counts["negative"]
+        s.createDataFrame([(batch_id, counts["loaded"], counts["incomplete"], counts["negative"], survivors)],
                           "batch long, loaded long, incomplete long, negative long, survivors long") \
             .write.mode("overwrite").parquet(_batch_path(paths["counts"], batch_id))
         staging = _batch_path(paths["staging"], batch_id)
-        if revise_decisions(s, placed_readings(survivors, buckets), paths["decisions"], staging, min_length):
+        if revise_decisions(s, placed_readings(K.clean_training_rows(df, features), buckets), paths["decisions"], staging, min_length):
             published.append(staging)
         publish_funnel(s, paths)
-        df.unpersist()
 
     _run(stream.writeStream.foreachBatch(batch), posixpath.join(output, "checkpoint"))
     return paths
