@@ -98,7 +98,6 @@ def clean_stream(spark: SparkSession, source: str, output: str, features=C.TEMPO
     keep = [C.ROW_ID, C.TARGET, *features, C.LATITUDE, C.LONGITUDE, C.SITE]
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
         K.clean_training_rows(df, features).select(*keep).write.mode("overwrite").parquet(_batch_path(clean_root, batch_id))
         counts = K.rule_counts(df, features)
         df.sparkSession.createDataFrame([(batch_id, counts["loaded"], counts["incomplete"], counts["negative"])],
