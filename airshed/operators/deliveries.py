@@ -66,9 +66,9 @@ def fill_gaps(readings: DataFrame, column: str = C.SATELLITE_FEATURE) -> DataFra
     a value if they are at most a day apart, and adds ``filled``. Needs one row per station and time.
 
     Windows hold one station's day; values of the days around it are copied in, since nothing
-    further away can be used."""
+    further away can be used. They carry the column alone; the others are joined to the result."""
     seconds, day = F.unix_seconds(READING_TIME), F.floor(F.unix_seconds(READING_TIME) / DAY_SECONDS)
-    own = readings.withColumns({"_day": day, "_own": F.lit(True)})
+    own = readings.select(STATION_KEY, READING_TIME, column).withColumns({"_day": day, "_own": F.lit(True)})
     lent = readings.where(F.col(column).isNotNull()).select(
         STATION_KEY, READING_TIME, column, F.explode(F.array(day - 1, day + 1)).alias("_day"), F.lit(False).alias("_own"))
     order = Window.partitionBy(STATION_KEY, "_day").orderBy(READING_TIME)
@@ -80,7 +80,8 @@ def fill_gaps(readings: DataFrame, column: str = C.SATELLITE_FEATURE) -> DataFra
     between = a["v"] + (b["v"] - a["v"]) * (seconds - a["t"]) / (b["t"] - a["t"])
     between = F.greatest(F.least(between, F.greatest(a["v"], b["v"])), F.least(a["v"], b["v"]))
     gap = F.col(column).isNull() & F.coalesce(b["t"] - a["t"] <= DAY_SECONDS, F.lit(False))
-    return near.withColumn("filled", gap).withColumn(column, F.when(F.col("filled"), between).otherwise(F.col(column))).select(*readings.columns, "filled")
+    filled = near.select(STATION_KEY, READING_TIME, gap.alias("filled"), F.when(gap, between).otherwise(F.col(column)).alias(column))
+    return readings.drop(column).join(filled, [STATION_KEY, READING_TIME]).select(*readings.columns, "filled")
 
 
 def county_report(daily: DataFrame, sites: DataFrame) -> tuple[DataFrame, DataFrame]:
