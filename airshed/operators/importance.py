@@ -23,16 +23,26 @@ Scorer = Callable[[DataFrame], DataFrame]
 
 def permuted_values(df: DataFrame, features, seed: int = C.SEED, row_id: str = C.ROW_ID) -> DataFrame:
     """(row id, feature, value): the value each row receives in that feature's permutation."""
+    given = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f"_v{i}").alias("value")) for i, f in enumerate(features)])
+    return permuted_rows(df, features, seed, row_id).select(row_id, F.explode(given).alias("s")).select(row_id, "s.*")
+
+
+def permuted_rows(df: DataFrame, features, seed: int = C.SEED, row_id: str = C.ROW_ID) -> DataFrame:
+    """(row id, ``_v0``, ``_v1``...): what each row receives in the permutation of each feature.
+
+    A row has one rank as recipient for all features, so the donors of a rank are put together
+    first and only one row per reading is joined."""
     n = df.count()
     recipients = hash_rank(df.select(row_id), seed, "recipient", row_id, rank_col="rank", n_rows=n)
     long = df.select(
         row_id,
-        F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f"`{f}`").cast("double").alias("value"))
-                            for f in features])).alias("s"),
+        F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(f).alias("feature"), F.col(f"`{f}`").cast("double").alias("value"))
+                            for i, f in enumerate(features)])).alias("s"),
     ).select(row_id, "s.*")
-    donors = _rank_per_feature(long, seed, row_id, n).select("feature", "rank", "value")
-    wanted = recipients.withColumn("feature", F.explode(F.array(*[F.lit(f) for f in features])))
-    return wanted.join(donors, ["feature", "rank"]).select(row_id, "feature", "value")
+    names = [f"_v{i}" for i in range(len(features))]
+    donors = _rank_per_feature(long, seed, row_id, n).groupBy("rank").agg(
+        *[F.max(F.when(F.col("i") == i, F.col("value"))).alias(name) for i, name in enumerate(names)])
+    return recipients.join(donors, "rank").groupBy(row_id).agg(*[F.max(name).alias(name) for name in names])
 
 
 def _rank_per_feature(long: DataFrame, seed: int, row_id: str, n: int) -> DataFrame:
@@ -50,10 +60,7 @@ def permutation_importance(df: DataFrame, features, scorer: Scorer, target: str
     """
     features = list(features)
     base = scorer(df).select(row_id, target, *[f"`{f}`" for f in features], F.col("predicted").alias("_p0"))
-    # All of a row's permuted values arrive together, so its features are shuffled once.
-    permuted = permuted_values(df, features, seed, row_id).groupBy(row_id).agg(
-        *[F.max(F.when(F.col("feature") == f, F.col("value"))).alias(f"_v{i}") for i, f in enumerate(features)])
-    rows, e0 = base.join(permuted, row_id), F.col(target) - F.col("_p0")
+    rows, e0 = base.join(permuted_rows(df, features, seed, row_id), row_id), F.col(target) - F.col("_p0")
     for i, f in enumerate(features):
         e1 = F.col(target) - F.col("predicted")
         scored = scorer(rows.withColumnsRenamed({f: "_own", f"_v{i}": f}))
