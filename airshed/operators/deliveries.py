@@ -49,16 +49,21 @@ def current_readings(typed: DataFrame, values) -> DataFrame:
 
 def daily_max_8h(readings: DataFrame, target: str = C.TARGET) -> DataFrame:
     """Highest eight-hour mean per station and day, and how many of the day's 24 windows
-    have at least six hours with a value. A window belongs to the GMT day it starts in; each
-    hour is added to the eight windows that cover it, so no station is held in one task.
+    have at least six hours with a value. A window belongs to the GMT day it starts in, so a
+    day's row holds its own hours and the first seven of the next; no station is held in one task.
     Hours are counted from 1970 in GMT, so the session time zone plays no part."""
     hour = F.floor(F.unix_seconds(READING_TIME) / 3600)
-    hours = readings.where(F.col(target) >= 0).groupBy(STATION_KEY, hour.alias("hour")).agg(F.avg(target).alias("value"))
-    starts = F.sequence(F.col("hour") - (HOURS - 1), F.col("hour"))
-    windows = (hours.select(STATION_KEY, "value", F.explode(starts).alias("start")).groupBy(STATION_KEY, "start")
-               .agg(F.count("*").alias("n"), F.avg("value").alias("mean")).where(F.col("n") >= FEWEST_HOURS))
-    return windows.groupBy(STATION_KEY, F.date_from_unix_date(F.floor(F.col("start") / 24).cast("int")).alias("date")).agg(
-        F.max("mean").alias("max_8h_ozone"), F.count("*").cast("int").alias("valid_windows"))
+    day, at = F.floor(hour / 24), F.pmod(hour, F.lit(24)).cast("int")
+    own = F.struct(day.alias("day"), at.alias("at"))
+    before = F.when(at < HOURS - 1, F.struct((day - 1).alias("day"), (at + 24).alias("at")))
+    placed = readings.where(F.col(target) >= 0).select(STATION_KEY, F.col(target).alias("value"), F.explode(F.array_compact(F.array(own, before))).alias("in"))
+    hours = [F.avg(F.when(F.col("in.at") == i, F.col("value"))) for i in range(24 + HOURS - 1)]
+    days = placed.groupBy(STATION_KEY, "in.day").agg(F.array(*hours).alias("hours"))
+    known = F.transform(F.sequence(F.lit(1), F.lit(24)), lambda start: F.array_compact(F.slice("hours", start, HOURS)))
+    windows = days.select(STATION_KEY, "day", F.filter(known, lambda w: F.size(w) >= FEWEST_HOURS).alias("windows")).where(F.size("windows") > 0)
+    means = F.transform("windows", lambda w: F.aggregate(w, F.lit(0.0), lambda total, v: total + v) / F.size(w))
+    return windows.select(STATION_KEY, F.date_from_unix_date(F.col("day").cast("int")).alias("date"),
+                          F.array_max(means).alias("max_8h_ozone"), F.size("windows").alias("valid_windows"))
 
 
 def fill_gaps(readings: DataFrame, column: str = C.SATELLITE_FEATURE) -> DataFrame:
