@@ -26,7 +26,7 @@ import logging
 import math
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from airshed import config as C
@@ -146,7 +146,8 @@ def read_decisions(spark: SparkSession, table: str, schema) -> DataFrame | None:
 def revise_decisions(spark: SparkSession, new: DataFrame, table: str, staging: str,
                      min_length: int = C.STALLED_RUN_LENGTH) -> bool:
     """Add ``new`` (the output of placed_readings) to the decision table and revise
-    every decision the new rows can change.
+    every decision the new rows can change. ``new`` is read several times, so it should be
+    materialised if it is costly.
 
     ``staging`` is this batch's own folder. It receives the new partitions and the change
     in the number of kept rows before the table is touched; each step that an earlier
@@ -172,7 +173,7 @@ def publish_decisions(spark: SparkSession, partitions: str, table: str) -> None:
 def _stage_decisions(spark: SparkSession, new: DataFrame, table: str, partitions: str, change: str,
                      min_length: int) -> None:
     """Write the partitions that the new rows change, then the change in kept rows."""
-    new = cut_lineage(new.withColumn("kept", F.lit(None).cast("boolean")).select(*DECISION_COLUMNS))
+    new = new.withColumn("kept", F.lit(None).cast("boolean")).select(*DECISION_COLUMNS)
     existing = read_decisions(spark, table, DECISION_SCHEMA)
     if existing is None:
         # Nothing was decided before, so every row is new and there is nothing around the batch.
@@ -234,13 +235,16 @@ def stalled_stream(spark: SparkSession, source: str, output: str, features=C.TEM
         s = df.sparkSession
         while published:  # a new batch starts only after the last one is recorded as done
             delete_path(s, posixpath.join(published.pop(), "partitions"))
-        counts = K.rule_counts(df, features)
+        # One pass over the batch's wide rows counts them and writes the few columns that decide.
+        rules = Observation()
+        placed = cut_lineage(placed_readings(K.clean_training_rows(df, features, counts=rules), buckets))
+        counts = rules.get
         survivors = counts["loaded"] - counts["incomplete"] - counts["negative"]
         s.createDataFrame([(batch_id, counts["loaded"], counts["incomplete"], counts["negative"], survivors)],
                           "batch long, loaded long, incomplete long, negative long, survivors long") \
             .write.mode("overwrite").parquet(_batch_path(paths["counts"], batch_id))
         staging = _batch_path(paths["staging"], batch_id)
-        if revise_decisions(s, placed_readings(K.clean_training_rows(df, features), buckets), paths["decisions"], staging, min_length):
+        if revise_decisions(s, placed, paths["decisions"], staging, min_length):
             published.append(staging)
         publish_funnel(s, paths)
 

@@ -57,6 +57,13 @@ def test_stalled_stream_equals_batch(spark, deliveries, tmp_path):
     assert funnel["loaded"] == sum(v for k, v in funnel.items() if k != "loaded")
 
 
+def test_stalled_stream_parses_a_delivery_once(spark, deliveries, tmp_path, monkeypatch):
+    passes, view = [], K.numeric_view
+    monkeypatch.setattr(K, "numeric_view", lambda *args: passes.append(1) or view(*args))
+    J.stalled_stream(spark, deliveries[1], str(tmp_path / "once"), FEATURES)
+    assert len(passes) == 1
+
+
 def test_clean_and_missing_streams(spark, deliveries, tmp_path):
     src, flat = deliveries
     clean = J.clean_stream(spark, flat, str(tmp_path / "clean"), FEATURES, files_per_batch=2)
