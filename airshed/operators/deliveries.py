@@ -37,14 +37,18 @@ def current_readings(typed: DataFrame, values) -> DataFrame:
     """Merges matchable readings by station key and time.
 
     ``row_index`` is the newest delivery's (by received_at, then row_index) and
-    ``deliveries`` their number. Each value is the newest one that is not missing. All of
-    it is one aggregate, so repeats are combined before the shuffle.
+    ``deliveries`` their number. Each value is the newest one that is not missing. Readings
+    are sent to their hour as they are: few are repeated, and each value of a partial result
+    would carry the time and row it came from.
     """
     order = [C.RECEIVED_AT, C.ROW_ID]
     newest = [F.max(F.when(F.col(f"`{v}`").isNotNull(), F.struct(*order, F.col(f"`{v}`").alias("value"))))["value"].alias(v)
               for v in values]
-    return typed.where(matchable(typed)).groupBy(STATION_KEY, READING_TIME).agg(
+    rows = typed.where(matchable(typed)).select(STATION_KEY, READING_TIME, *order, *[f"`{v}`" for v in values])
+    # Times differ more often than station keys begin differently, so they are compared first.
+    merged = rows.repartition(READING_TIME, STATION_KEY).groupBy(READING_TIME, STATION_KEY).agg(
         F.max(F.struct(*order))[C.ROW_ID].alias(C.ROW_ID), F.count("*").alias("deliveries"), *newest)
+    return merged.select(STATION_KEY, READING_TIME, C.ROW_ID, "deliveries", *[f"`{v}`" for v in values])
 
 
 def daily_max_8h(readings: DataFrame, target: str = C.TARGET) -> DataFrame:

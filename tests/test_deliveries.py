@@ -26,6 +26,19 @@ def test_newest_value_that_is_not_missing_wins(spark):
     assert got == [("a", _at(0), 3, 3, 10.0, 6.0)]
 
 
+def _below_exchange(df, keys):
+    """What the plan does before it brings rows with the same ``keys`` together."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan[plan.index(f"hashpartitioning({keys}#"):]
+
+
+def test_readings_are_merged_after_one_exchange(spark):
+    df = spark.createDataFrame([(i, _at(i % 3), 1.0, 2.0, "a", _at(i % 2), float(i), None) for i in range(9)], SCHEMA)
+    merged = D.current_readings(df, ["ozone", "t2m"])
+    assert "Aggregate" not in _below_exchange(merged, "reading_time")
+    assert sorted((r.row_index, r.deliveries, r.ozone) for r in merged.collect()) == [(5, 4, 5.0), (8, 5, 8.0)]
+
+
 def test_daily_maximum_matches_a_plain_loop(spark):
     values = {h: float((h * 37) % 50) for h in range(60) if h % 9 and not 20 < h < 26}
     rows = [(h, _at(0), 1.0, 2.0, "a", _at(h), v, None) for h, v in values.items()] + [(99, _at(0), 1.0, 2.0, "a", _at(23), -1.0, None)]
