@@ -61,8 +61,10 @@ def daily_max_8h(readings: DataFrame, target: str = C.TARGET) -> DataFrame:
     own = F.struct(day.alias("day"), at.alias("at"))
     before = F.when(at < HOURS - 1, F.struct((day - 1).alias("day"), (at + 24).alias("at")))
     placed = readings.where(F.col(target) >= 0).select(STATION_KEY, F.col(target).alias("value"), F.explode(F.array_compact(F.array(own, before))).alias("in"))
-    hours = [F.avg(F.when(F.col("in.at") == i, F.col("value"))) for i in range(24 + HOURS - 1)]
-    days = placed.groupBy(STATION_KEY, "in.day").agg(F.array(*hours).alias("hours"))
+    hours = [F.avg(F.when(F.col("at") == i, F.col("value"))) for i in range(24 + HOURS - 1)]
+    # A day's state is wide; with its hours brought together first, no task holds more days than its share.
+    together = placed.select(STATION_KEY, "value", "in.*").repartition(STATION_KEY, "day")
+    days = together.groupBy(STATION_KEY, "day").agg(F.array(*hours).alias("hours"))
     known = F.transform(F.sequence(F.lit(1), F.lit(24)), lambda start: F.array_compact(F.slice("hours", start, HOURS)))
     windows = days.select(STATION_KEY, "day", F.filter(known, lambda w: F.size(w) >= FEWEST_HOURS).alias("windows")).where(F.size("windows") > 0)
     means = F.transform("windows", lambda w: F.aggregate(w, F.lit(0.0), lambda total, v: total + v) / F.size(w))

@@ -14,7 +14,7 @@ from airshed.operators import deliveries as D
 from airshed.operators import metrics as M
 from airshed.operators.clean import STATION_KEY, typed_observations, with_station_key
 from airshed.operators.copies import copied_weather
-from airshed.session import job_folder
+from airshed.session import cut_lineage, job_folder
 from airshed.sources import sinks
 from airshed.sources import tables as T
 
@@ -62,7 +62,8 @@ def county_ozone_report(spark: SparkSession, folder: str, output: str | None = N
     """Days above the ozone standard and the value it rests on, per county and year; stations
     without a county are listed in a table of their own."""
     output = _output(spark, folder, "county_ozone_report", output, "sites")
-    report, unknown = D.county_report(daily_max_8h_ozone(spark, folder), with_station_key(T.read_table(spark, folder, "sites")))
+    daily = cut_lineage(daily_max_8h_ozone(spark, folder))
+    report, unknown = D.county_report(daily, with_station_key(T.read_table(spark, folder, "sites")))
     sinks.write_parquet(unknown, posixpath.join(output, "stations_without_county"))
     return sinks.write_parquet(report, posixpath.join(output, "report"))
 

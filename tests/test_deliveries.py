@@ -39,6 +39,18 @@ def test_readings_are_merged_after_one_exchange(spark):
     assert sorted((r.row_index, r.deliveries, r.ozone) for r in merged.collect()) == [(5, 4, 5.0), (8, 5, 8.0)]
 
 
+def test_hours_of_a_day_meet_before_they_are_combined(spark):
+    df = spark.createDataFrame([(h, _at(0), 1.0, 2.0, "a", _at(h), float(h), None) for h in range(40)], SCHEMA)
+    assert "Aggregate" not in _below_exchange(D.daily_max_8h(df), "station_key")
+
+
+def test_county_report_computes_daily_values_once(spark, data_dir, tmp_path, monkeypatch):
+    seen, report = [], D.county_report
+    monkeypatch.setattr(D, "county_report", lambda daily, sites: seen.append(daily) or report(daily, sites))
+    jobs.county_ozone_report(spark, f"{data_dir}/sf0.001", str(tmp_path))
+    assert "parquet" not in seen[0]._jdf.queryExecution().executedPlan().toString()
+
+
 def test_daily_maximum_matches_a_plain_loop(spark):
     values = {h: float((h * 37) % 50) for h in range(60) if h % 9 and not 20 < h < 26}
     rows = [(h, _at(0), 1.0, 2.0, "a", _at(h), v, None) for h, v in values.items()] + [(99, _at(0), 1.0, 2.0, "a", _at(23), -1.0, None)]
