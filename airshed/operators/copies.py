@@ -75,7 +75,9 @@ def copied_weather(readings: DataFrame, features=C.WEATHER_FEATURES, row_id: str
         keys.append(F.when(whole, F.xxhash64(F.lit(number), *values)))
     keyed = spots.select("*", F.explode(F.array_compact(F.array(*keys))).alias("key"))
     suspects = join_small(keyed, cut_lineage(_apart(keyed, "key")), "key", "left_semi").drop("key").distinct()
-    suspects = cut_lineage(suspects.withColumn("spot", F.monotonically_increasing_id()))
+    # They are few, but each is compared under every choice of values, so all cores take part.
+    tasks = 4 * readings.sparkSession.sparkContext.defaultParallelism
+    suspects = cut_lineage(suspects.repartition(tasks).withColumn("spot", F.monotonically_increasing_id()))
 
     left_out = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in combinations(range(n), MAY_DIFFER)])
     shared = F.filter("weather", lambda _, at: (at != F.col("out.i")) & (at != F.col("out.j")))

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from airshed import config as C
+from airshed.operators import copies
 from airshed.operators import deliveries as D
 from airshed.operators.copies import copied_weather
 from airshed.plans import deliveries as jobs
@@ -142,6 +143,15 @@ def test_copied_weather_matches_all_pairs(spark):
     assert copied_weather(df.limit(0)).count() == 0
 
 
+def test_all_cores_compare_suspected_copies(spark, monkeypatch):
+    parts, cut = {}, copies.cut_lineage
+    monkeypatch.setattr(copies, "cut_lineage", lambda df: parts.update({tuple(df.columns): (out := cut(df)).rdd.getNumPartitions()}) or out)
+    rows = [(i, float(i % 4), 1.0, *[float(i // 4)] * 16) for i in range(400)]
+    schema = "row_index long, latitude double, longitude double, " + ", ".join(f"{c} double" for c in C.WEATHER_FEATURES)
+    assert copies.copied_weather(spark.createDataFrame(rows, schema)).count() == 400
+    assert min(n for columns, n in parts.items() if "spot" in columns and "weather" in columns) >= spark.sparkContext.defaultParallelism
+
+
 def test_blocks_of_stations_predict_as_all_pairs_do(monkeypatch):
     draw = np.random.default_rng(8)
     n = 700
