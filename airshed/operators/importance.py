@@ -18,6 +18,9 @@ from airshed import config as C
 from airshed.operators.splits import hash_rank
 from airshed.session import join_small
 
+# Donors are ranked in small buckets, of which there are about this many at most over all features.
+LEAST_BUCKET_ROWS, MOST_BUCKETS = 2_000, 400_000
+
 Scorer = Callable[[DataFrame], DataFrame]
 
 
@@ -36,18 +39,20 @@ def permuted_rows(df: DataFrame, features, seed: int = C.SEED, row_id: str = C.R
     recipients = hash_rank(df.select(row_id), seed, "recipient", row_id, rank_col="rank", n_rows=n)
     long = df.select(
         row_id,
-        F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(f).alias("feature"), F.col(f"`{f}`").cast("double").alias("value"))
+        F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.col(f"`{f}`").cast("double").alias("value"))
                             for i, f in enumerate(features)])).alias("s"),
     ).select(row_id, "s.*")
     names = [f"_v{i}" for i in range(len(features))]
-    donors = _rank_per_feature(long, seed, row_id, n).groupBy("rank").agg(
+    donors = _rank_per_feature(long, features, seed, row_id, n).groupBy("rank").agg(
         *[F.max(F.when(F.col("i") == i, F.col("value"))).alias(name) for i, name in enumerate(names)])
     return recipients.join(donors, "rank").groupBy(row_id).agg(*[F.max(name).alias(name) for name in names])
 
 
-def _rank_per_feature(long: DataFrame, seed: int, row_id: str, n: int) -> DataFrame:
-    salt = F.concat(F.lit("donor:"), F.col("feature"))
-    return hash_rank(long, seed, salt, row_id, by=["feature"], rank_col="rank", n_rows=n)
+def _rank_per_feature(long: DataFrame, features, seed: int, row_id: str, n: int) -> DataFrame:
+    """Ranks the donors of each feature ``i``. Features go by number, as names make the sort slow."""
+    salt = F.get(F.array(*[F.lit(f"donor:{f}") for f in features]), F.col("i"))
+    rows_per_bucket = max(LEAST_BUCKET_ROWS, n * len(features) // MOST_BUCKETS)
+    return hash_rank(long, seed, salt, row_id, by=["i"], rank_col="rank", n_rows=n, rows_per_bucket=rows_per_bucket)
 
 
 def permutation_importance(df: DataFrame, features, scorer: Scorer, target: str = C.TARGET,

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airshed.operators.importance import importance_ranking, permutation_importance, permuted_values
+from airshed.operators.splits import hash_rank
 
 
 def table(spark, n=60):
@@ -42,3 +43,9 @@ def test_repeatable(spark):
     a = sorted(permuted_values(table(spark), ["a"]).collect())
     b = sorted(permuted_values(table(spark).repartition(5), ["a"]).collect())
     assert a == b
+
+
+def test_ranks_do_not_depend_on_the_size_of_buckets(spark):
+    df = table(spark, 500)
+    ranks = [sorted(hash_rank(df, by=["c"], **size).select("row_index", "rank").collect()) for size in ({}, {"rows_per_bucket": 7})]
+    assert ranks[0] == ranks[1]
