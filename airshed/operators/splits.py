importance_ranking: move each donor value once, without its hash

Symptom: importance_ranking wrote 723 MB of shuffle data on 2.2 million readings, a table of 87 MB.
Evidence: 602 MB were the donors of the 31 features on their way to be ranked: 20.9 million rows, each with a random 64-bit hash, a bucket number and an offset. As features were ranked in different tasks, 7.5 million partial rows then had to be put together by rank.
Fix: Donors are placed by ranges of their hash with only row id, feature number and value, and hashed again on arrival. One task ranks the same range for all features, so it puts nearly all values of a rank together itself. Bucket sizes are counted once instead of twice.
Effect: at 1 GB of input CPU 1602 -> 1820 s, shuffle 8.25 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 403 -> 545 MB; at 6 GB of input CPU 12728 -> 10552 s, shuffle 52.06 -> 20.29 GB, spill 20.25 -> 0.00 GB, read 4.64 -> 4.64 GB, longest task 49 -> 48 s, peak JVM execution memory of a task 1376 -> 864 MB; with hot keys, at 1 GB of input CPU 2235 -> 1785 s, shuffle 8.25 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 32 -> 27 s, peak JVM execution memory of a task 403 -> 545 MB.

@@ -30,18 +30,29 @@ def hash_rank(df: DataFrame, seed: int = C.SEED, salt="", row_id: str = C.ROW_ID
     """Adds ``rank_col``: 1-based position of each row in a seeded random order,
     within each group of ``by`` (the whole table when empty). Smaller buckets sort faster,
     but each has a row in a table of offsets; the ranks are the same."""
-    by = list(by)
-    h = df.withColumn("_h", row_hash(row_id, seed, salt))
+    by, order = list(by), ["_h", row_id]
     n = n_rows if n_rows is not None else df.count()
     bits = max(0, math.ceil(math.log2(max(1.0, n / rows_per_bucket))))
+    h = row_hash(row_id, seed, salt)
     bucket = F.shiftright("_h", 64 - bits) if bits > 0 else F.lit(0).cast("long")
-    return _numbered(h.withColumn("_b", bucket), by, ["_h", row_id], rank_col).drop("_h")
+    hashed = df.withColumn("_h", h).withColumn("_b", bucket)
+    if not by or bits == 0:
+        return _numbered(hashed, by, order, rank_col).drop("_h")
+    # One task gets the same range of hashes of every group, so rows of like rank are together. Rows travel
+    # without their hash and get it again on arrival, since random bits can't be compressed.
+    sizes = cut_lineage(_bucket_sizes(hashed, by))
+    placed = df.repartitionByRange(F.shiftright(h, 64 - bits)).withColumn("_h", h).withColumn("_b", bucket)
+    return _numbered(placed, by, order, rank_col, sizes).drop("_h")
 
 
-def _numbered(df: DataFrame, by: list, order: list, rank_col: str) -> DataFrame:
+def _bucket_sizes(df: DataFrame, by: list) -> DataFrame:
+    return df.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_n"))
+
+
+def _numbered(df: DataFrame, by: list, order: list, rank_col: str, sizes: DataFrame | None = None) -> DataFrame:
     """Numbers the rows of each group of ``by`` from 1: bucket ``_b`` after bucket, each in
-    ``order``. The buckets are the only windows over rows."""
-    counts = df.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    ``order``. The buckets are the only windows over rows. Their ``sizes`` are counted unless given."""
+    counts = _bucket_sizes(df, by) if sizes is None else sizes
     before = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*by, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     within = F.row_number().over(Window.partitionBy("_b", *by).orderBy(*order))

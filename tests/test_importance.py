@@ -46,6 +46,18 @@ def test_repeatable(spark):
 
 
 def test_ranks_do_not_depend_on_the_size_of_buckets(spark):
+    ids = table(spark, 500).select(F.when(F.col("row_index") % 50 > 0, F.col("row_index")).alias("row_index"), "c")
+    df = ids.unionAll(ids.where("row_index < 99"))
+    ranks = [sorted(hash_rank(df, by=["c"], **size).select("c", "rank", F.coalesce("row_index", F.lit(-1))).collect())
+             for size in ({}, {"rows_per_bucket": 7})]
+    assert ranks[0] == ranks[1] and len(ranks[0]) == df.count()
+
+
+def test_donors_of_a_rank_are_ranked_in_one_task(spark):
     df = table(spark, 500)
-    ranks = [sorted(hash_rank(df, by=["c"], **size).select("row_index", "rank").collect()) for size in ({}, {"rows_per_bucket": 7})]
-    assert ranks[0] == ranks[1]
+    ranked = hash_rank(df.select("row_index", "c"), by=["c"], rows_per_bucket=50)
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    # Rows are moved once, by ranges of their hash, before the hash becomes a column.
+    moved = plan[plan.index("Exchange rangepartitioning"):]
+    assert "AS _h" in plan[:plan.index(moved)] and "AS _h" not in moved.split("BroadcastExchange")[0]
+    assert "Exchange hashpartitioning(_b" not in plan.split("BroadcastExchange")[0]
