near_duplicate_readings: bring readings together by weather only if they may be copies

Symptom: near_duplicate_readings wrote 702 MB of shuffle data for an input of 104 MB, on 2.7 million readings.
Evidence: 224 MB were all readings with their 16 weather values, grouped to merge equal ones, though at least 2.1 of 2.2 million in the regular table were unique. 323 MB were six hashes for each reading.
Fix: Two copies agree in at least one of three blocks of values, so three hashes a reading now tell first which ones may be copies. Only those are grouped by weather and compared further. Readings are typed once and kept, where the source was read again for the result.
Effect: at 1 GB of input CPU 2107 -> 1647 s, shuffle 9.28 -> 4.20 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.74 GB, longest task 24 -> 28 s, peak JVM execution memory of a task 470 -> 671 MB; at 6 GB of input CPU 12656 -> 8173 s, shuffle 80.14 -> 40.36 GB, spill 0.00 -> 0.00 GB, read 5.24 -> 4.43 GB, longest task 33 -> 34 s, peak JVM execution memory of a task 638 -> 772 MB; with hot keys, at 1 GB of input CPU 2143 -> 1712 s, shuffle 9.27 -> 4.20 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.74 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 470 -> 671 MB.

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import chain, combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed import config as C
 from airshed.operators.clean import coerce_numbers, nonfinite_to_null
-from airshed.session import cut_lineage, join_small
+from airshed.session import cut_lineage, join_small, spread_if_narrow
 
 # So many weather values may differ or be missing in a copy.
 MAY_DIFFER = 2
 # Stations closer than this, in both directions, may share a cell of the weather grid.
 CELL_DEGREES = 0.25
-# Weather values are compared in so many blocks at first.
+# The weather of suspected copies is compared in so many blocks.
 BLOCKS = 4
 
 PLACE = ["latitude", "longitude"]
@@ -32,6 +32,18 @@ def _wide_hash(*columns) -> Column:
     return F.struct(*[F.xxhash64(F.lit(i), *columns).alias(f"h{i}") for i in range(2)])
 
 
+def _sharing(rows: DataFrame, choices) -> DataFrame:
+    """The rows that share all values of one of ``choices`` (positions in ``weather``) with a place too
+    far away for one grid cell; a row comes once for each such choice."""
+    keys = []
+    for number, chosen in enumerate(choices):
+        values = [F.get("weather", F.lit(i)) for i in chosen]
+        whole = sum((v.isNull().cast("int") for v in values), F.lit(0)) == 0
+        keys.append(F.when(whole, F.xxhash64(F.lit(number), *values)))
+    keyed = rows.select("*", F.explode(F.array_compact(F.array(*keys))).alias("key"))
+    return join_small(keyed, cut_lineage(_apart(keyed, "key")), "key", "left_semi").drop("key")
+
+
 def _least_elsewhere(rows: DataFrame, by: str) -> DataFrame:
     """Adds ``match``: the least ``first`` among the rows with the same ``by`` that lie more than a
     cell away, or null. Needs one row per ``by`` and place.
@@ -55,26 +67,24 @@ def copied_weather(readings: DataFrame, features=C.WEATHER_FEATURES, row_id: str
 
     Missing and non-finite values equal nothing; readings without finite coordinates match nothing.
 
-    Readings with the same weather and place count as one. With values in four blocks, two copies
-    agree in at least two whole blocks; weather that shares no two blocks with a distant place is
-    left out, by one aggregate. What remains is grouped by every choice of values that a copy must
-    share, so a group holds copies only, and its rows are no more than there are places."""
+    Two copies agree in at least one of three whole blocks of values; readings that share no such block
+    with a distant place are left out first, by one aggregate of hashes. The others count as one where
+    weather and place are the same, and must share two of four blocks. What remains is grouped by every
+    choice of values that a copy must share, so a group holds copies only, and its rows are no more than
+    there are places."""
     features = list(features)
     n, columns = len(features), [*features, *PLACE]
     typed = nonfinite_to_null(coerce_numbers(readings.select(row_id, *columns), columns), columns)
     present = sum((F.col(f"`{f}`").isNotNull().cast("int") for f in features), F.lit(0))
     rows = typed.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & (present >= n - MAY_DIFFER)).select(
         F.col(row_id).cast("long").alias(row_id), F.array(*[f"`{f}`" for f in features]).alias("weather"), *PLACE)
-    spots = cut_lineage(rows.groupBy("weather", *PLACE).agg(F.min(row_id).alias("first")))
+    rows = cut_lineage(spread_if_narrow(rows))
+    # Neighbouring columns are often alike, such as the cloud covers, so each of these blocks takes every third.
+    likely = _sharing(rows, [range(i, n, MAY_DIFFER + 1) for i in range(MAY_DIFFER + 1)])
+    spots = cut_lineage(likely.groupBy("weather", *PLACE).agg(F.min(row_id).alias("first")))
 
     blocks = [range(i * n // BLOCKS, (i + 1) * n // BLOCKS) for i in range(BLOCKS)]
-    keys = []
-    for number, chosen in enumerate(combinations(blocks, BLOCKS - MAY_DIFFER)):
-        values = [F.get("weather", F.lit(i)) for block in chosen for i in block]
-        whole = sum((v.isNull().cast("int") for v in values), F.lit(0)) == 0
-        keys.append(F.when(whole, F.xxhash64(F.lit(number), *values)))
-    keyed = spots.select("*", F.explode(F.array_compact(F.array(*keys))).alias("key"))
-    suspects = join_small(keyed, cut_lineage(_apart(keyed, "key")), "key", "left_semi").drop("key").distinct()
+    suspects = _sharing(spots, [[*chain(*chosen)] for chosen in combinations(blocks, BLOCKS - MAY_DIFFER)]).distinct()
     # They are few, but each is compared under every choice of values, so all cores take part.
     tasks = 4 * readings.sparkSession.sparkContext.defaultParallelism
     suspects = cut_lineage(suspects.repartition(tasks).withColumn("spot", F.monotonically_increasing_id()))

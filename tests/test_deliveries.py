@@ -152,6 +152,18 @@ def test_all_cores_compare_suspected_copies(spark, monkeypatch):
     assert min(n for columns, n in parts.items() if "spot" in columns and "weather" in columns) >= spark.sparkContext.defaultParallelism
 
 
+def test_only_likely_copies_are_brought_together_by_weather(spark, monkeypatch):
+    sizes, cut = {}, copies.cut_lineage
+    monkeypatch.setattr(copies, "cut_lineage", lambda df: sizes.update({tuple(df.columns): (out := cut(df)).count()}) or out)
+    # Reading 400 repeats reading 7 far away but for two values; 401 repeats it in place.
+    rows = [(i, 1.0, 1.0, *[float(16 * i + j) for j in range(16)]) for i in range(400)]
+    rows += [(400, 5.0, 1.0, None, *rows[7][4:-1], -1.0), (401, *rows[7][1:])]
+    schema = "row_index long, latitude double, longitude double, " + ", ".join(f"{c} double" for c in C.WEATHER_FEATURES)
+    got = copies.copied_weather(spark.createDataFrame(rows, schema)).collect()
+    assert sorted(map(tuple, got)) == [(7, 400), (400, 7), (401, 400)]
+    assert sizes["weather", "latitude", "longitude", "first"] == 2
+
+
 def test_blocks_of_stations_predict_as_all_pairs_do(monkeypatch):
     draw = np.random.default_rng(8)
     n = 700
