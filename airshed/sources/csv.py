load_csv_readings: read only the first line of each file to find its header

Symptom: load_csv_readings read 888,916 rows to load 222,228 readings.
Evidence: Before the files were parsed, all their lines were read, sorted and grouped by file, only to find the first line of each. Writing the delivery, parsing it and reading the loaded table are the other three passes.
Fix: The beginning of each file is opened directly, packed files included. Files in a folder whose name has a space can now differ in their headers too.
Effect: at 1 GB of input CPU 1635 -> 1804 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.39 -> 6.96 GB, longest task 29 -> 30 s, peak JVM execution memory of a task 218 -> 0 MB; at 6 GB of input CPU 9519 -> 7887 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 74.73 -> 41.93 GB, longest task 34 -> 32 s, peak JVM execution memory of a task 252 -> 0 MB; with hot keys, at 1 GB of input CPU 1823 -> 1723 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.41 -> 6.98 GB, longest task 34 -> 31 s, peak JVM execution memory of a task 218 -> 0 MB.

@@ -8,6 +8,7 @@ missing where unreadable; the cleaning operators coerce the rest.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,19 +21,40 @@ from airshed.operators.schema import require_columns
 from airshed.session import join_small
 
 
+def _first_line(spark: SparkSession, file: str) -> tuple[str, str | None]:
+    """(path, first line) of a text file given by its URI, packed or not; only its beginning is read."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
+    stream = path.getFileSystem(conf).open(path)
+    try:
+        text = jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+        line = jvm.java.io.BufferedReader(text).readLine()
+    finally:
+        stream.close()
+    return path.toString(), line and line.removeprefix("\ufeff")
+
+
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files under ``path`` that have each header line; empty files are left out."""
+    found: dict[str, list[str]] = {}
+    with ThreadPoolExecutor(16) as pool:
+        for file, header in pool.map(lambda f: _first_line(spark, f), spark.read.text(path).inputFiles()):
+            if header is not None:
+                found.setdefault(header, []).append(file)
+    return dict(sorted(found.items()))
+
+
 def _headed_csv(spark: SparkSession, path: str) -> DataFrame:
     """All records of the files under ``path``, with the columns that every file has.
 
     Cells are bound by position within a file, so files are read in groups with the same
     header line, and the groups are put together by name."""
-    lines = spark.read.text(path).where("_metadata.file_block_start = 0").select(
-        "value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("line"))
-    headers = (lines.groupBy("file").agg(F.min_by("value", "line").alias("header")).groupBy("header")
-               .agg(F.collect_list("file").alias("files")).orderBy("header").collect())
+    headers = _files_by_header(spark, path)
     options = {"header": True, "inferSchema": False, "multiLine": True, "escape": '"', "enforceSchema": False}
     read = lambda where: spark.read.options(**options).csv(where).withColumns(
         {"_file": F.col("_metadata.file_path"), "_start": F.col("_metadata.file_block_start")})
-    groups = [read(h["files"]) for h in headers] if len(headers) > 1 else [read(path)]
+    groups = [read(files) for files in headers.values()] if len(headers) > 1 else [read(path)]
     shared = [c for c in groups[0].columns if all(c in g.columns for g in groups)]
     return reduce(DataFrame.unionByName, [g.select([f"`{c}`" for c in shared]) for g in groups])
 

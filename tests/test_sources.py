@@ -1,10 +1,11 @@
+import gzip
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from airshed.sources import sinks
-from airshed.sources.csv import read_observation_csv
+from airshed.sources.csv import _files_by_header, read_observation_csv
 from airshed.sources.tables import required_scan
 
 
@@ -28,6 +29,25 @@ def test_csv_row_positions(spark, scratch_dir):
     assert ordered == expected
 
 
+def test_headers_are_found_without_reading_the_files(spark, tmp_path):
+    path = tmp_path / "a delivery"
+    path.mkdir()
+    (path / "1.csv").write_text("row_index,ozone\n1,2.5\n")
+    (path / "2.csv").write_text("\ufeffrow_index,ozone\r\n2,3.5\r\n")
+    (path / "3.csv.gz").write_bytes(gzip.compress(b"ozone,row_index\n4.5,3\n"))
+    (path / "4.csv").write_text("")
+    spark.sparkContext.setJobGroup("headers", "")
+    try:
+        found = _files_by_header(spark, str(path))
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("headers")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert {h: sorted(map(os.path.basename, files)) for h, files in found.items()} == {
+        "row_index,ozone": ["1.csv", "2.csv"], "ozone,row_index": ["3.csv.gz"]}
+    got = read_observation_csv(spark, str(path)).select("row_index", "ozone").collect()
+    assert sorted(map(tuple, got)) == [(1, "2.5"), (2, "3.5"), (3, "4.5")]
+
+
 def test_required_scan_skips_absent(spark):
     df = spark.createDataFrame([(1, "2.0", 3.0, "x")], "row_index long, ozone string, t2m double, extra string")
     out = required_scan(df, ["t2m", "sp"])
